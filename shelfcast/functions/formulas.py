@@ -48,6 +48,11 @@ def running(keys: Iterable[str], order: str) -> str:
     return over(keys, order, "ROWS UNBOUNDED PRECEDING")
 
 
+def whole(keys: Iterable[str], order: str) -> str:
+    """The ``OVER`` clause for a whole group, evaluated in the same pass as its ordered windows."""
+    return over(keys, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """Division in which zero over zero is null and any other number over zero is infinite."""
     return (

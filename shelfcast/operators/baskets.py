@@ -9,15 +9,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.domain import ONLINE, PAIR, Period
+from shelfcast.domain import ONLINE, PAIR, STORE_DAY, Period
 from shelfcast.functions.formulas import named, over
-from shelfcast.session import checkpoint, send_with_tasks
+from shelfcast.operators.allocation import PLAN_COLUMNS, STATED_LIMITS, CapacityLimits, allocate
+from shelfcast.session import send_with_tasks
 
 send_with_tasks(__name__)
 
 ONLINE_PURCHASE = f"channel = {ONLINE} AND sku_id IS NOT NULL AND quantity > 0"
 
 _ORDER = ["store_id", "order_id"]
+# The chance that a SKU reaches the back although the allocation by volume never puts it there.
+_LEAST_CHANCE = 0.02
+# A SKU that has sold fewer units than this is judged mostly by the average of its store.
+_PRIOR_UNITS = 10
 
 
 def pair_counts(
@@ -88,46 +93,49 @@ def _block_product(key: tuple, items: pd.DataFrame) -> pd.DataFrame:
     return pairs.assign(store_id=store_id)
 
 
-def basket_priorities(
-    sales: DataFrame,
-    candidates: DataFrame,
-    as_of: date,
-    half_life_days: float = 28,
-    passes: int = 3,
-    keep_share: float = 0.55,
+def completed_orders(
+    sales: DataFrame, plan: DataFrame, as_of: date, half_life_days: float
 ) -> DataFrame:
-    """Order each store's ``candidates`` so that the leading SKUs complete many online orders.
-
-    An order helps only if all of its SKUs are at the back. So each pass credits an order, in
-    equal parts, to its SKUs, drops the SKUs with the least credit, and with them every order that
-    they spoil. A SKU that is mostly bought with rarely ordered ones thus loses its credit.
+    """Per pair: the online ``units`` it sold, and the orders that it ``completed`` with them.
 
-    Returns the ``passes_reached`` and last ``credit`` of each SKU that earned any. All orders
-    before ``as_of`` count, each by half for every ``half_life_days`` of its age.
+    A SKU completes an order to the extent that ``plan`` has all the order's other SKUs at the
+    back. Every order before ``as_of`` counts, by half for each ``half_life_days`` of its age.
     """
+    presence = plan.groupBy(*PAIR).agg(*named(at_back="avg(int(x_m > 0))")).where("at_back > 0")
     age = f"min(datediff(DATE '{as_of}', order_time))"
-    items = (
+    return (
         sales.where(ONLINE_PURCHASE)
         .where(Period.before(as_of).holds("order_time"))
         .groupBy(*_ORDER, "sku_id")
-        .agg(*named(weight=f"pow(0.5, {age} / {half_life_days})"))
+        .agg(*named(weight=f"pow(0.5, {age} / {half_life_days}D)", quantity="sum(quantity)"))
+        .join(presence, PAIR, "left")
+        .withColumn("log_chance", F.expr(f"ln(greatest(at_back, {_LEAST_CHANCE}D))"))
+        .withColumn("others_at_back", F.expr(f"exp(sum(log_chance) {over(_ORDER)} - log_chance)"))
+        .groupBy(*PAIR)
+        .agg(*named(completed="sum(weight * others_at_back)", units="sum(weight * quantity)"))
     )
-    whole_order, standings = over(_ORDER), None
-    for pass_no in range(1, passes + 1):
-        items = checkpoint(
-            items.join(candidates.selectExpr(*PAIR, "true AS is_candidate"), PAIR, "left")
-            .select(
-                *_ORDER,
-                "sku_id",
-                "weight",
-                *named(size=f"count(*) {whole_order}", found=f"count(is_candidate) {whole_order}"),
-            )
-            .where("found = size")
-        )
-        credits = items.groupBy(*PAIR).agg(*named(pass_no=str(pass_no), credit="sum(weight / size)"))
-        standings = credits if standings is None else standings.unionByName(credits)
-        place = F.expr(f"percent_rank() {over(['store_id'], 'credit DESC, sku_id')}")
-        candidates = credits.withColumn("place", place).where(f"place <= {keep_share}")
-    return standings.groupBy(*PAIR).agg(
-        *named(passes_reached="max(pass_no)", credit="max_by(credit, pass_no)")
+
+
+def allocate_by_baskets(
+    stock: DataFrame,
+    sales: DataFrame,
+    as_of: date,
+    limits: CapacityLimits = STATED_LIMITS,
+    half_life_days: float = 28.0,
+) -> DataFrame:
+    """Give the back area to the SKUs that are expected to complete the most online orders.
+
+    An order is picked in one place only if all of its SKUs are at the back. So a SKU that is
+    bought alone, or with those that the allocation by volume puts there, is worth more than one
+    bought with rare SKUs. Each SKU's online forecast, which ``stock`` carries, is multiplied by the
+    orders that it completed per unit in the past.
+    """
+    history = completed_orders(sales, allocate(stock, limits), as_of, half_life_days)
+    store_rate = f"try_divide(sum(completed) {over(STORE_DAY)}, sum(units) {over(STORE_DAY)})"
+    rate = f"(completed + {_PRIOR_UNITS} * coalesce({store_rate}, 1)) / (units + {_PRIOR_UNITS})"
+    claims = (
+        stock.join(history, PAIR, "left")
+        .fillna(0, ["completed", "units"])
+        .withColumn("expected_orders", F.expr(f"if(x_m > 0, forecast_{ONLINE} * {rate}, 0)"))
     )
+    return allocate(claims, limits, "x_m > 0 DESC, expected_orders DESC").select(*PLAN_COLUMNS)

@@ -1,6 +1,6 @@
 """Describe stores, SKUs, channels, categories and brands by the mean and spread of their prices.
 
-The statistics are those of the panel's rows, but the panel is never grouped. Daily prices are
+The statistics are those of the panel's rows, but the panel is never grouped. Price runs are
 reduced to moments per pair, and every coarser group is merged from those moments.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import CATEGORY_LEVELS, CHANNELS, PAIR, PRODUCT_CODES, SERIES
-from shelfcast.functions.formulas import named
+from shelfcast.functions.formulas import named, over
 
 # The groups whose prices are features, in column order.
 KEY_SETS = (
@@ -30,80 +30,65 @@ KEY_SETS = (
     PRODUCT_CODES,
 )
 
-_MEAN = "sum(days * mean) / sum(days)"
-# The second term is the sum of days * (mean - merged mean)^2. Written with covariances it needs
-# one pass, and does not lose its digits when the means are nearly equal.
-_MERGED_MOMENTS = {
-    "days": "sum(days)",
-    "mean": f"if(min(mean) = max(mean), min(mean), {_MEAN})",
-    "squares": "sum(squares) + greatest(0, count(*) * "
-    f"(covar_pop(days * mean, mean) - {_MEAN} * covar_pop(days, mean)))",
-}
+_UNMERGED = {name: name for name in ("days", "mean", "squares")}
 
 
 def encoding_columns(key_sets: Sequence[Sequence[str]] = KEY_SETS) -> list[str]:
     return [f"enc_{'_'.join(keys)}_{stat}" for keys in key_sets for stat in ("mean", "std")]
 
 
-def pair_moments(daily_prices: DataFrame) -> DataFrame:
-    """``days``, ``mean`` and summed ``squares`` of each pair's prices; a missing price is 0."""
-    price = "coalesce(original_price, 0)"
-    return daily_prices.groupBy(*PAIR).agg(
-        *named(
-            days="count(*)",
-            mean=f"if(min({price}) = max({price}), min({price}), avg({price}))",
-            squares=f"count(*) * var_pop({price})",
-        )
-    )
-
-
 def price_encodings(
-    moments: DataFrame, products: DataFrame, key_sets: Sequence[Sequence[str]] = KEY_SETS
+    runs: DataFrame, products: DataFrame, key_sets: Sequence[Sequence[str]] = KEY_SETS
 ) -> DataFrame:
     """One row per pair, with the mean and sample deviation of price in each of its groups.
 
-    Both channels have the same prices, so the channel only decides whether a group holds each
-    price once or twice. Missing product codes form the group 0. A group of one row has a null
-    deviation. Groups that span stores are attached to the catalogue first, so that a large
-    category or brand is never a join key of the pairs.
+    As in the panel, a missing price or product code is 0. Both channels have the same prices, so
+    the channel only decides whether a group holds each price once or twice. A group of one row has
+    a null deviation.
+
+    Groups that span stores are formed from the moments per SKU. No window thus sees more than one
+    row per SKU, however large a store, category or brand is.
     """
+    moments = named(days="days_in_force", mean="coalesce(original_price, 0)", squares="0D")
+    runs = runs.select(*PAIR, *moments)
     in_store = [keys for keys in key_sets if "store_id" in keys]
-    across_stores = [keys for keys in key_sets if "store_id" not in keys]
-    per_sku = _encode(_merge(moments, ["sku_id"]), ["sku_id"], products, across_stores)
-    per_pair = _encode(moments, PAIR, products, in_store)
-    return per_pair.join(per_sku, "sku_id", "left").select(*PAIR, *encoding_columns(key_sets))
-
-
-def _merge(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return moments.groupBy(*keys).agg(*named(**_MERGED_MOMENTS))
+    chain_wide = [keys for keys in key_sets if list(keys) == ["channel"]]
+    by_product = [keys for keys in key_sets if keys not in in_store + chain_wide]
+
+    def encode(grain: list[str], sets: Sequence[Sequence[str]]) -> DataFrame:
+        rows = runs.groupBy(*grain).agg(*named(**_merged()))
+        if any(key in PRODUCT_CODES for keys in sets for key in keys):
+            rows = rows.join(products, "sku_id", "left").fillna(0, PRODUCT_CODES)
+        statistics = {}
+        for keys in sets:
+            group = [key for key in keys if key != "channel"]
+            merged = _UNMERGED if set(grain) <= set(group) else _merged(over(group))
+            statistics |= _statistics(keys, **merged)
+        return rows.select(*grain, *named(**statistics))
+
+    encoded = encode(PAIR, in_store).join(encode(["sku_id"], by_product), "sku_id", "left")
+    for keys in chain_wide:
+        overall = runs.agg(F.struct(*named(**_statistics(keys, **_merged())))).scalar()
+        encoded = encoded.withColumn("chain", overall).select("*", "chain.*")
+    return encoded.select(*PAIR, *encoding_columns(key_sets))
+
+
+def _merged(window: str = "") -> dict[str, str]:
+    """The ``days``, ``mean`` and summed squared deviations of a group, from those of its parts.
+
+    The spread between the parts, the sum of days * (mean - merged mean)^2, is written with
+    covariances. It then needs one pass, and keeps its digits when the means are nearly equal.
+    """
+    mean = f"sum(days * mean) {window} / sum(days) {window}"
+    between = f"covar_pop(days * mean, mean) {window} - {mean} * covar_pop(days, mean) {window}"
+    return {
+        "days": f"sum(days) {window}",
+        "mean": f"least(greatest({mean}, min(mean) {window}), max(mean) {window})",
+        "squares": f"(sum(squares) {window} + greatest(0, count(*) {window} * ({between})))",
+    }
 
 
-def _statistics(keys: Sequence[str]) -> dict[str, str]:
+def _statistics(keys: Sequence[str], days: str, mean: str, squares: str) -> dict[str, str]:
     copies = 1 if "channel" in keys else len(CHANNELS)
-    deviation = f"sqrt(try_divide({copies} * squares, {copies} * days - 1))"
-    return dict(zip(encoding_columns([keys]), ("mean", deviation)))
-
-
-def _encode(
-    moments: DataFrame, grain: list[str], products: DataFrame, key_sets: Sequence[Sequence[str]]
-) -> DataFrame:
-    """Give each row of ``moments``, which has one row per ``grain``, its groups' statistics."""
-    groupings: dict[tuple[str, ...], dict[str, str]] = {}
-    for keys in key_sets:
-        grouping = tuple(key for key in keys if key != "channel")
-        groupings.setdefault(grouping, {}).update(_statistics(keys))
-    if any(key in PRODUCT_CODES for keys in key_sets for key in keys):
-        moments = moments.join(products, "sku_id", "left").fillna(0, PRODUCT_CODES)
-
-    encoded = moments
-    for grouping, statistics in groupings.items():
-        if set(grain) <= set(grouping):
-            encoded = encoded.select("*", *named(**statistics))
-            continue
-        groups = _merge(moments, grouping).select(*grouping, *named(**statistics))
-        if grouping:
-            encoded = encoded.join(groups, list(grouping), "left")
-        else:
-            overall = groups.select(F.struct("*")).scalar()
-            encoded = encoded.withColumn("chain", overall).select("*", "chain.*").drop("chain")
-    return encoded.select(*grain, *encoding_columns(key_sets))
+    deviation = f"sqrt(try_divide({copies} * {squares}, {copies} * {days} - 1))"
+    return dict(zip(encoding_columns([keys]), (mean, deviation)))

@@ -1,4 +1,8 @@
-"""Price features of the shelf record. A price counts once for every day that it was in force."""
+"""Price features of the shelf record. A price counts once for every day that it was in force.
+
+Prices change rarely. So the record is first reduced to runs of days with one price, statistics
+are weighted by the length of the runs, and daily rows are written out only at the very end.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import PAIR, PAIR_DAY, SHELF_VALUES
-from shelfcast.functions.formulas import columns, named, over, ratio, running
-from shelfcast.operators.timeline import repeat_while_in_force, with_days_in_force
+from shelfcast.functions.formulas import columns, named, over, ratio, running, whole
+from shelfcast.operators.timeline import (
+    repeat_while_in_force,
+    split_at_months,
+    value_runs,
+    with_days_in_force,
+)
+from shelfcast.session import spread
 
 # The quantiles of a pair's prices that are features, in percent and in column order.
 QUANTILES = (25, 75, 50, 5, 95, 10, 90)
@@ -44,17 +54,17 @@ def fill_missing_values(shelf: DataFrame) -> DataFrame:
     )
 
 
-def price_points(shelf: DataFrame) -> DataFrame:
-    """One row per pair and price, null included, with the number of ``days`` it was in force.
+def list_prices(shelf: DataFrame) -> DataFrame:
+    return shelf.select(*PAIR_DAY, "original_price")
 
-    Prices change rarely, so statistics over these weighted points cost a small fraction of
-    statistics over the filled days, and are the same.
-    """
-    return (
-        with_days_in_force(shelf)
-        .groupBy(*PAIR, "original_price")
-        .agg(F.sum("days_in_force").alias("days"))
-    )
+
+def price_runs(shelf: DataFrame) -> DataFrame:
+    return value_runs(shelf, "original_price")
+
+
+def price_points(runs: DataFrame) -> DataFrame:
+    """One row per pair and price, null included, with the number of ``days`` it was in force."""
+    return runs.groupBy(*PAIR, "original_price").agg(F.sum("days_in_force").alias("days"))
 
 
 def summarise_prices(points: DataFrame, **extra: str) -> DataFrame:
@@ -99,7 +109,7 @@ def summarise_prices(points: DataFrame, **extra: str) -> DataFrame:
 
 def price_stats(shelf: DataFrame) -> DataFrame:
     """The summary of each pair's price history."""
-    return summarise_prices(price_points(shelf.select(*PAIR_DAY, "original_price")))
+    return summarise_prices(price_points(with_days_in_force(list_prices(shelf))))
 
 
 def skus_per_price(points: DataFrame) -> DataFrame:
@@ -111,51 +121,55 @@ def skus_per_price(points: DataFrame) -> DataFrame:
     )
 
 
-def add_price_ratios(daily: DataFrame) -> DataFrame:
-    """Divide each filled day's price by four yardsticks of its pair.
+def daily_price_ratios(runs: DataFrame) -> DataFrame:
+    """One row per day of the runs, with the price divided by four yardsticks of its pair.
 
     They are the highest price, the previous day's price, the mean for the month number over all
     years, and the mean for the calendar year. A missing previous price counts as 0, so a pair's
     first positive price has infinite momentum.
     """
+
+    def mean_by(part: str) -> str:
+        group = over([*PAIR, f"{part}(date)"])
+        days = f"sum(if(original_price IS NULL, NULL, days_in_force)) {group}"
+        return f"sum(days_in_force * original_price) {group} / {days}"
+
     yardsticks = {
-        "price_norm": f"max(original_price) {over(PAIR)}",
+        "price_norm": f"max(original_price) {whole(PAIR, 'date')}",
         "price_momentum": f"coalesce(lag(original_price) {over(PAIR, 'date')}, 0)",
-        "price_momentum_m": f"avg(original_price) {over([*PAIR, 'month(date)'])}",
-        "price_momentum_y": f"avg(original_price) {over([*PAIR, 'year(date)'])}",
+        "price_momentum_m": mean_by("month"),
+        "price_momentum_y": mean_by("year"),
     }
-    ratios = {name: ratio("original_price", name) for name in yardsticks}
-    return daily.withColumns(columns(**yardsticks)).withColumns(columns(**ratios))
-
+    return (
+        repeat_while_in_force(split_at_months(runs).withColumns(columns(**yardsticks)))
+        .withColumn("price_momentum", F.expr("if(is_filled, original_price, price_momentum)"))
+        .withColumns(columns(**{name: ratio("original_price", name) for name in yardsticks}))
+        .drop("is_filled")
+    )
 
-def price_features(shelf: DataFrame) -> DataFrame:
-    """One row per pair and filled day, with the columns of ``PRICE_FEATURES``.
 
-    What is constant for a pair, or for one of its prices, is gathered into one row per pair. It
-    then joins on the key that the daily rows are partitioned by, so they are not shuffled again.
-    """
+def price_features(runs: DataFrame) -> DataFrame:
+    """One row per pair and filled day, with the columns of ``PRICE_FEATURES``."""
     sharing = F.expr(f"count(*) {over(['store_id', 'original_price'])}")
     per_pair = summarise_prices(
-        price_points(shelf).withColumn("skus", sharing),
+        price_points(runs).withColumn("skus", sharing),
         skus_by_price="map_from_entries(collect_list(struct(original_price, skus))"
         " FILTER (WHERE original_price IS NOT NULL))",
     )
-    daily = add_price_ratios(repeat_while_in_force(with_days_in_force(shelf)))
-    return (
-        daily.join(per_pair, PAIR)
-        .withColumns(
-            columns(
-                sku_nunique="skus_by_price[original_price]", year="year(date)", month="month(date)"
-            )
-        )
-        .select(*PAIR_DAY, *PRICE_FEATURES)
+    described = (
+        spread(runs, PAIR)
+        .join(per_pair, PAIR, "left")
+        .withColumn("sku_nunique", F.expr("skus_by_price[original_price]"))
+        .drop("skus_by_price")
     )
+    dated = daily_price_ratios(described).withColumns(columns(year="year(date)", month="month(date)"))
+    return dated.select(*PAIR_DAY, *PRICE_FEATURES)
 
 
 def running_price_stats(shelf: DataFrame) -> DataFrame:
     """Price statistics as they were known on each filled day, so that later prices shape none."""
     first_seen = F.expr(f"min(date) {over([*PAIR, 'original_price'])}")
-    rows = with_days_in_force(shelf.select(*PAIR_DAY, "original_price"))
+    rows = with_days_in_force(list_prices(shelf))
     daily = repeat_while_in_force(rows.withColumn("first_seen", first_seen))
     so_far = running(PAIR, "date")
     return daily.select(

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import PAIR, PAIR_DAY, Period
-from shelfcast.functions.formulas import columns, named, over, running
+from shelfcast.functions.formulas import columns, named, over, running, whole
 from shelfcast.session import spread
 
 
@@ -81,6 +81,34 @@ def with_days_in_force(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame
     )
 
 
+def value_runs(rows: DataFrame, value: str, keys: Sequence[str] = PAIR) -> DataFrame:
+    """One row per stretch of filled days with the same ``value``: first ``date``, ``days_in_force``.
+
+    Where the value seldom changes, this holds the whole filled series in a few rows.
+    """
+    by_date = over(keys, "date")
+    marked = with_days_in_force(rows, keys).withColumns(
+        columns(
+            _changes=f"lag(date) {by_date} IS NULL OR NOT {value} <=> lag({value}) {by_date}",
+            _series_end=f"max(date_add(date, days_in_force)) {whole(keys, 'date')}",
+        )
+    )
+    days = f"datediff(coalesce(lead(date) {by_date}, _series_end), date)"
+    return marked.where("_changes").select(*keys, "date", value, *named(days_in_force=days))
+
+
+def split_at_months(runs: DataFrame) -> DataFrame:
+    """Cut rows with ``days_in_force`` into pieces that each lie within one calendar month."""
+    months = "int(months_between(trunc(date_sub(_end, 1), 'month'), trunc(date, 'month')))"
+    return (
+        runs.selectExpr("*", "date_add(date, days_in_force) AS _end")
+        .selectExpr("*", f"explode(sequence(0, {months})) AS _months_on")
+        .withColumn("date", F.expr("greatest(date, add_months(trunc(date, 'month'), _months_on))"))
+        .withColumn("days_in_force", F.expr("datediff(least(_end, last_day(date) + 1), date)"))
+        .drop("_end", "_months_on")
+    )
+
+
 def repeat_while_in_force(rows: DataFrame) -> DataFrame:
     """Repeat each row for its ``days_in_force``; ``is_filled`` marks the added days."""
     return (
@@ -131,12 +159,11 @@ def align_with_shelf(
             *[F.sum(measure).alias(measure) for measure in measures],
         )
     )
-    whole_pair = over(PAIR, "date", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     return (
         days.withColumns(
             columns(
                 _latest=f"last(if(_recorded, struct({value}), NULL), true) {running(PAIR, 'date')}",
-                _last_date=f"max(if(_recorded, date, NULL)) {whole_pair}",
+                _last_date=f"max(if(_recorded, date, NULL)) {whole(PAIR, 'date')}",
             )
         )
         .withColumn("on_shelf", F.expr("_latest IS NOT NULL AND date <= _last_date"))

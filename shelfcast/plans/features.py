@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.domain import PAIR_DAY, SERIES
+from shelfcast.domain import SERIES
 from shelfcast.functions.calendar import calendar_columns
 from shelfcast.operators import demand, encodings, lags, prices, timeline
 from shelfcast.session import checkpoint
@@ -27,7 +27,7 @@ __all__ = [
 
 
 def _list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).prices().select(*PAIR_DAY, "original_price")
+    return prices.list_prices(Inputs(spark, data_dir).prices())
 
 
 def price_fill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +47,13 @@ def price_series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skus_per_price_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the SKUs that share each price in a store, over its whole history."""
-    return prices.skus_per_price(prices.price_points(_list_prices(spark, data_dir)))
+    rows = timeline.with_days_in_force(_list_prices(spark, data_dir))
+    return prices.skus_per_price(prices.price_points(rows))
 
 
 def price_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each day's price to the pair's highest, the previous, the month's and the year's."""
-    daily = timeline.fill_daily(_list_prices(spark, data_dir)).drop("is_filled")
-    return prices.add_price_ratios(daily)
+    return prices.daily_price_ratios(prices.price_runs(_list_prices(spark, data_dir)))
 
 
 def price_stats_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,8 @@ def price_stats_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each series by the mean and spread of price in the twelve groups it belongs to."""
-    moments = checkpoint(encodings.pair_moments(timeline.fill_daily(_list_prices(spark, data_dir))))
-    per_pair = encodings.price_encodings(moments, Inputs(spark, data_dir).products())
+    runs = checkpoint(prices.price_runs(_list_prices(spark, data_dir)))
+    per_pair = encodings.price_encodings(runs, Inputs(spark, data_dir).products())
     return demand.each_channel(per_pair).select(*SERIES, *encodings.encoding_columns())
 
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import fields
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.domain import Period
-from shelfcast.operators import encodings
 from shelfcast.operators.demand import daily_sales
+from shelfcast.operators.encodings import price_encodings
 from shelfcast.operators.panel import Stages, feature_panel, merge_stages
-from shelfcast.operators.prices import price_features
+from shelfcast.operators.prices import price_features, price_runs
 from shelfcast.operators.promotions import SLOTS, unslotted_promotions, widen_promotions
 from shelfcast.session import panel_settings, run_together
 from shelfcast.sources import schemas
@@ -38,6 +40,7 @@ class Preparation:
         self.inputs = inputs
         self.workspace = workspace.given(known)
         self.known = known
+        self._storing_runs = Lock()
 
     def based_on(self, *tables: str) -> Workspace:
         """The workspace for results that are out of date once one of ``tables`` changes."""
@@ -46,9 +49,20 @@ class Preparation:
     def products(self) -> DataFrame:
         return self.based_on(schemas.PRODUCTS).stage("products", self.inputs.products)
 
+    def price_runs(self) -> DataFrame:
+        """The shelf record reduced to its changes of price, from which two stages are built."""
+        with self._storing_runs:
+            workspace = self.based_on(schemas.PRICES)
+            return workspace.stage("price_runs", lambda: price_runs(self._dated(schemas.PRICES)))
+
     def prices(self) -> DataFrame:
-        shelf = self._dated(schemas.PRICES)
-        return self.based_on(schemas.PRICES).stage("prices", lambda: price_features(shelf))
+        workspace = self.based_on(schemas.PRICES)
+        return workspace.stage("prices", lambda: price_features(self.price_runs()))
+
+    def encodings(self) -> DataFrame:
+        return self.based_on(schemas.PRICES, schemas.PRODUCTS).stage(
+            "encodings", lambda: price_encodings(self.price_runs(), self.inputs.products())
+        )
 
     def promotions(self, slots: int = SLOTS) -> DataFrame:
         rows = self._dated(schemas.PROMOTIONS)
@@ -64,20 +78,15 @@ class Preparation:
         return self.based_on(schemas.WEATHER).stage("weather", rows.distinct)
 
     def stages(self) -> Stages:
-        builders = (self.products, self.prices, self.promotions, self.daily_sales, self.weather)
-        return Stages(**run_together(self.inputs.spark, {b.__name__: b for b in builders}))
-
-    def encodings(self, prices: DataFrame, products: DataFrame) -> DataFrame:
-        workspace = self.based_on(schemas.PRICES, schemas.PRODUCTS)
-        moments = workspace.stage("price_moments", lambda: encodings.pair_moments(prices))
-        return workspace.stage("encodings", lambda: encodings.price_encodings(moments, products))
+        builders = {stage.name: getattr(self, stage.name) for stage in fields(Stages)}
+        return Stages(**run_together(self.inputs.spark, builders))
 
     def panel(self, period: Period = Period()) -> DataFrame:
         """The stored feature panel, for all days or only for those of ``period``."""
 
         def build() -> DataFrame:
-            stages = self.stages()
-            return feature_panel(stages, self.encodings(stages.prices, stages.products), period)
+            parts = {"stages": self.stages, "encodings": self.encodings}
+            return feature_panel(**run_together(self.inputs.spark, parts), period=period)
 
         with panel_settings(self.inputs.spark):
             return self.based_on(*schemas.FEEDS).given(period).stage("panel", build)

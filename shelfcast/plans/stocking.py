@@ -8,13 +8,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.domain import ARCHIVE_PERIOD, CUTOFF, ENSEMBLE, ONLINE, PAIR, PAIR_DAY, SERIES, Period
+from shelfcast.domain import ARCHIVE_PERIOD, CUTOFF, ENSEMBLE, PAIR_DAY, SERIES, Period
 from shelfcast.functions.stock_rules import ExponentialPolicy, LinearPolicy, StockPolicy
 from shelfcast.operators import allocation, baskets, ensemble, lags, profit_allocation
-from shelfcast.operators.allocation import PLAN_COLUMNS, STATED_LIMITS, CapacityLimits
+from shelfcast.operators.allocation import STATED_LIMITS, CapacityLimits
 from shelfcast.operators.demand import dated_lines
 from shelfcast.operators.profit_allocation import HandlingCosts
 from shelfcast.operators.timeline import fill_period
+from shelfcast.session import checkpoint
 from shelfcast.sources import exports
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.workspace import Workspace
@@ -40,10 +41,12 @@ def archived_stock(inputs: Inputs, policy: StockPolicy) -> DataFrame:
     return ensemble.mean_forecasts(inputs.forecasts()).withColumn("stock", policy.stock("forecast"))
 
 
-def archived_grid(inputs: Inputs, period: Period, policy: StockPolicy) -> DataFrame:
+def archived_grid(
+    inputs: Inputs, period: Period, policy: StockPolicy, carry: Sequence[str] = ()
+) -> DataFrame:
     """The archived stock on the grid of the archive's stores, before any allocation."""
     grid = allocation.plan_grid(inputs.forecasts(), inputs.products(), period)
-    return allocation.lay_on_grid(archived_stock(inputs, policy).where(period.holds()), grid)
+    return allocation.lay_on_grid(archived_stock(inputs, policy).where(period.holds()), grid, carry)
 
 
 def _exported(plan: DataFrame, name: str, work_dir: str | None) -> DataFrame:
@@ -193,12 +196,8 @@ def allocate_by_cooccurrence(
     Only orders from before the plan's first day are used.
     """
     inputs = Inputs(spark, data_dir)
-    online_stock = archived_stock(inputs, policy).where(f"channel = {ONLINE} AND stock > 0")
-    candidates = online_stock.where(period.holds()).select(*PAIR).distinct()
-    priorities = baskets.basket_priorities(inputs.sales(), candidates, period.start, half_life_days)
-    stock = archived_grid(inputs, period, policy).join(priorities, PAIR, "left")
-    priority = "x_m > 0 DESC, passes_reached DESC, credit DESC, x_m DESC"
-    return allocation.allocate(stock, limits, priority).select(*PLAN_COLUMNS)
+    stock = checkpoint(archived_grid(inputs, period, policy, carry=["forecast"]))
+    return baskets.allocate_by_baskets(stock, inputs.sales(), period.start, limits, half_life_days)
 
 
 def allocate_for_max_profit(
