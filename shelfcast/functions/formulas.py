@@ -37,10 +37,19 @@ def each_of(names: Sequence[str], settings: Iterable[Sequence[int | float]]) ->
     return F.expr(f"inline(array({', '.join(structs)}))")
 
 
+def sort_order(keys: Iterable[str]) -> list[str]:
+    """The keys with the SKU first.
+
+    Spark compares the first sort column without visiting the rows, and the rows of a task differ
+    in their SKU far more often than in their store.
+    """
+    return sorted(keys, key=lambda key: key != "sku_id")
+
+
 def over(keys: Iterable[str], order: str | None = None, frame: str = "") -> str:
     """The ``OVER`` clause of a window on ``keys``."""
     ordering = f" ORDER BY {order} {frame}" if order else ""
-    return f"OVER (PARTITION BY {', '.join(keys)}{ordering})"
+    return f"OVER (PARTITION BY {', '.join(sort_order(keys))}{ordering})"
 
 
 def running(keys: Iterable[str], order: str) -> str:

@@ -19,6 +19,8 @@ send_with_tasks(__name__)
 ONLINE_PURCHASE = f"channel = {ONLINE} AND sku_id IS NOT NULL AND quantity > 0"
 
 _ORDER = ["store_id", "order_id"]
+# Into how many join keys a store's lines are split, since one store may hold most of them.
+_SALTS = 64
 # The chance that a SKU reaches the back although the allocation by volume never puts it there.
 _LEAST_CHANCE = 0.02
 # A SKU that has sold fewer units than this is judged mostly by the average of its store.
@@ -43,8 +45,10 @@ def pair_counts(
             slices=f"ceil(count(*) / {skus_per_task})",
         )
     )
+    salted_cuts = cuts.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
     together = (
-        items.join(cuts, "store_id")
+        items.selectExpr("*", f"pmod(hash(order_id, sku_id), {_SALTS}) AS salt")
+        .join(salted_cuts, ["store_id", "salt"])
         .selectExpr(
             *_ORDER,
             "sku_id",

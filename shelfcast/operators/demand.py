@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import CHANNELS, PANEL_KEY, SERIES, Period
-from shelfcast.functions.formulas import columns, named, over
+from shelfcast.functions.formulas import columns, named, over, sort_order
+from shelfcast.operators.timeline import each_day
 from shelfcast.session import spread
 
 HAS_KEY = "sku_id IS NOT NULL AND order_time IS NOT NULL AND channel IS NOT NULL"
@@ -36,31 +37,27 @@ def sales_in_spans(spans: DataFrame, daily: DataFrame) -> DataFrame:
     sparse as the sales and is partitioned by series.
     """
     series = spread(each_channel(spans), SERIES).alias("series")
-    same_series = " AND ".join(f"series.{key} = sold.{key}" for key in SERIES)
+    same_series = " AND ".join(f"series.{key} = sold.{key}" for key in sort_order(SERIES))
     inside = F.expr(f"{same_series} AND sold.date BETWEEN first_date AND last_date")
     values = [f"sold.{name}" for name in daily.columns if name not in SERIES]
     return series.join(daily.alias("sold"), inside, "left").select("series.*", *values)
 
 
-def dense_demand(spans: DataFrame, daily: DataFrame) -> DataFrame:
-    """The ``quantity`` of every series on every day of its pair's span, 0 without a sale.
+def fill_idle_days(sold: DataFrame) -> DataFrame:
+    """Turn the result of ``sales_in_spans`` into a row for every day, with 0 on idle days.
 
     Each day with a sale writes out the idle days up to the next one, and the first also those
     before it. The zeros thus arise after the last shuffle and never cross the network.
     """
     by_date = over(SERIES, "date")
-    stretches = sales_in_spans(spans, daily).withColumns(
-        columns(
-            opens=f"if(lag(date) {by_date} IS NULL, first_date, date)",
-            closes=f"coalesce(date_sub(lead(date) {by_date}, 1), last_date)",
-        )
-    )
-    days = stretches.selectExpr(
-        *SERIES,
-        "unix_date(date) AS sold_on",
-        "quantity AS sold",
-        "explode(sequence(unix_date(opens), unix_date(closes))) AS day",
+    stretches = columns(
+        first_date=f"if(lag(date) {by_date} IS NULL, first_date, date)",
+        last_date=f"coalesce(date_sub(lead(date) {by_date}, 1), last_date)",
     )
-    return days.withColumns(
-        columns(date="date_from_unix_date(day)", quantity="if(day = sold_on, sold, 0)")
-    ).select(*PANEL_KEY, "quantity")
+    days = each_day(sold.withColumns(stretches).withColumnRenamed("date", "sold_on"))
+    return days.withColumn("quantity", F.expr("if(date = sold_on, quantity, 0)")).drop("sold_on")
+
+
+def dense_demand(spans: DataFrame, daily: DataFrame) -> DataFrame:
+    """The ``quantity`` of every series on every day of its pair's span, 0 without a sale."""
+    return fill_idle_days(sales_in_spans(spans, daily)).select(*PANEL_KEY, "quantity")

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.domain import CHANNELS, PAIR, PANEL_KEY, SERIES, STORE_DAY, Period
-from shelfcast.functions.formulas import columns, named, over, running
-from shelfcast.operators.demand import sales_in_spans
+from shelfcast.functions.formulas import columns, named, over, running, whole
+from shelfcast.operators.demand import fill_idle_days, sales_in_spans
 from shelfcast.operators.timeline import (
     align_with_shelf,
     bounds_within,
     days_within,
-    each_day,
     repeat_while_in_force,
 )
 
@@ -171,17 +170,11 @@ def demand_by_weather(
     """Demand over the series' own means, per category, channel, weather type and temperature."""
     category = "item_first_cate_cd"
     spans = spans.join(products.select("sku_id", category), "sku_id", "left").fillna(0, [category])
-    sold = sales_in_spans(spans, daily)
-    baselines = sold.groupBy(*SERIES, category, "first_date", "last_date", "day_count").agg(
-        *named(baseline="coalesce(sum(quantity), 0) / day_count")
-    )
-    cell = [*STORE_DAY, category, "channel"]
+    baseline = F.expr(f"coalesce(sum(quantity) {whole(SERIES, 'date')}, 0) / day_count")
     per_store_day = (
-        each_day(baselines)
-        .select(*cell, "baseline")
-        .unionByName(sold.dropna(subset="date").select(*cell, "quantity"), allowMissingColumns=True)
-        .groupBy(*cell)
-        .agg(*named(series="count(baseline)", sold="sum(quantity)", usual="sum(baseline)"))
+        fill_idle_days(sales_in_spans(spans, daily).withColumn("baseline", baseline))
+        .groupBy(*STORE_DAY, category, "channel")
+        .agg(*named(series="count(*)", sold="sum(quantity)", usual="sum(baseline)"))
     )
     band = (
         f"CASE WHEN max_temperature < {COLD_BELOW} THEN 'cold' "
@@ -195,7 +188,7 @@ def demand_by_weather(
         .agg(
             *named(
                 series_days="sum(series)",
-                quantity="coalesce(sum(sold), 0)",
+                quantity="sum(sold)",
                 baseline_quantity="sum(usual)",
             )
         )

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfcast.domain import PAIR, PANEL_KEY, PRODUCT_CODES, STORE_DAY, Period
+from shelfcast.domain import PAIR, PANEL_KEY, PRODUCT_CODES, SERIES, STORE_DAY, Period
 from shelfcast.functions.calendar import calendar_columns
+from shelfcast.functions.formulas import sort_order
 from shelfcast.operators.demand import each_channel
 from shelfcast.operators.lags import add_lagged_sales, history_needed
 from shelfcast.operators.prices import PRICE_FEATURES
@@ -16,7 +17,7 @@ from shelfcast.session import colocate
 WEATHER_FEATURES = ["weather_type", "min_temperature", "max_temperature"]
 
 # The panel key in the order that the rolling windows need, so that joins and windows share a sort.
-_SERIES_DAY = ["store_id", "sku_id", "channel", "date"]
+_SERIES_DAY = [*sort_order(SERIES), "date"]
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,10 @@ def feature_panel(stages: Stages, encodings: DataFrame, period: Period = Period(
     ``period`` selects rows and saves the work for the others. It changes no value.
     """
     merged = merge_stages(stages.during(history_needed(period)))
-    return (
+    encoded = (
         add_lagged_sales(merged)
         .where(period.holds())
-        .join(colocate(encodings, PAIR), PAIR, "left")
-        .withColumns(calendar_columns())
+        .join(colocate(encodings, PAIR), sort_order(PAIR), "left")
     )
+    values = [name for name in encoded.columns if name not in PANEL_KEY]
+    return encoded.selectExpr(*PANEL_KEY, *values).withColumns(calendar_columns())

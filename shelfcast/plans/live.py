@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.domain import ARCHIVE_PERIOD, PANEL_KEY, SERIES, Period
+from shelfcast.domain import ARCHIVE_PERIOD, PAIR_DAY, PANEL_KEY, SERIES, Period
 from shelfcast.functions.stock_rules import ExponentialPolicy, StockPolicy
 from shelfcast.operators import outcomes
 from shelfcast.operators.accuracy import errors_by_store_day
@@ -56,7 +56,7 @@ def stream_daily_sales(
     """Keep the daily sales of every store, SKU and channel current."""
     workspace = Workspace.open(spark, work_dir).inside("live_daily_sales")
     table = workspace.table("totals", calendar_parts(unit=part_unit))
-    sink = MergeSink(table, totals.daily_totals, totals.merge_daily_totals)
+    sink = MergeSink(table, PANEL_KEY, totals.daily_totals, totals.merge_daily_totals)
     return _run(Inputs(spark, data_dir), SALES, sink, workspace, batches)
 
 
@@ -73,6 +73,7 @@ def stream_trailing_demand(
     workspace = Workspace.open(spark, work_dir).inside(f"live_trailing_{days}_days")
     sink = MergeSink(
         workspace.table("windows", calendar_parts("window_end", part_unit)),
+        [*SERIES, "window_end"],
         lambda batch: totals.trailing_totals(batch, days),
         totals.merge_trailing_totals,
     )
@@ -92,7 +93,7 @@ def stream_price_revisions(
     """Keep the winning correction of every pair and day, from revisions that come out of order."""
     workspace = Workspace.open(spark, work_dir).inside("live_price_revisions")
     table = workspace.table("winners", calendar_parts(unit=part_unit))
-    sink = MergeSink(table, lambda batch: batch, winning_revisions)
+    sink = MergeSink(table, PAIR_DAY, winning_revisions, winning_revisions)
     return _run(Inputs(spark, data_dir), REVISIONS, sink, workspace, batches)
 
 
@@ -117,6 +118,7 @@ def stream_sellout_alerts(
     )
     draws = MergeSink(
         workspace.table("draws", parts),
+        [*PAIR_DAY, "order_time"],
         lambda batch: outcomes.stock_draws(plan, dated_lines(batch, period)),
         outcomes.sum_draws,
     )
@@ -149,6 +151,6 @@ def stream_forecast_error(
         return sold.selectExpr(*PANEL_KEY, "double(NULL) AS quantity", "quantity AS actual")
 
     scored = workspace.ensure_table("scored", unsold_forecasts, parts)
-    actuals = MergeSink(scored, new_sales, totals.merge_actuals)
+    actuals = MergeSink(scored, PANEL_KEY, new_sales, totals.merge_actuals)
     errors = ViewSink(workspace.table("errors", parts), actuals, errors_by_store_day)
     return _run(inputs, SALES, errors, workspace, batches)

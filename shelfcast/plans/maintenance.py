@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import CUTOFF, HORIZON_DAYS, PANEL_KEY, Period
+from shelfcast.domain import CUTOFF, HORIZON_DAYS, PAIR_DAY, PANEL_KEY, Period
 from shelfcast.functions.formulas import named
 from shelfcast.operators import delivery, revisions
 from shelfcast.operators.demand import daily_sales, dated_lines
@@ -45,7 +45,8 @@ def upsert_price_revisions(
         lambda: revisions.as_unrevised(inputs.prices().distinct()),
         calendar_parts(unit=part_unit),
     )
-    shelf.merge(inputs.revisions(), revisions.winning_revisions)
+    winners = revisions.winning_revisions(inputs.revisions())
+    shelf.merge(winners, PAIR_DAY, revisions.winning_revisions)
     return revisions.current_rows(shelf.read())
 
 
@@ -98,7 +99,7 @@ def add_late_sales(totals: StoredTable, ledger: StoredTable, lines: DataFrame) -
     ledger.append(files, load)
     new_lines = lines.join(ledger.read([load]), "file_name", "left_semi")
     late = dated_lines(delivery.read_feed(new_lines, SALES)).selectExpr("*", "1L AS late_lines")
-    totals.merge(_sum_with_late_lines(late), _sum_with_late_lines, loads=[*loads, load])
+    totals.merge(_sum_with_late_lines(late), PANEL_KEY, _sum_with_late_lines, loads=[*loads, load])
 
 
 def _sum_with_late_lines(rows: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ PANEL_SETTINGS = {
 }
 
 RECOMMENDED_SETTINGS = {
-    **PANEL_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.files import SharedPath
 from shelfcast.sources.versions import VersionedFolder
 
-_PART = "part"
 _WHOLE = "whole"
 
+# The folder of each part, relative to the table.
+Parts = dict[str, str]
 
-def calendar_parts(column: str = "date", unit: str = "month") -> Column:
+
+def calendar_parts(column: str = "date", unit: str = "month") -> str:
     """Split a table by ``day``, ``week``, ``month``, ``quarter`` or ``year`` of a date column."""
     if unit not in ("day", "week", "month", "quarter", "year"):
         raise ValueError(f"cannot split a table by {unit!r}")
-    return F.col(column) if unit == "day" else F.trunc(column, unit)
+    return column if unit == "day" else f"trunc({column}, '{unit}')"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -35,10 +37,10 @@ class StoredTable:
     such as the last stream batch applied, are published in the same step as the rows, which is
     what lets a job apply a change exactly once.
 
-    ``split_by`` names a row's part. It must never be null and must have few values, as months do.
+    ``split_by`` is the formula of a row's part. It must have few values, as months do, and no null.
     """
 
-    def __init__(self, root: SharedPath, split_by: Column | None = None) -> None:
+    def __init__(self, root: SharedPath, split_by: str | None = None) -> None:
         self.root = root
         self._versions = VersionedFolder(root)
         self._split_by = split_by
@@ -49,86 +51,109 @@ class StoredTable:
     def notes(self) -> dict[str, Any]:
         return self._manifest()["notes"]
 
-    def parts(self) -> dict[str, str]:
-        """The folder of each current part, relative to the table. Other folders are history."""
+    def parts(self) -> Parts:
+        """The folders in use. All other folders of rows are history."""
         return self._manifest()["parts"]
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts that ``rows`` belong to."""
-        if self._split_by is None:
-            return [_WHOLE]
-        found = rows.select(self._split_by.alias(_PART)).distinct()
-        return [row[0] for row in found.select(F.col(_PART).cast("string")).collect()]
-
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of the named ones."""
         manifest = self._manifest()
         if "schema" not in manifest:
             raise FileNotFoundError(f"no complete table in {self.root.location}")
-        schema = StructType.fromJson(manifest["schema"])
-        folders = [
-            f"{self.root.location}/{folder}"
-            for part, folder in manifest["parts"].items()
-            if parts is None or part in parts
-        ]
-        spark = self.root.spark
-        return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+        folders = [at for part, at in manifest["parts"].items() if parts is None or part in parts]
+        return self._read(folders, StructType.fromJson(manifest["schema"]))
 
     def write(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the whole table, notes included."""
-        self._publish(rows, {}, notes)
+        self._publish(rows.schema, notes, lambda folder: self._write(rows, f"{folder}/rows"))
 
     def append(self, rows: DataFrame, part: str, **notes: Any) -> None:
         """Add ``rows`` to an unsplit table as the new part ``part``."""
-        manifest = self._manifest()
-        if self._split_by is not None or part in manifest["parts"]:
+        stored = self._parts_to_change()
+        if self._split_by is not None or part in stored:
             raise ValueError(f"cannot append part {part!r} to {self.root.location}")
-        self._publish(rows, manifest["parts"], manifest["notes"] | notes, part)
+
+        def write(folder: str) -> Parts:
+            return stored | {part: self._write(rows, f"{folder}/rows")[_WHOLE]}
+
+        self._publish(rows.schema, self.notes() | notes, write)
 
     def replace(self, parts: Collection[str], rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole content of the named parts."""
-        manifest = self._manifest()
-        kept = {part: folder for part, folder in manifest["parts"].items() if part not in parts}
-        self._publish(rows, kept, manifest["notes"] | notes)
+        kept = {part: at for part, at in self._parts_to_change().items() if part not in parts}
+
+        def write(folder: str) -> Parts:
+            written = self._write(rows, f"{folder}/rows")
+            if clashes := sorted(written.keys() & kept.keys()):
+                raise ValueError(f"rows fall into parts that are not being replaced: {clashes}")
+            return kept | written
+
+        self._publish(rows.schema, self.notes() | notes, write)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
+        self,
+        changes: DataFrame,
+        key: list[str],
+        combine: Callable[[DataFrame], DataFrame],
+        **notes: Any,
     ) -> None:
-        """Rewrite the parts that ``changes`` touch, and name them in the note ``changed_parts``.
+        """Upsert ``changes``, which have one row per ``key``.
 
-        ``combine`` gets the stored rows of those parts together with the changes, and reduces
-        them to one row per key.
+        ``combine`` gets changes together with the stored rows of the same keys, and reduces them
+        to one row per key. The other rows of a touched part are only copied, and changes that
+        open a new part are stored as they are.
         """
-        changes = changes.persist()
-        try:
-            parts = self.parts_of(changes)
-            rows = self.read(parts).unionByName(changes) if self.exists() else changes
-            self.replace(parts, combine(rows), changed_parts=parts, **notes)
-        finally:
-            changes.unpersist()
+        stored = self._parts_to_change()
+
+        def write(folder: str) -> Parts:
+            incoming = self._write(changes, f"{folder}/changes")
+            shared = sorted(incoming.keys() & stored.keys())
+            if not shared:
+                return stored | incoming
+            old, new = (self._read(map(at.get, shared), changes.schema) for at in (stored, incoming))
+            merged = combine(old.join(new, key, "left_semi").unionByName(new))
+            rows = merged.unionByName(old.join(new, key, "left_anti"))
+            others = {part: at for part, at in (stored | incoming).items() if part not in shared}
+            return others | self._write(rows, f"{folder}/rows")
+
+        self._publish(changes.schema, self.notes() | notes, write)
+
+    def last_written_parts(self) -> list[str]:
+        """The parts that the latest change wrote."""
+        version = self._versions.latest()
+        parts = version.manifest["parts"] if version else {}
+        return [part for part, at in parts.items() if at.startswith(f"{version.name}/")]
 
     def _manifest(self) -> dict[str, Any]:
         version = self._versions.latest()
         return version.manifest if version else {"parts": {}, "notes": {}}
 
+    def _parts_to_change(self) -> Parts:
+        manifest = self._manifest()
+        if manifest["parts"] and manifest["split_by"] != self._split_by:
+            raise ValueError(f"{self.root.location} is split by {manifest['split_by']}")
+        return manifest["parts"]
+
     def _publish(
-        self, rows: DataFrame, kept: Mapping[str, str], notes: Mapping[str, Any], part: str = _WHOLE
+        self, schema: StructType, notes: Mapping[str, Any], write: Callable[[str], Parts]
     ) -> None:
-        def write(location: str) -> dict[str, Any]:
-            folder = f"{location.rsplit('/', 1)[1]}/rows"
-            written = self._write_parts(rows, folder, part)
-            if clashes := sorted(written.keys() & kept.keys()):
-                raise ValueError(f"rows fall into parts that are not being replaced: {clashes}")
-            return {"parts": {**kept, **written}}
-
-        self._versions.publish(write, schema=rows.schema.jsonValue(), notes=notes)
-
-    def _write_parts(self, rows: DataFrame, folder: str, part: str) -> dict[str, str]:
+        self._versions.publish(
+            lambda location: {"parts": write(location.rsplit("/", 1)[1])},
+            schema=schema.jsonValue(),
+            split_by=self._split_by,
+            notes=notes,
+        )
+
+    def _read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        spark, paths = self.root.spark, [f"{self.root.location}/{folder}" for folder in folders]
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+    def _write(self, rows: DataFrame, folder: str) -> Parts:
         target = self.root / folder
         if self._split_by is None:
             rows.write.parquet(target.location)
-            return {part: folder}
+            return {_WHOLE: folder}
         # Rebalancing gathers each part into few files, but splits a large part over many tasks.
-        labelled = rows.withColumn(_PART, self._split_by).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(target.location)
-        return {name.split("=", 1)[1]: f"{folder}/{name}" for name in target.names()}
+        labelled = rows.withColumn("part", F.expr(self._split_by)).hint("rebalance", "part")
+        labelled.write.partitionBy("part").parquet(target.location)
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in target.names()}

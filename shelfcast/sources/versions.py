@@ -23,6 +23,10 @@ class Version:
     location: str
     manifest: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        return self.location.rsplit("/", 1)[1]
+
 
 class VersionedFolder:
     """A folder of the numbered versions of one result."""

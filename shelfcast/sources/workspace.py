@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import shared_folder
 from shelfcast.sources.files import SharedPath
@@ -48,7 +48,7 @@ class Workspace:
     def location(self, name: str) -> str:
         return f"{self.root.location}/{name}"
 
-    def table(self, name: str, split_by: Column | None = None) -> StoredTable:
+    def table(self, name: str, split_by: str | None = None) -> StoredTable:
         return StoredTable(self.root / name, split_by)
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -56,7 +56,7 @@ class Workspace:
         return self.ensure_table(name, build).read()
 
     def ensure_table(
-        self, name: str, build: Callable[[], DataFrame], split_by: Column | None = None
+        self, name: str, build: Callable[[], DataFrame], split_by: str | None = None
     ) -> StoredTable:
         table = self.table(name, split_by)
         if table.notes().get("basis") != self.basis:

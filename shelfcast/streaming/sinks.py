@@ -27,15 +27,19 @@ def _has_applied(table: StoredTable, batch_id: int) -> bool:
 
 @dataclass(frozen=True)
 class MergeSink:
-    """Keeps ``table`` current: ``summarise`` turns a batch into rows, ``combine`` merges rows."""
+    """Keeps ``table`` current.
+
+    ``summarise`` reduces a batch to one row per ``key``, and ``combine`` merges such rows.
+    """
 
     table: StoredTable
+    key: list[str]
     summarise: Step
     combine: Step
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if not _has_applied(self.table, batch_id):
-            self.table.merge(self.summarise(batch), self.combine, batch_id=batch_id)
+            self.table.merge(self.summarise(batch), self.key, self.combine, batch_id=batch_id)
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ class ViewSink:
         if _has_applied(self.table, batch_id):
             return
         source = self.state.table
-        parts = source.notes()["changed_parts"] if self.table.exists() else list(source.parts())
+        parts = source.last_written_parts() if self.table.exists() else list(source.parts())
         self.table.replace(parts, self.derive(source.read(parts)), batch_id=batch_id)
 
 

@@ -10,6 +10,8 @@ from shelfcast.sources.files import SharedPath
 from shelfcast.sources.inputs import Inputs, with_declared_format
 from shelfcast.sources.workspace import Workspace
 
+_PIECES_PER_BATCH = 4
+
 
 def stream_table(inputs: Inputs, name: str, workspace: Workspace, batches: int) -> DataFrame:
     """Stream an input with its declared schema, taking what is there in about ``batches`` steps.
@@ -21,8 +23,8 @@ def stream_table(inputs: Inputs, name: str, workspace: Workspace, batches: int)
         raise ValueError("a stream needs at least one batch")
     folder = inputs.locate(name)
     if not folder.is_folder():
-        folder = _cut_into_pieces(inputs, name, workspace, batches)
-    files_per_batch = max(folder.file_count() // batches, 1)
+        folder = _cut_into_pieces(inputs, name, workspace, batches * _PIECES_PER_BATCH)
+    files_per_batch = max(math.ceil(folder.file_count() / batches), 1)
     reader = inputs.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return with_declared_format(reader, name, folder.location).load(folder.location)
 

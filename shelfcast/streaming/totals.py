@@ -44,6 +44,5 @@ def merge_trailing_totals(totals: DataFrame) -> DataFrame:
 
 
 def merge_actuals(rows: DataFrame) -> DataFrame:
-    """Add up the ``actual`` sales of each key that has a forecast ``quantity``; drop the others."""
-    merged = rows.groupBy(*PANEL_KEY).agg(*named(quantity="max(quantity)", actual="sum(actual)"))
-    return merged.where("quantity IS NOT NULL")
+    """Add up the ``actual`` sales of each key, next to its forecast ``quantity``."""
+    return rows.groupBy(*PANEL_KEY).agg(*named(quantity="max(quantity)", actual="sum(actual)"))

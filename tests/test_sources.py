@@ -49,10 +49,17 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, work_dir):
     table = Workspace.open(spark, work_dir).table("amounts", calendar_parts())
     table.write(frame(spark, AMOUNTS, [(day(1), 1), (day(40), 2)]))
     before = table.parts()
-    table.merge(frame(spark, AMOUNTS, [(day(40), 5), (day(70), 3)]), summed)
+    table.merge(frame(spark, AMOUNTS, [(day(40), 5), (day(70), 3)]), ["date"], summed)
     assert values(table.read(), "amount") == [1, 7, 3]
     assert table.parts()["2023-01-01"] == before["2023-01-01"]
-    assert sorted(table.notes()["changed_parts"]) == ["2023-02-01", "2023-03-01"]
+    assert sorted(table.last_written_parts()) == ["2023-02-01", "2023-03-01"]
+
+
+def test_a_table_cannot_be_merged_into_under_another_split(spark, work_dir):
+    workspace, rows = Workspace.open(spark, work_dir), frame(spark, AMOUNTS, [(day(2), 1)])
+    workspace.table("amounts", calendar_parts()).write(rows)
+    with pytest.raises(ValueError, match="is split by"):
+        workspace.table("amounts", calendar_parts(unit="day")).merge(rows, ["date"], summed)
 
 
 def test_a_failed_merge_leaves_the_old_table_and_can_be_repeated(spark, work_dir):
@@ -64,9 +71,9 @@ def test_a_failed_merge_leaves_the_old_table_and_can_be_repeated(spark, work_dir
         return summed(rows).where("if(amount = 12, raise_error('stopped'), true)")
 
     with pytest.raises(PySparkException, match="stopped"):
-        table.merge(changes, stopping, step=2)
+        table.merge(changes, ["date"], stopping, step=2)
     assert values(table.read(), "amount") == [1, 2] and table.notes() == {"step": 1}
-    table.merge(changes, summed, step=2)
+    table.merge(changes, ["date"], summed, step=2)
     assert values(table.read(), "amount") == [11, 12]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -34,14 +33,14 @@ def test_a_stream_resumes_after_a_stop(spark, awkward_tables, tmp_path, work_dir
     pq.write_table(rows[2 * third :], landing / "a.parquet")
     pq.write_table(rows[:third], landing / "b.parquet")
 
-    write, second_batch_writes = StoredTable.replace, count()
+    merge = StoredTable.merge
 
-    def write_then_stop(table, *arguments, **notes):
-        write(table, *arguments, **notes)
-        if notes["batch_id"] == 1 and next(second_batch_writes) == 0:
+    def merge_then_stop(table, *arguments, batch_id):
+        merge(table, *arguments, batch_id=batch_id)
+        if batch_id == 1:
             raise InterruptedError("stopped before the checkpoint")
 
-    monkeypatch.setattr(StoredTable, "replace", write_then_stop)
+    monkeypatch.setattr(StoredTable, "merge", merge_then_stop)
     with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
         job(spark, str(data), work_dir=work_dir)
 
