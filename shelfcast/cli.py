@@ -98,7 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--output", help="new folder for the result; without it, show a sample")
+        command.add_argument("--output", help="new folder for the result, instead of a sample")
         for option, default in (job.__kwdefaults__ or {}).items():
             flag = "--" + option.replace("_", "-")
             if option == "work_dir":

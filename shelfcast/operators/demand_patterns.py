@@ -39,7 +39,9 @@ def launch_ages(spans: DataFrame, cutoff: date, bin_days: int = 30) -> DataFrame
     )
 
 
-def describe_periods(spans: DataFrame, daily: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
+def describe_periods(
+    spans: DataFrame, daily: DataFrame, periods: Mapping[str, Period]
+) -> DataFrame:
     """Rows, series, zero and negative days, quantity and dates of the panel in each period.
 
     Every period gets a row, with zeros and null dates if it is empty.

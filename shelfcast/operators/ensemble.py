@@ -98,12 +98,12 @@ def coverage_report(forecasts: DataFrame, shelf: DataFrame, period: Period) -> D
     expected = spans.groupBy("store_id").agg(F.sum(days_within(period)).alias("priced_days"))
     expected_keys = f"{len(CHANNELS)} * coalesce(sum(priced_days), 0)"
     own = {name: f"sum(if(delivered_by = model, {name}, 0))" for name in delivered.columns[2:]}
-    covered = own.pop("covered")
+    missing_keys = f"{expected_keys} - {own.pop('covered')}"
     return (
         delivered.unionByName(expected, allowMissingColumns=True)
         .withColumn("model", F.explode(F.lit(list(MEMBERS))))
         .groupBy("store_id", "model")
-        .agg(*named(expected_keys=expected_keys, missing_keys=f"{expected_keys} - {covered}", **own))
+        .agg(*named(expected_keys=expected_keys, missing_keys=missing_keys, **own))
     )
 
 

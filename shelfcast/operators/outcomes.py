@@ -16,7 +16,10 @@ _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def plan_results(
-    plan: DataFrame, lines: DataFrame, prices: DataFrame, profit_rule: ProfitRule = list_price_profit
+    plan: DataFrame,
+    lines: DataFrame,
+    prices: DataFrame,
+    profit_rule: ProfitRule = list_price_profit,
 ) -> DataFrame:
     """Units stocked, wanted, sold, lost and left over, and profit, per store and day.
 

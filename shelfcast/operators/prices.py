@@ -162,8 +162,8 @@ def price_features(runs: DataFrame) -> DataFrame:
         .withColumn("sku_nunique", F.expr("skus_by_price[original_price]"))
         .drop("skus_by_price")
     )
-    dated = daily_price_ratios(described).withColumns(columns(year="year(date)", month="month(date)"))
-    return dated.select(*PAIR_DAY, *PRICE_FEATURES)
+    calendar = columns(year="year(date)", month="month(date)")
+    return daily_price_ratios(described).withColumns(calendar).select(*PAIR_DAY, *PRICE_FEATURES)
 
 
 def running_price_stats(shelf: DataFrame) -> DataFrame:

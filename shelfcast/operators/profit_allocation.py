@@ -23,6 +23,7 @@ send_with_tasks(__name__)
 
 _RESULT = "store_id long, sku_id long, date date, x_k long, x_m long, expected_gain double"
 _BISECTIONS = 50
+_FIRST_GAP_SHARE = 1 / 1024
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,8 @@ def best_back_stock(gains: list[np.ndarray], slots: int, units: int) -> np.ndarr
 
     With a rent charged per unit, the best choice is simply the SKUs with the highest surplus over
     it. If the units suffice without any rent, that is the answer. Otherwise the lowest rent at
-    which they suffice gives a good choice and a bound on the best one, and only choices within
-    the gap between the two are searched.
+    which they suffice gives a good choice and a bound on the best one. Choices within a widening
+    gap below that bound are then searched, until the best of them lies inside the gap itself.
     """
     owner = np.repeat(np.arange(len(gains)), [len(each) for each in gains])
     flat = np.concatenate([np.empty(0), *gains])
@@ -104,8 +105,18 @@ def best_back_stock(gains: list[np.ndarray], slots: int, units: int) -> np.ndarr
         middle = (too_low + rent) / 2
         too_low, rent = (middle, rent) if at_rent(middle)[0].sum() > units else (too_low, middle)
     taken, slot_rent = at_rent(rent)
-    gap = rent * (units - taken.sum()) + 1e-12 * flat.sum()
-    return _search_within_gap(gains, slots, units, rent, slot_rent, gap)
+    widest, rounding = rent * (units - taken.sum()), 1e-12 * flat.sum()
+    bound = _total_gains(gains, taken).sum() + widest
+    gap = widest * _FIRST_GAP_SHARE
+    while True:
+        taken = _search_within_gap(gains, slots, units, rent, slot_rent, gap + rounding)
+        if bound - _total_gains(gains, taken).sum() <= gap + rounding or gap >= widest:
+            return taken
+        gap *= 4
+
+
+def _total_gains(gains: list[np.ndarray], taken: np.ndarray) -> np.ndarray:
+    return np.array([each[:count].sum() for each, count in zip(gains, taken)])
 
 
 def _search_within_gap(
@@ -124,7 +135,7 @@ def _search_within_gap(
         choices = np.c_[size > 0, size, gain, net.max() - net]
         choices = choices[choices[:, 3] <= gap]
         grown = (states[:, None] + choices).reshape(-1, 4)
-        kept = np.flatnonzero((grown[:, 0] <= slots) & (grown[:, 1] <= units) & (grown[:, 3] <= gap))
+        kept = np.flatnonzero((grown <= [slots, units, np.inf, gap]).all(axis=1))
         kept = kept[np.argsort(-grown[kept, 2], kind="stable")]
         kept = kept[np.unique(grown[kept, 0] * (units + 1) + grown[kept, 1], return_index=True)[1]]
         trail.append((kept // len(choices), choices[kept % len(choices), 1]))
@@ -143,7 +154,7 @@ def _solve_store_day(rows: pd.DataFrame) -> pd.DataFrame:
     if gains := list(rows["gains"][wanted]):
         taken = best_back_stock(gains, rows["slots"].iat[0], rows["units"].iat[0])
         rows.loc[wanted, "x_m"] = taken
-        rows.loc[wanted, "expected_gain"] = [each[:n].sum() for each, n in zip(gains, taken)]
+        rows.loc[wanted, "expected_gain"] = _total_gains(gains, taken)
     rows["x_k"] = rows["total"] - rows["x_m"]
     return rows[[*PAIR_DAY, "x_k", "x_m", "expected_gain"]]
 

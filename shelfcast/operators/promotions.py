@@ -57,9 +57,17 @@ def widen_promotions(promotions: DataFrame, slots: int = SLOTS) -> DataFrame:
 
 
 def unslotted_promotions(promotions: DataFrame, wide: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """The promotion rows that found no slot in ``wide``, copies included."""
-    crowded = promotions.join(wide.where("overflow_rows > 0"), PANEL_KEY, "left_semi")
-    return crowded.exceptAll(slotted_promotions(crowded, slots).drop("slot"))
+    """The distinct promotion rows of which some ``copies`` found no slot in ``wide``."""
+    slotted = [
+        f"int({' AND '.join(f'{field} <=> {field}_{slot}' for field in PROMOTION_FIELDS)})"
+        for slot in range(slots)
+    ]
+    return (
+        promotions.join(wide.where("overflow_rows > 0"), PANEL_KEY)
+        .groupBy(*promotions.columns)
+        .agg(*named(copies=f"count(*) - max({' + '.join(slotted)})"))
+        .where("copies > 0")
+    )
 
 
 def overlap_profile(promotions: DataFrame) -> DataFrame:

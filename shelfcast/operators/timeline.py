@@ -82,7 +82,7 @@ def with_days_in_force(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame
 
 
 def value_runs(rows: DataFrame, value: str, keys: Sequence[str] = PAIR) -> DataFrame:
-    """One row per stretch of filled days with the same ``value``: first ``date``, ``days_in_force``.
+    """The first ``date`` and the ``days_in_force`` of each run of filled days with one ``value``.
 
     Where the value seldom changes, this holds the whole filled series in a few rows.
     """

@@ -63,7 +63,7 @@ def _policy_cases(inputs: Inputs) -> DataFrame:
 def forecast_coverage_check(
     spark: SparkSession, data_dir: str, *, period: Period = ARCHIVE_PERIOD
 ) -> DataFrame:
-    """Check that each member covers exactly the keys that had to be forecast, with usable values."""
+    """Check that each member covers exactly the keys to be forecast, with usable values."""
     inputs = Inputs(spark, data_dir)
     return ensemble.coverage_report(inputs.forecasts(), inputs.prices(), period)
 

@@ -7,6 +7,7 @@ from dataclasses import fields
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.domain import Period
 from shelfcast.operators.demand import daily_sales
@@ -82,14 +83,19 @@ class Preparation:
         return Stages(**run_together(self.inputs.spark, builders))
 
     def panel(self, period: Period = Period()) -> DataFrame:
-        """The stored feature panel, for all days or only for those of ``period``."""
+        """The stored feature panel, for all days or only for those of ``period``.
+
+        Each file is ordered by month, so a job that wants a few weeks skips most of its pages.
+        """
 
         def build() -> DataFrame:
             parts = {"stages": self.stages, "encodings": self.encodings}
-            return feature_panel(**run_together(self.inputs.spark, parts), period=period)
+            panel = feature_panel(**run_together(self.inputs.spark, parts), period=period)
+            return panel.sortWithinPartitions(F.trunc("date", "month"))
 
+        name = "panel" if period == Period() else f"panel_{period.start or ''}_{period.end or ''}"
         with panel_settings(self.inputs.spark):
-            return self.based_on(*schemas.FEEDS).given(period).stage("panel", build)
+            return self.based_on(*schemas.FEEDS).stage(name, build)
 
     def _dated(self, table: str) -> DataFrame:
         return self.inputs.table(table).where(self.known.holds())
@@ -118,7 +124,7 @@ def prepare_promotions(
         "unslotted_promotions",
         lambda: unslotted_promotions(preparation.inputs.promotions(), wide, slots),
     )
-    if count := unslotted.count():
+    if count := unslotted.selectExpr("sum(copies)").first()[0]:
         where = report.location("unslotted_promotions")
         log.warning("%d promotion rows found no slot; they are listed in %s", count, where)
     return wide

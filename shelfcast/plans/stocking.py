@@ -98,7 +98,8 @@ def back_stock_ranking(
     limits: CapacityLimits = CapacityLimits(),
 ) -> DataFrame:
     """Explain the allocation: each SKU's rank for the back area, and the limits that it meets."""
-    return allocation.rank_back_stock(archived_grid(Inputs(spark, data_dir), period, policy), limits)
+    stock = archived_grid(Inputs(spark, data_dir), period, policy)
+    return allocation.rank_back_stock(stock, limits)
 
 
 def plan_from_forecasts(

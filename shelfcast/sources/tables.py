@@ -110,7 +110,8 @@ class StoredTable:
             shared = sorted(incoming.keys() & stored.keys())
             if not shared:
                 return stored | incoming
-            old, new = (self._read(map(at.get, shared), changes.schema) for at in (stored, incoming))
+            old = self._read([stored[part] for part in shared], changes.schema)
+            new = self._read([incoming[part] for part in shared], changes.schema)
             merged = combine(old.join(new, key, "left_semi").unionByName(new))
             rows = merged.unionByName(old.join(new, key, "left_anti"))
             others = {part: at for part, at in (stored | incoming).items() if part not in shared}

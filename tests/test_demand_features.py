@@ -67,7 +67,7 @@ def test_promotions_without_a_slot_are_reported(spark, tmp_path, work_dir, caplo
         wide = prepare_promotions(spark, write_tables(tmp_path, sku_prom=rows), work_dir=work_dir)
     report = Workspace.open(spark, work_dir).table("unslotted_promotions").read()
     assert wide.first().overflow_rows == 2
-    assert values(report, "promotion_id", by=["promotion_id"]) == [3, 9]
+    assert values(report, "promotion_id", "copies", by=["promotion_id"]) == [(3, 1), (9, 1)]
     assert "2 promotion rows found no slot" in caplog.text
 
 

@@ -28,8 +28,8 @@ def test_an_older_correction_that_comes_later_loses(spark, tmp_path, work_dir):
     def upsert(delivery, *revisions):
         shelf = [(1, 1, day(number), 1, 1, 5.0) for number in (1, 2, 3)]
         rows = [
-            (10 * hour + number, 1, 1, day(number), 1, 1, price, deleted, datetime(2023, 2, 1, hour))
-            for number, price, deleted, hour in revisions
+            (10 * hour + on, 1, 1, day(on), 1, 1, price, deleted, datetime(2023, 2, 1, hour))
+            for on, price, deleted, hour in revisions
         ]
         data = write_tables(tmp_path / delivery, sku_price_and_status=shelf, price_revisions=rows)
         table = maintenance.upsert_price_revisions(spark, data, work_dir=work_dir)

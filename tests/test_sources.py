@@ -33,8 +33,9 @@ def test_csv_inputs_read_the_same_as_parquet(spark, tiny_tables, tmp_path):
     with open_tables(tiny_tables) as connection:
         for name in FEEDS:
             connection.execute(f"COPY {name} TO '{tmp_path}/{name}.csv' (HEADER)")
+    as_text, as_parquet = Inputs(spark, tmp_path), Inputs(spark, tiny_tables)
     for name in FEEDS:
-        assert_same_rows(Inputs(spark, tmp_path).table(name), Inputs(spark, tiny_tables).table(name))
+        assert_same_rows(as_text.table(name), as_parquet.table(name))
 
 
 def test_a_csv_input_with_other_columns_is_refused(spark, tmp_path):

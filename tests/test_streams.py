@@ -24,7 +24,7 @@ def with_landing_folder(source: str, streamed: str, folder: Path) -> Path:
 
 
 @pytest.mark.parametrize("name", live.__all__)
-def test_a_stream_resumes_after_a_stop(spark, awkward_tables, tmp_path, work_dir, monkeypatch, name):
+def test_a_stopped_stream_resumes(spark, awkward_tables, tmp_path, work_dir, monkeypatch, name):
     job, data = getattr(live, name), tmp_path / "data"
     streamed = REVISIONS if "revisions" in name else SALES
     landing = with_landing_folder(awkward_tables, streamed, data)
