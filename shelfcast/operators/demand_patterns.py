@@ -112,7 +112,7 @@ def out_of_stock_spells(shelf: DataFrame, lines: DataFrame, prior_days: int = 28
     before = over(PAIR, "date", f"ROWS BETWEEN {prior_days} PRECEDING AND 1 PRECEDING")
     return (
         repeat_while_in_force(known_days)
-        .withColumn("quantity", F.expr("if(is_filled, 0, coalesce(quantity, 0))"))
+        .withColumn("quantity", F.expr("if(days_on > 0, 0, coalesce(quantity, 0))"))
         .withColumns(
             columns(
                 spell=f"count_if(NOT stock_status <=> 0) {running(PAIR, 'date')}",

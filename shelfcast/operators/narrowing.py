@@ -9,15 +9,16 @@ from shelfcast.functions.formulas import columns
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
 
-def numeric_ranges(table: DataFrame) -> DataFrame:
+def numeric_ranges(table: DataFrame, round_doubles: bool = False) -> DataFrame:
     """The range and ``narrow_type`` of every numeric column, from one pass over the table.
 
-    An integer type fits if both of its limits lie strictly outside the range. Floating-point
-    columns keep their type, because a narrower one would change their values.
+    An integer type fits if both of its limits lie strictly outside the range. Doubles keep their
+    type, since a narrower one changes their values, unless ``round_doubles`` allows it.
     """
     profiles = [
         f"named_struct('column_name', '{name}', 'min_value', double(min(`{name}`)), "
-        f"'max_value', double(max(`{name}`)), 'narrow_type', {_narrow_type(name, kind)})"
+        f"'max_value', double(max(`{name}`)), "
+        f"'narrow_type', {_narrow_type(name, kind, round_doubles)})"
         for name, kind in table.dtypes
         if kind in (*_INTEGER_BITS, "float", "double")
     ]
@@ -31,7 +32,9 @@ def narrow(table: DataFrame, ranges: DataFrame) -> DataFrame:
     return table.withColumns(columns(**casts))
 
 
-def _narrow_type(name: str, kind: str) -> str:
+def _narrow_type(name: str, kind: str, round_doubles: bool) -> str:
+    if kind == "double" and round_doubles:
+        return f"if(float(max(abs(`{name}`))) < float('Infinity'), 'float', 'double')"
     if kind not in _INTEGER_BITS:
         return f"'{kind}'"
     fits = " ".join(

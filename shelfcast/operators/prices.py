@@ -42,16 +42,15 @@ PRICE_FEATURES = [
 
 def fill_missing_values(shelf: DataFrame) -> DataFrame:
     """Every day of each pair, with the last known value of each column and the price's age."""
-    so_far = running(PAIR, "date")
+    so_far, last_recorded = running(PAIR, "date"), "date_add(date, days_recorded - 1)"
     carried = with_days_in_force(shelf).withColumns(
         columns(
             **{name: f"last({name}, true) {so_far}" for name in SHELF_VALUES},
-            priced_on=f"max(if(original_price IS NULL, NULL, date)) {so_far}",
+            priced_until=f"max(if(original_price IS NULL, NULL, {last_recorded})) {so_far}",
         )
     )
-    return repeat_while_in_force(carried).select(
-        *PAIR_DAY, *SHELF_VALUES, *named(price_age_days="datediff(date, priced_on)")
-    )
+    age = named(price_age_days="if(date < priced_until, 0, datediff(date, priced_until))")
+    return repeat_while_in_force(carried).select(*PAIR_DAY, *SHELF_VALUES, *age)
 
 
 def list_prices(shelf: DataFrame) -> DataFrame:
@@ -142,9 +141,9 @@ def daily_price_ratios(runs: DataFrame) -> DataFrame:
     }
     return (
         repeat_while_in_force(split_at_months(runs).withColumns(columns(**yardsticks)))
-        .withColumn("price_momentum", F.expr("if(is_filled, original_price, price_momentum)"))
+        .withColumn("price_momentum", F.expr("if(days_on > 0, original_price, price_momentum)"))
         .withColumns(columns(**{name: ratio("original_price", name) for name in yardsticks}))
-        .drop("is_filled")
+        .drop("days_on")
     )
 
 

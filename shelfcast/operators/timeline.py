@@ -16,6 +16,9 @@ from shelfcast.domain import PAIR, PAIR_DAY, Period
 from shelfcast.functions.formulas import columns, named, over, running, whole
 from shelfcast.session import spread
 
+# As many days as fit into the bits of a long integer, with room to spare.
+_BLOCK_DAYS = 60
+
 
 def day_spans(rows: DataFrame, keys: Sequence[str] = PAIR, within: Period = Period()) -> DataFrame:
     """``first_date``, ``last_date`` and ``day_count`` of each series, cut to a period.
@@ -66,18 +69,44 @@ def covered_days(spans: DataFrame) -> DataFrame:
     return each_day(longest).distinct()
 
 
+def recorded_stretches(rows: DataFrame) -> DataFrame:
+    """Merge equal rows on consecutive days into one, with its first ``date`` and ``days_recorded``.
+
+    The days on which a row occurs are gathered as the bits of one number per block of the calendar.
+    That aggregation absorbs copies, and shrinks a slowly changing record many times over before it
+    is shuffled. A stretch ends where its block does.
+    """
+    others = [name for name in rows.columns if name != "date"]
+    place = f"pmod(unix_date(date), {_BLOCK_DAYS})"
+    blocks = rows.groupBy(*others, *named(_block=f"date_sub(date, {place})")).agg(
+        *named(_days=f"bit_or(shiftleft(1L, {place}))")
+    )
+    opens_a_stretch = "getbit(_days & ~shiftleft(_days, 1), _place) = 1"
+    # Adding 1 flips a number's trailing ones and the zero after them.
+    onward = "shiftright(_days, _place)"
+    length = f"bit_count({onward} ^ ({onward} + 1)) - 1"
+    return (
+        blocks.selectExpr("*", f"explode(sequence(0, {_BLOCK_DAYS - 1})) AS _place")
+        .where(opens_a_stretch)
+        .withColumns(columns(date="date_add(_block, _place)", days_recorded=length))
+        .select(*rows.columns, "days_recorded")
+    )
+
+
 def with_days_in_force(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """The distinct rows, each with the ``days_in_force`` until its series' next row.
+    """The ``recorded_stretches``, each with the ``days_in_force`` until its series' next one.
 
-    A series' last row holds for one day. Two different rows for one series and day fail the job.
+    A series ends with its last recorded day. Two different rows for one series and day fail the
+    job.
     """
-    where = ", ".join(f"string({name})" for name in [*keys, "date"])
+    where = ", ".join(f"string({name})" for name in [*keys, "_next"])
     clash = f"raise_error(concat('different rows share series and day ', concat_ws('/', {where})))"
+    days = "coalesce(datediff(_next, date), days_recorded)"
     return (
-        spread(rows.distinct(), keys)
-        .withColumn("_gap", F.expr(f"datediff(lead(date) {over(keys, 'date')}, date)"))
-        .withColumn("days_in_force", F.expr(f"if(_gap = 0, {clash}, coalesce(_gap, 1))"))
-        .drop("_gap")
+        spread(recorded_stretches(rows), keys)
+        .withColumn("_next", F.expr(f"lead(date) {over(keys, 'date')}"))
+        .withColumn("days_in_force", F.expr(f"if({days} < days_recorded, {clash}, {days})"))
+        .drop("_next")
     )
 
 
@@ -110,20 +139,22 @@ def split_at_months(runs: DataFrame) -> DataFrame:
 
 
 def repeat_while_in_force(rows: DataFrame) -> DataFrame:
-    """Repeat each row for its ``days_in_force``; ``is_filled`` marks the added days."""
+    """Repeat each row for its ``days_in_force``, which ``days_on`` counts from 0."""
     return (
-        rows.withColumn("_offset", F.expr("explode(sequence(0, days_in_force - 1))"))
-        .withColumns(columns(date="date_add(date, _offset)", is_filled="_offset > 0"))
-        .drop("_offset", "days_in_force")
+        rows.withColumn("days_on", F.expr("explode(sequence(0, days_in_force - 1))"))
+        .withColumn("date", F.expr("date_add(date, days_on)"))
+        .drop("days_in_force")
     )
 
 
 def fill_daily(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """Give every day from a series' first to its last a row, copying the latest earlier one.
 
-    Whole rows are copied, so a null is carried into the gap that follows it.
+    Whole rows are copied, so a null is carried into the gap that follows it. ``is_filled`` marks
+    the added days.
     """
-    return repeat_while_in_force(with_days_in_force(rows, keys))
+    days = repeat_while_in_force(with_days_in_force(rows, keys))
+    return days.select(*rows.columns, *named(is_filled="days_on >= days_recorded"))
 
 
 def fill_period(rows: DataFrame, value: str, period: Period) -> DataFrame:
@@ -146,27 +177,30 @@ def align_with_shelf(
 ) -> DataFrame:
     """Sum ``facts`` per pair and day, next to the shelf ``value`` in force on that day.
 
-    There is one row per pair and day that has a shelf row or a fact. ``on_shelf`` tells whether
-    the day lies within the pair's shelf record; outside it the value is null. Measures are null on
-    days without a fact. Both inputs share one aggregation and one window, and nothing is joined.
+    There is a row for each day on which a pair has a fact, or on which one of its runs of equal
+    value starts or ends. ``on_shelf`` tells whether the day lies within the pair's shelf record;
+    outside it the value is null. Measures are null on days without a fact.
     """
-    records = shelf.select(*PAIR_DAY, value, F.lit(True).alias("_recorded"))
-    days = (
-        records.unionByName(facts.select(*PAIR_DAY, *measures), allowMissingColumns=True)
-        .groupBy(*PAIR_DAY)
-        .agg(
-            *named(**{value: f"max({value})"}, _recorded="max(_recorded)"),
-            *[F.sum(measure).alias(measure) for measure in measures],
-        )
+    edges = value_runs(shelf.select(*PAIR_DAY, value), value).selectExpr(
+        *PAIR,
+        "explode(array(date, date_add(date, days_in_force - 1))) AS date",
+        f"struct({value}, date_add(date, days_in_force) AS end) AS _run",
+        "true AS _is_edge",
+    )
+    totals = facts.groupBy(*PAIR_DAY).agg(*[F.sum(name).alias(name) for name in measures])
+    # Within a day the edges come first, so the day's last row has both the run and the facts.
+    order = "date, _is_edge NULLS LAST"
+    placed = columns(
+        _run=f"last(_run, true) {running(PAIR, order)}", _next=f"lead(date) {over(PAIR, order)}"
     )
     return (
-        days.withColumns(
-            columns(
-                _latest=f"last(if(_recorded, struct({value}), NULL), true) {running(PAIR, 'date')}",
-                _last_date=f"max(if(_recorded, date, NULL)) {whole(PAIR, 'date')}",
-            )
+        spread(edges.unionByName(totals, allowMissingColumns=True), PAIR)
+        .withColumns(placed)
+        .where("NOT _next <=> date")
+        .select(
+            *PAIR_DAY,
+            *named(on_shelf="coalesce(date < _run.end, false)"),
+            *named(**{value: f"if(date < _run.end, _run.{value}, NULL)"}),
+            *measures,
         )
-        .withColumn("on_shelf", F.expr("_latest IS NOT NULL AND date <= _last_date"))
-        .withColumn(value, F.expr(f"if(on_shelf, _latest.{value}, NULL)"))
-        .select(*PAIR_DAY, "on_shelf", value, *measures)
     )

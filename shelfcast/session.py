@@ -19,6 +19,10 @@ K = TypeVar("K")
 V = TypeVar("V")
 
 _JOINS_NEED_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+_PARTITION_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 PANEL_SETTINGS = {
     # Joins on pair, day and channel may then reuse inputs that are partitioned by pair.
@@ -43,6 +47,10 @@ def session_builder(app_name: str = "shelfcast") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
@@ -52,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
     if context.getCheckpointDir() is None:
@@ -85,8 +93,12 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     of such a step into a few tasks. An explicit partition count is left alone.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    counts = [spark.conf.get(key, None) for key in _PARTITION_COUNTS]
+    if not _is_single_machine(spark):
+        # A cluster that is still growing reports few cores, so Spark's default counts there too.
+        counts.append(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts.append(spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(int(count) for count in counts if count), *keys)
 
 
 @contextmanager

@@ -41,6 +41,20 @@ def test_filling_copies_whole_rows_even_their_nulls(spark):
     assert values(filled, "is_filled") == [False, True, False, True, False]
 
 
+@pytest.mark.parametrize("first_day", [1, -19_400])
+def test_filling_keeps_any_pattern_of_days_also_before_1970(spark, first_day):
+    rng = np.random.default_rng(3)
+    days = [first_day + at for at in range(400) if 100 < at < 300 or rng.random() < 0.6]
+    recorded = {number: 5 + (rng.random() < 0.01) for number in days}
+    every_day = range(days[0], days[-1] + 1)
+    expected = [
+        (day(at), recorded[max(number for number in days if number <= at)], at not in recorded)
+        for at in every_day
+    ]
+    filled = timeline.fill_daily(shelf(spark, recorded))
+    assert values(filled, "date", "original_price", "is_filled") == expected
+
+
 def test_filling_missing_values_carries_the_last_known_price(spark):
     filled = prices.fill_missing_values(shelf(spark, {0: None, 1: 10, 3: None, 5: 0}))
     assert values(filled, "original_price") == [None, 10, 10, 10, 10, 0]

@@ -128,6 +128,12 @@ def test_a_type_fits_only_if_its_limits_lie_outside_the_range(spark):
     assert found == ["tinyint", "smallint", "smallint", "int", "bigint", "bigint"]
 
 
+def test_doubles_are_narrowed_only_on_request_and_within_range(spark):
+    table = frame(spark, "a double, b double", [(99.9, -1e39)])
+    for allowed, types in [(False, ["double", "double"]), (True, ["float", "double"])]:
+        assert values(numeric_ranges(table, allowed), "narrow_type", by=["column_name"]) == types
+
+
 def test_the_forecast_set_can_be_read_by_model(spark, tiny_tables, work_dir):
     stocking.ensemble_mean(spark, tiny_tables, work_dir=work_dir)
     folder = Workspace.open(spark, work_dir).finished("archived_forecast_set").location
