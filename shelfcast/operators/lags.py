@@ -23,7 +23,6 @@ WINDOWS = (1, 3, 5, 7, 14, 21, 30, 60, 90)
 _MOST_TILES = 7
 # A deviation this small next to the mean is the rounding error of adding up equal values.
 _ROUNDING = 1e-14
-_BY_DATE = over(SERIES, "date")
 
 # A shorter window inside a longer one: its length, and how many days earlier it ends.
 Tile = tuple[int, int]
@@ -41,7 +40,10 @@ def history_needed(
 
 
 def add_lagged_sales(
-    demand: DataFrame, windows: Sequence[int] = WINDOWS, lag: int = HORIZON_DAYS
+    demand: DataFrame,
+    windows: Sequence[int] = WINDOWS,
+    lag: int = HORIZON_DAYS,
+    keys: Sequence[str] = SERIES,
 ) -> DataFrame:
     """Add the mean, sample deviation and change in mean of each window ending ``lag`` days back.
 
@@ -51,17 +53,18 @@ def add_lagged_sales(
     """
     if lag < 0 or min(windows) < 1:
         raise ValueError("windows must be at least one day long, and the lag cannot be negative")
+    by_date = over(keys, "date")
     kept = [f"`{name}`" for name in demand.columns]
     rows = demand.selectExpr("*", "double(quantity) AS _total_1")
     for tilings in _tiling_steps(windows):
-        rows = _merge_tiles(rows, tilings)
+        rows = _merge_tiles(rows, tilings, by_date)
 
     shifted, features = [], []
     for n in windows:
-        squares = f"lag(_squares_{n}, {lag}) {_BY_DATE}" if n > 1 else "0D"
+        squares = f"lag(_squares_{n}, {lag}) {by_date}" if n > 1 else "0D"
         shifted += [
-            f"lag(_total_{n}, {lag}) {_BY_DATE} / {n} AS _mean_{n}",
-            f"lag(_total_{n}, {lag + 1}) {_BY_DATE} / {n} AS _previous_{n}",
+            f"lag(_total_{n}, {lag}) {by_date} / {n} AS _mean_{n}",
+            f"lag(_total_{n}, {lag + 1}) {by_date} / {n} AS _previous_{n}",
             f"sqrt({squares} / {max(n - 1, 1)}) AS _std_{n}",
         ]
         change = ratio(f"_mean_{n}", f"_previous_{n}")
@@ -99,14 +102,13 @@ def _tiling_steps(windows: Sequence[int]) -> Iterator[dict[int, list[Tile]]]:
     available = [1]
     while missing := sorted(set(windows) - set(available)):
         reachable = [n for n in missing if len(_tile(n, available)) <= _MOST_TILES]
-        lengths = reachable or [_MOST_TILES * max(available)]
-        if not reachable and lengths[0] > missing[0]:
-            lengths = missing[:1]
+        # If none is, first make a longer window that only serves as a tile.
+        lengths = reachable or [min(missing[0], _MOST_TILES * max(available))]
         yield {n: _tile(n, available) for n in lengths}
         available += lengths
 
 
-def _merge_tiles(rows: DataFrame, tilings: dict[int, list[Tile]]) -> DataFrame:
+def _merge_tiles(rows: DataFrame, tilings: dict[int, list[Tile]], by_date: str) -> DataFrame:
     """Add ``_total_<n>`` and ``_squares_<n>`` for windows that end on the row's own day."""
     fetched = {}
 
@@ -114,7 +116,7 @@ def _merge_tiles(rows: DataFrame, tilings: dict[int, list[Tile]]) -> DataFrame:
         if back == 0:
             return f"_{kind}_{size}"
         name = f"_{kind}_{size}_{back}"
-        fetched[name] = f"lag(_{kind}_{size}, {back}) {_BY_DATE} AS {name}"
+        fetched[name] = f"lag(_{kind}_{size}, {back}) {by_date} AS {name}"
         return name
 
     merged = []

@@ -23,6 +23,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def depth(self) -> int:
+        """The number of names that lead from the root of the file system to here."""
+        return self._system.makeQualified(self._path).depth()
+
     def file_count(self) -> int:
         return self._system.getContentSummary(self._path).getFileCount()
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.sources import schemas
+from shelfcast.sources.delivered_files import read_delivered_lines
 from shelfcast.sources.files import SharedPath
 
 Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
 
+_DELIVERED_FILES = "delivery"
 _CSV_OPTIONS = {
     "header": True,
     "enforceSchema": False,
@@ -39,15 +41,21 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 class Inputs:
-    """A folder that holds each input table as ``<name>.parquet`` or ``<name>.csv``."""
+    """A folder that holds each input table as ``<name>.parquet`` or ``<name>.csv``.
+
+    In place of the table of delivered lines it may hold the files themselves, in ``delivery/``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
     def locate(self, name: str) -> SharedPath:
-        for ending in ("parquet", "csv"):
-            path = SharedPath(self.spark, f"{self.data_dir}/{name}.{ending}")
+        entries = [f"{name}.parquet", f"{name}.csv"]
+        if name == schemas.DELIVERY:
+            entries.append(_DELIVERED_FILES)
+        for entry in entries:
+            path = SharedPath(self.spark, f"{self.data_dir}/{entry}")
             if path.exists():
                 return path
         raise FileNotFoundError(f"{self.data_dir} holds neither {name}.parquet nor {name}.csv")
@@ -57,7 +65,10 @@ class Inputs:
         return [self.locate(name).signature() for name in names]
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, name, self.locate(name).location)
+        path = self.locate(name)
+        if path.location.endswith(f"/{_DELIVERED_FILES}"):
+            return read_delivered_lines(path)
+        return read_table(self.spark, name, path.location)
 
     def products(self) -> DataFrame:
         return self.table(schemas.PRODUCTS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,7 +20,7 @@ from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import FEEDS, SCHEMAS
 from shelfcast.sources.tables import calendar_parts
 from shelfcast.sources.workspace import Workspace
-from tests.building import day, frame, values
+from tests.building import day, delivered, frame, values
 from tests.comparing import assert_same_rows, open_tables
 
 AMOUNTS = "date date, amount long"
@@ -46,6 +47,23 @@ def test_a_csv_input_with_other_columns_is_refused(spark, tmp_path):
         Inputs(spark, tmp_path).sales()
 
 
+def test_delivered_files_become_numbered_lines_even_when_split(spark, tmp_path):
+    texts = [f"{sku},1,2,3,4\r" if sku % 7 else "" for sku in range(2000)]
+    names = ["store 1+/sku_info.csv", "sku_info.csv"]
+    for age, name in enumerate(names):
+        path = tmp_path / "delivery" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("\n".join(["header", *texts]).encode())
+        os.utime(path, (1e9, 1e9 + age))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = Inputs(spark, tmp_path).delivery().orderBy("line_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [line for name in names for line in delivered("sku_info", texts, name=name)]
+    assert [line[1:] for line in lines] == [line[1:] for line in expected]
+
+
 def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, work_dir):
     table = Workspace.open(spark, work_dir).table("amounts", calendar_parts())
     table.write(frame(spark, AMOUNTS, [(day(1), 1), (day(40), 2)]))
