@@ -79,6 +79,8 @@ def parse_option(name: str, default: Any, text: str) -> Any:
         return tuple(parse_option(name, default[0], item) for item in text.split(","))
     if isinstance(default, date):
         return date.fromisoformat(text)
+    if isinstance(default, bool):
+        return bool(["false", "true"].index(text))
     if text == "none":
         return None
     return int(text) if default is None else type(default)(text)
