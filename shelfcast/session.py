@@ -7,7 +7,9 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -41,6 +43,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_settings_lock = Lock()
+# Per session, a stack of the settings that each open ``panel_settings`` block found.
+_open_blocks: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
+
 
 def session_builder(app_name: str = "shelfcast") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Results are the same in any session."""
@@ -103,15 +109,18 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def panel_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply ``PANEL_SETTINGS`` to any session for the length of a block."""
-    previous = {key: spark.conf.get(key) for key in PANEL_SETTINGS}
-    for key, value in PANEL_SETTINGS.items():
-        spark.conf.set(key, value)
+    """Apply ``PANEL_SETTINGS`` to a session until the last thread inside such a block leaves it."""
+    with _settings_lock:
+        blocks = _open_blocks.setdefault(spark, [])
+        blocks.append({key: spark.conf.get(key) for key in PANEL_SETTINGS})
+        for key, value in PANEL_SETTINGS.items():
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
+        with _settings_lock:
+            for key, value in blocks.pop().items():
+                spark.conf.set(key, value)
 
 
 def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

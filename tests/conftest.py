@@ -53,6 +53,11 @@ def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def all_tables(tables, awkward_tables, empty_tables) -> dict[str, str]:
+    return {"ordinary": tables, "awkward": awkward_tables, "empty": empty_tables}
+
+
 @pytest.fixture
 def work_dir(tmp_path) -> str:
     return str(tmp_path / "work")

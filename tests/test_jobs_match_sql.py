@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from shelfcast.cli import jobs
+from shelfcast.session import run_together
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -25,12 +27,18 @@ def shared_work(tmp_path_factory):
     return tmp_path_factory.mktemp("work")
 
 
-@pytest.mark.parametrize("data", ["tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, shared_work, name, data):
-    job, data_dir = STATED[name], request.getfixturevalue(data)
+def test_job_matches_its_sql(spark, all_tables, shared_work, name):
+    job = STATED[name]
     stores = "work_dir" in (job.__kwdefaults__ or {})
-    result = job(spark, data_dir, **({"work_dir": str(shared_work / data)} if stores else {}))
-    expected = run_sql(_statement(job), data_dir)
-    assert expected.num_rows or data == "empty_tables"
-    assert_same_rows(result, expected)
+
+    def check(kind: str) -> None:
+        options = {"work_dir": str(shared_work / kind)} if stores else {}
+        expected = run_sql(_statement(job), all_tables[kind])
+        assert expected.num_rows or kind == "empty"
+        try:
+            assert_same_rows(job(spark, all_tables[kind], **options), expected)
+        except AssertionError as difference:
+            raise AssertionError(f"{name} differs on the {kind} tables") from difference
+
+    run_together(spark, {kind: partial(check, kind) for kind in all_tables})
