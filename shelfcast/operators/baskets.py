@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.domain import ONLINE, PAIR, STORE_DAY, Period
 from shelfcast.functions.formulas import named, over
 from shelfcast.operators.allocation import PLAN_COLUMNS, STATED_LIMITS, CapacityLimits, allocate
+from shelfcast.operators.skew import salted_join
 from shelfcast.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -19,8 +20,6 @@ send_with_tasks(__name__)
 ONLINE_PURCHASE = f"channel = {ONLINE} AND sku_id IS NOT NULL AND quantity > 0"
 
 _ORDER = ["store_id", "order_id"]
-# Into how many join keys a store's lines are split, since one store may hold most of them.
-_SALTS = 64
 # The chance that a SKU reaches the back although the allocation by volume never puts it there.
 _LEAST_CHANCE = 0.02
 # A SKU that has sold fewer units than this is judged mostly by the average of its store.
@@ -45,10 +44,8 @@ def pair_counts(
             slices=f"ceil(count(*) / {skus_per_task})",
         )
     )
-    salted_cuts = cuts.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
     together = (
-        items.selectExpr("*", f"pmod(hash(order_id, sku_id), {_SALTS}) AS salt")
-        .join(salted_cuts, ["store_id", "salt"])
+        salted_join(items, cuts, ["store_id"], salts=64)
         .selectExpr(
             *_ORDER,
             "sku_id",
@@ -107,12 +104,14 @@ def completed_orders(
     """
     presence = plan.groupBy(*PAIR).agg(*named(at_back="avg(int(x_m > 0))")).where("at_back > 0")
     age = f"min(datediff(DATE '{as_of}', order_time))"
-    return (
+    items = (
         sales.where(ONLINE_PURCHASE)
         .where(Period.before(as_of).holds("order_time"))
         .groupBy(*_ORDER, "sku_id")
         .agg(*named(weight=f"pow(0.5, {age} / {half_life_days}D)", quantity="sum(quantity)"))
-        .join(presence, PAIR, "left")
+    )
+    return (
+        salted_join(items, presence, PAIR, "left")
         .withColumn("log_chance", F.expr(f"ln(greatest(at_back, {_LEAST_CHANCE}D))"))
         .withColumn("others_at_back", F.expr(f"exp(sum(log_chance) {over(_ORDER)} - log_chance)"))
         .groupBy(*PAIR)

@@ -9,10 +9,14 @@ from shelfcast.domain import CHANNELS, PAIR_DAY, STORE_DAY
 from shelfcast.functions.formulas import named, over, running
 from shelfcast.functions.stock_rules import ProfitRule, list_price_profit
 from shelfcast.operators.baskets import ONLINE_PURCHASE
+from shelfcast.operators.skew import salted_join
 
 # Whether a sum reaches the stock must not hang on the order of adding, so it is kept exact.
 _EXACT = "decimal(38, 12)"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_DRAW_TOTALS = {"units": "sum(units)", "line_count": "sum(line_count)"}
+# A plan has almost as many rows as its days have order lines, so it is repeated sparingly.
+_SALTS = 8
 
 
 def plan_results(
@@ -57,9 +61,9 @@ def plan_results(
 def orders_by_picking_area(plan: DataFrame, lines: DataFrame) -> DataFrame:
     """Per store and day: online orders that find all, none or some of their SKUs at the back."""
     at_back = plan.where("x_m > 0").selectExpr(*PAIR_DAY, "true AS at_back")
+    items = lines.where(ONLINE_PURCHASE).select(*PAIR_DAY, "order_id").distinct()
     return (
-        lines.where(ONLINE_PURCHASE)
-        .join(at_back, PAIR_DAY, "left")
+        salted_join(items, at_back, PAIR_DAY, "left", _SALTS)
         .groupBy(*STORE_DAY, "order_id")
         .agg(*named(items="count(*)", found="count(at_back)"))
         .groupBy(*STORE_DAY)
@@ -80,12 +84,12 @@ def stock_draws(plan: DataFrame, lines: DataFrame) -> DataFrame:
     purchases = lines.where(f"channel IN {CHANNELS} AND quantity > 0").selectExpr(
         *PAIR_DAY, "order_time", f"CAST(quantity AS {_EXACT}) AS units", "1L AS line_count"
     )
-    return sum_draws(purchases.join(stocked, PAIR_DAY))
+    instants = purchases.groupBy(*PAIR_DAY, "order_time").agg(*named(**_DRAW_TOTALS))
+    return salted_join(instants, stocked, PAIR_DAY, salts=_SALTS)
 
 
 def sum_draws(draws: DataFrame) -> DataFrame:
-    totals = named(units="sum(units)", line_count="sum(line_count)")
-    return draws.groupBy(*PAIR_DAY, "stock", "order_time").agg(*totals)
+    return draws.groupBy(*PAIR_DAY, "order_time").agg(*named(**_DRAW_TOTALS, stock="max(stock)"))
 
 
 def sellouts(draws: DataFrame) -> DataFrame:
@@ -98,7 +102,7 @@ def sellouts(draws: DataFrame) -> DataFrame:
     so_far, whole_day = running(PAIR_DAY, "minute"), over(PAIR_DAY)
     last_minute = (
         draws.groupBy(*PAIR_DAY, "stock", "minute")
-        .agg(*named(units="sum(units)", line_count="sum(line_count)"))
+        .agg(*named(**_DRAW_TOTALS))
         .select(
             *PAIR_DAY,
             "minute",

@@ -93,6 +93,13 @@ def recorded_stretches(rows: DataFrame) -> DataFrame:
     )
 
 
+def distinct_rows_of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct rows of some pairs. They are picked as stretches, of which there are few."""
+    stretches = recorded_stretches(rows).join(pairs, PAIR, "left_semi")
+    recorded = spread(stretches, PAIR).withColumnRenamed("days_recorded", "days_in_force")
+    return repeat_while_in_force(recorded).select(*rows.columns)
+
+
 def with_days_in_force(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """The ``recorded_stretches``, each with the ``days_in_force`` until its series' next one.
 
