@@ -30,7 +30,10 @@ _OVER_BASELINE = "if(baseline_quantity > 0, quantity / baseline_quantity, NULL)"
 
 
 def launch_ages(spans: DataFrame, cutoff: date, bin_days: int = 30) -> DataFrame:
-    """A histogram of the days from each pair's first shelf record to ``cutoff``."""
+    """A histogram of the days from each pair's first shelf record to ``cutoff``.
+
+    Only the finished bins meet in one task, to be turned into shares.
+    """
     age_from = f"int(floor(datediff(DATE '{cutoff}', first_date) / {bin_days}) * {bin_days})"
     return (
         spans.groupBy(*named(age_from=age_from))

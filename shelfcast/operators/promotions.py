@@ -71,7 +71,10 @@ def unslotted_promotions(promotions: DataFrame, wide: DataFrame, slots: int = SL
 
 
 def overlap_profile(promotions: DataFrame) -> DataFrame:
-    """How many keys need each number of slots, by their number of distinct promotions."""
+    """How many keys need each number of slots, by their number of distinct promotions.
+
+    Only the few rows of the finished histogram meet in one task, to be turned into shares.
+    """
     profile = (
         promotions.groupBy(*PANEL_KEY)
         .agg(*named(slots_needed="count(*)", distinct_promotions="count(DISTINCT promotion_id)"))

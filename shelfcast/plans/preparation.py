@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import fields
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import Period
+from shelfcast.domain import PANEL_KEY, Period
 from shelfcast.operators.demand import daily_sales
 from shelfcast.operators.encodings import price_encodings
 from shelfcast.operators.panel import Stages, feature_panel, merge_stages
@@ -82,8 +83,8 @@ class Preparation:
         builders = {stage.name: getattr(self, stage.name) for stage in fields(Stages)}
         return Stages(**run_together(self.inputs.spark, builders))
 
-    def panel(self, period: Period = Period()) -> DataFrame:
-        """The stored feature panel, for all days or only for those of ``period``.
+    def panel(self, period: Period = Period(), features: Sequence[str] | None = None) -> DataFrame:
+        """The stored feature panel, or a cheaper extract with only some days or ``features``.
 
         Each file is ordered by month, so a job that wants a few weeks skips most of its pages.
         """
@@ -91,11 +92,15 @@ class Preparation:
         def build() -> DataFrame:
             parts = {"stages": self.stages, "encodings": self.encodings}
             panel = feature_panel(**run_together(self.inputs.spark, parts), period=period)
+            if features is not None:
+                panel = panel.select(*PANEL_KEY, "quantity", *features)
             return panel.sortWithinPartitions(F.trunc("date", "month"))
 
-        name = "panel" if period == Period() else f"panel_{period.start or ''}_{period.end or ''}"
+        name, workspace = "panel", self.based_on(*schemas.FEEDS)
+        if period != Period() or features is not None:
+            name = f"panel_extract_{self.workspace.given(period, features).basis[:12]}"
         with panel_settings(self.inputs.spark):
-            return self.based_on(*schemas.FEEDS).stage(name, build)
+            return workspace.stage(name, build)
 
     def _dated(self, table: str) -> DataFrame:
         return self.inputs.table(table).where(self.known.holds())
