@@ -57,6 +57,7 @@ _PRESETS = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name."""
     return {name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__}
 
 

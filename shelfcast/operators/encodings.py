@@ -34,6 +34,7 @@ _UNMERGED = {name: name for name in ("days", "mean", "squares")}
 
 
 def encoding_columns(key_sets: Sequence[Sequence[str]] = KEY_SETS) -> list[str]:
+    """The names of the mean and deviation columns of each key set."""
     return [f"enc_{'_'.join(keys)}_{stat}" for keys in key_sets for stat in ("mean", "std")]
 
 

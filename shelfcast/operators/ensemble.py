@@ -120,6 +120,7 @@ def error_products(scored: DataFrame) -> np.ndarray | None:
 
 
 def blend_rmse(products: np.ndarray, weights: np.ndarray) -> float:
+    """The error of the blend with these weights, from the members' ``error_products``."""
     return float(np.sqrt(max(weights @ products @ weights, 0)))
 
 

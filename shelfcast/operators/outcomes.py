@@ -89,6 +89,7 @@ def stock_draws(plan: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def sum_draws(draws: DataFrame) -> DataFrame:
+    """Merge rows of ``stock_draws`` that fall on the same instant."""
     return draws.groupBy(*PAIR_DAY, "order_time").agg(*named(**_DRAW_TOTALS, stock="max(stock)"))
 
 

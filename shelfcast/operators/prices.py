@@ -54,10 +54,12 @@ def fill_missing_values(shelf: DataFrame) -> DataFrame:
 
 
 def list_prices(shelf: DataFrame) -> DataFrame:
+    """The shelf record without its statuses, whose changes would only cut it into more pieces."""
     return shelf.select(*PAIR_DAY, "original_price")
 
 
 def price_runs(shelf: DataFrame) -> DataFrame:
+    """One row per pair and run of filled days with the same price."""
     return value_runs(shelf, "original_price")
 
 

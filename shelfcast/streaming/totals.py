@@ -17,6 +17,7 @@ def daily_totals(sales: DataFrame) -> DataFrame:
 
 
 def merge_daily_totals(totals: DataFrame) -> DataFrame:
+    """Reduce partial daily totals to one row per key."""
     return totals.groupBy(*PANEL_KEY).agg(
         *named(
             quantity="coalesce(sum(quantity), 0)",
@@ -39,6 +40,7 @@ def trailing_totals(sales: DataFrame, days: int) -> DataFrame:
 
 
 def merge_trailing_totals(totals: DataFrame) -> DataFrame:
+    """Reduce partial window totals to one row per series and window."""
     sums = named(quantity="sum(quantity)", line_count="sum(line_count)")
     return totals.groupBy(*SERIES, "window_end").agg(*sums)
 
