@@ -93,19 +93,23 @@ def summary_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def partition_count(spark: SparkSession) -> int:
+    """How many partitions keep the whole cluster busy."""
+    counts = [spark.conf.get(key, None) for key in _PARTITION_COUNTS]
+    if not _is_single_machine(spark):
+        # A cluster that is still growing reports few cores, so Spark's default counts there too.
+        counts.append(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts.append(spark.sparkContext.defaultParallelism)
+    return max(int(count) for count in counts if count)
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` over the whole cluster, ahead of a step that multiplies rows or work.
 
     Adaptive execution sizes partitions by what enters a stage, so it would pack the small input
     of such a step into a few tasks. An explicit partition count is left alone.
     """
-    spark = rows.sparkSession
-    counts = [spark.conf.get(key, None) for key in _PARTITION_COUNTS]
-    if not _is_single_machine(spark):
-        # A cluster that is still growing reports few cores, so Spark's default counts there too.
-        counts.append(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts.append(spark.sparkContext.defaultParallelism)
-    return rows.repartition(max(int(count) for count in counts if count), *keys)
+    return rows.repartition(partition_count(rows.sparkSession), *keys)
 
 
 @contextmanager
