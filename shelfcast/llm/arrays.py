@@ -48,15 +48,18 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by a numeric ``key`` so that no key's rows are divided."""
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Recut batches, to ``min_rows`` if there are enough, dividing no run of an equal ``key``."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
-        last_group = int(run_offsets(keys)[-2])
-        if last_group or (held and held[-1][key][0].as_py() != keys[0]):
-            yield pa.concat_batches([*held, batch[:last_group]])
-            held = []
-        held.append(batch[last_group:])
+        last_run = int(run_offsets(keys)[-2])
+        new_key = last_run > 0 or (held and held[-1][key][-1].as_py() != keys[0])
+        if new_key and sum(map(len, held)) + last_run >= min_rows:
+            yield pa.concat_batches([*held, batch[:last_run]])
+            held, batch = [], batch[last_run:]
+        held.append(batch)
     if held:
         yield pa.concat_batches(held)

@@ -47,19 +47,68 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of stored steps now, not at its next periodic cleanup."""
+    spark._jvm.System.gc()
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key.
 
     The rows are salted by ``spread_by``. A row of the table is repeated only for the salts that
-    its key really has, so rare keys cost nothing extra.
+    its key really has, so a rare key is not repeated at all.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    wanted = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    salted = _salted(rows, spread_by)
+    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    wanted = salts.join(table, list(keys)).withColumn("_salt", F.explode("_salt"))
     return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    *totals: Column,
+    having: Column | bool = True,
+) -> DataFrame:
+    """Keep the rows whose key meets ``having``, and add the key's aggregates ``totals`` to each.
+
+    Unlike a window, this aggregates before the shuffle and salts the rows by ``spread_by``, so no
+    task gets all rows of a hot key. ``rows`` is read twice.
+    """
+    salted = _salted(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(
+        F.collect_set("_salt").alias("_salt"), F.lit(having).alias("_kept"), *totals
+    )
+    kept = groups.where("_kept").withColumn("_salt", F.explode("_salt"))
+    return salted.join(kept, [*keys, "_salt"]).drop("_salt", "_kept")
+
+
+def row_key(id_column: str, text_column: str) -> Column:
+    """A join key for documents that also works where ids are null or repeated."""
+    return F.struct(
+        F.col(id_column).cast("long").alias("id"), F.xxhash64(text_bytes(text_column)).alias("hash")
+    )
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def text_bytes(text: Column | str) -> Column:
     """A text as UTF-8 bytes. A null is empty."""
     text = F.col(text) if isinstance(text, str) else text

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe
-from shelfcast.llm.frames import scratch_folder
+from shelfcast.llm.frames import scratch_folder, text_bytes
+from shelfcast.llm.language import fit_language_model, identify_language
+from shelfcast.llm.licenses import scan_licenses
+from shelfcast.llm.neighbours import nearest_neighbours
 from shelfcast.llm.packing import cut_pieces, pack_pieces
+from shelfcast.llm.repeats import kept_bytes, mark_repeats
+from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.tokenizing import read_definition
 
@@ -19,6 +24,9 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 FILE_END_ID = 2
 SEQUENCE_END_ID = 0
 SEQUENCE_LENGTH = 2048
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 2
+REPEAT_BYTES = 400
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -71,3 +79,54 @@ def bpe_round_trip(
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids", definition), 256).alias("decoded_sha256"),
     )
+
+
+def embedding_neighbours(
+    spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20
+) -> DataFrame:
+    """The ``k`` nearest of all embeddings to each one whose id is divisible by ``query_every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, k)
+
+
+def license_scan(spark: SparkSession, data_dir: str, *, min_dice: float = 0.8) -> DataFrame:
+    """Each document's main licence with its Dice coefficient, and the names of all its licences."""
+    scanned = scan_licenses(read_table(spark, data_dir), min_dice=min_dice)
+    names = F.array_join("license_matches.license", " ")
+    return scanned.select("doc_id", "license", "dice", names.alias("all_licenses"))
+
+
+def language_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict those of all."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 3
+    documents = read_table(spark, data_dir).withColumn("held_out", fold.eqNullSafe(1))
+    model = fit_language_model(documents.where("not held_out"))
+    found = documents.select("doc_id", "held_out", identify_language("text", model).alias("found"))
+    return found.select(
+        "doc_id",
+        "held_out",
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.size("found.spans").alias("n_spans"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex, and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def suffix_array_dedup(
+    spark: SparkSession, data_dir: str, *, min_bytes: int = REPEAT_BYTES
+) -> DataFrame:
+    """Remove all repeats of ``min_bytes``; report what each document loses, and a digest of the rest."""
+    marked = mark_repeats(read_table(spark, data_dir), min_bytes)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return marked.select(
+        "doc_id",
+        F.length(text_bytes("text")).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(kept_bytes("text"), 256).alias("kept_sha256"),
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,11 @@ ODD_TEXTS = [
     " \n\t\r\n",
     "a",
     "It's 12.5%, isn't it?  They'll\n\n\nsee...\tWe'RE  done. ",
-    "ΟΔΥΣΣΕΥΣ İstanbul Straße été ǅ",
-    "no  break  em　\nideographic \x85 next\x1c separator",
-    "日本語のテキスト、 句読点。 한국어 ไทย 🙂👩‍👩‍👧",
+    "ΟΔΥΣΣΕΥΣ İstanbul Straße e\u0301te\u0301 ǅ",
+    "no\u00a0 break\u2003 em\u3000\nideographic \x85 next\x1c separator",
+    "日本語のテキスト、 句読点。 한국어 ไทย 🙂👩\u200d👩\u200d👧",
     "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|>.",
-    "nul\x00byte ﻿�",
+    "nul\x00byte \ufeff\ufffd",
     "aaaaaaa bbbbbbbbbb " + "=" * 301,
 ]
 
@@ -57,3 +59,10 @@ def documents(spark: SparkSession, rows: list, clashing: str = "") -> DataFrame:
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The given columns of all rows, without regard to order."""
     return Counter(map(tuple, rows.select(*columns).collect()))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

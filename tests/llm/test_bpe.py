@@ -16,7 +16,7 @@ from shelfcast.llm import bpe, jobs, tokenizing
 from shelfcast.session import summary_table
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
-FRAGMENTS = [*" \n\t.,'sSΣé1́  語", "ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'sSΣé1\u0301\u00a0\u2028語", "ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[jobs.WORD_VOCABULARY, jobs.BYTE_VOCABULARY])
