@@ -76,8 +76,8 @@ def parse_option(name: str, default: Any, text: str) -> Any:
             raise ValueError(f"unknown fields {sorted(unknown)}")
         values = {key: parse_option(key, getattr(default, key), changes[key]) for key in changes}
         return replace(default, **values)
-    if isinstance(default, tuple):
-        return tuple(parse_option(name, default[0], item) for item in text.split(","))
+    if isinstance(default, tuple | range):
+        return tuple(parse_option(name, next(iter(default), 0), item) for item in text.split(","))
     if isinstance(default, date):
         return date.fromisoformat(text)
     if isinstance(default, bool):

@@ -27,18 +27,22 @@ def plan_results(
 ) -> DataFrame:
     """Units stocked, wanted, sold, lost and left over, and profit, per store and day.
 
-    Both channels draw on a SKU's whole stock, and nothing carries over to the next day.
+    Both channels draw on a SKU's whole stock, and nothing carries over to the next day. A SKU that
+    the plan does not list has no stock, and a store-day that it does not list is left out.
     """
     wanted = (
         lines.where(f"channel IN {CHANNELS}").groupBy(*PAIR_DAY).agg(*named(net="sum(quantity)"))
     )
     return (
-        plan.join(wanted, PAIR_DAY, "left")
+        plan.join(wanted, PAIR_DAY, "full")
         .join(prices, PAIR_DAY, "left")
         .select(
             *STORE_DAY,
             *named(
-                stock="x_k + x_m", demand="greatest(net, 0)", price="coalesce(original_price, 0)"
+                planned="x_k IS NOT NULL",
+                stock="coalesce(x_k + x_m, 0)",
+                demand="greatest(net, 0)",
+                price="coalesce(original_price, 0)",
             ),
         )
         .withColumn("sold", F.least("stock", "demand"))
@@ -53,8 +57,11 @@ def plan_results(
                 left_units="sum(stock - sold)",
                 profit="sum(earned)",
                 fill_rate="try_divide(sum(sold), sum(demand))",
+                planned="bool_or(planned)",
             )
         )
+        .where("planned")
+        .drop("planned")
     )
 
 

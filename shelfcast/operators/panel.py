@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfcast.domain import PAIR, PANEL_KEY, PRODUCT_CODES, SERIES, STORE_DAY, Period
+from shelfcast.domain import CHANNELS, PAIR, PAIR_DAY, PANEL_KEY, PRODUCT_CODES, STORE_DAY, Period
 from shelfcast.functions.calendar import calendar_columns
-from shelfcast.functions.formulas import sort_order
+from shelfcast.functions.formulas import named, sort_order
 from shelfcast.operators.demand import each_channel
 from shelfcast.operators.lags import add_lagged_sales, history_needed
 from shelfcast.operators.prices import PRICE_FEATURES
-from shelfcast.session import colocate
+from shelfcast.session import spread
 
 WEATHER_FEATURES = ["weather_type", "min_temperature", "max_temperature"]
 
-# The panel key in the order that the rolling windows need, so that joins and windows share a sort.
-_SERIES_DAY = [*sort_order(SERIES), "date"]
+PANEL_SETTINGS = {
+    # Joins on pair and day may then reuse inputs that are partitioned by pair.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Wider operators get code in small methods; fused, it would be too large for the JIT compiler.
+    "spark.sql.codegen.maxFields": "20",
+}
 
 
 @dataclass(frozen=True)
@@ -35,38 +41,46 @@ class Stages:
         return Stages(self.products, *[table.where(period.holds()) for table in dated])
 
 
-def merge_stages(stages: Stages) -> DataFrame:
+def merge_stages(
+    stages: Stages, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Two rows, one per channel, for each priced day, with everything known about that day.
 
     The price table is the spine: sales and promotions outside a pair's priced days are dropped,
     and an out-of-stock day stays, as a day without demand. Every null becomes 0, whether it comes
-    from the data or from a missing match. Under ``panel_settings`` each large input is
-    partitioned by pair once, and the widening rows stay where they are from then on.
+    from the data or from a missing match.
+
+    Both channels' sales and promotions are joined side by side, and the rows are doubled only
+    after the last shuffle. ``arrange`` may partition the large inputs of those joins.
     """
-    promotions = stages.promotions.drop("overflow_rows")
-    slots = [name for name in promotions.columns if name not in PANEL_KEY]
-    described = stages.prices.join(stages.products, "sku_id", "left").join(
-        stages.weather, STORE_DAY, "left"
-    )
-    merged = (
-        each_channel(colocate(described, PAIR))
-        .join(colocate(stages.daily_sales, PAIR), _SERIES_DAY, "left")
-        .join(colocate(promotions, PAIR), _SERIES_DAY, "left")
+    merged = arrange(
+        stages.prices.join(stages.products, "sku_id", "left").join(stages.weather, STORE_DAY, "left")
     )
-    values = [*PRICE_FEATURES, *PRODUCT_CODES, *WEATHER_FEATURES, "quantity", *slots]
-    return merged.selectExpr(*PANEL_KEY, *[f"coalesce({name}, 0) AS {name}" for name in values])
+    values = {name: name for name in (*PRICE_FEATURES, *PRODUCT_CODES, *WEATHER_FEATURES)}
+    for table in (stages.daily_sales, stages.promotions.drop("overflow_rows")):
+        names = [name for name in table.columns if name not in PANEL_KEY]
+        cells = {f"{n}_in_{c}": f"max(if(channel = {c}, {n}, NULL))" for n in names for c in CHANNELS}
+        side_by_side = arrange(table).groupBy(*PAIR_DAY).agg(*named(**cells))
+        merged = merged.join(side_by_side, sort_order(PAIR_DAY), "left")
+        for name in names:
+            cases = " ".join(f"WHEN {channel} THEN {name}_in_{channel}" for channel in CHANNELS)
+            values[name] = f"CASE channel {cases} END"
+    filled = [f"coalesce({value}, 0) AS {name}" for name, value in values.items()]
+    return each_channel(merged).selectExpr(*PANEL_KEY, *filled)
 
 
 def feature_panel(stages: Stages, encodings: DataFrame, period: Period = Period()) -> DataFrame:
     """The merged panel with rolling demand, price encodings and calendar: the models' input.
 
-    ``period`` selects rows and saves the work for the others. It changes no value.
+    ``period`` selects rows and saves the work for the others. It changes no value. In a session
+    with ``PANEL_SETTINGS``, each large input is partitioned by pair once, and the widening rows
+    stay where they are from then on.
     """
-    merged = merge_stages(stages.during(history_needed(period)))
+    merged = merge_stages(stages.during(history_needed(period)), partial(spread, keys=PAIR))
     encoded = (
         add_lagged_sales(merged)
         .where(period.holds())
-        .join(colocate(encodings, PAIR), sort_order(PAIR), "left")
+        .join(spread(encodings, PAIR), sort_order(PAIR), "left")
     )
     values = [name for name in encoded.columns if name not in PANEL_KEY]
     return encoded.selectExpr(*PANEL_KEY, *values).withColumns(calendar_columns())

@@ -2,8 +2,8 @@
 
 A SKU's total stock is given, so the split changes only what it costs to serve demand. A unit at
 the back saves a walk to the shelf if an online order takes it, and costs a refill if shoppers
-empty the front and want it too. Spark values every unit; each store-day is then solved exactly,
-in a task that sees one row per catalogue SKU.
+empty the front and want it too. Each store-day is solved exactly, in a task that sees one row
+per stocked SKU.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from shelfcast.domain import IN_STORE, ONLINE, PAIR_DAY, SERIES, STORE_DAY
 from shelfcast.functions.formulas import named, over
 from shelfcast.operators.allocation import STATED_LIMITS, CapacityLimits
+from shelfcast.operators.back_stock_search import Curves, best_back_stock
 from shelfcast.session import send_with_tasks, spread
 
 send_with_tasks(__name__)
 
 _RESULT = "store_id long, sku_id long, date date, x_k long, x_m long, expected_gain double"
-_BISECTIONS = 50
-_FIRST_GAP_SHARE = 1 / 1024
 
 
 @dataclass(frozen=True)
@@ -47,29 +46,26 @@ def demand_dispersion(lines: DataFrame) -> DataFrame:
     return lines.where("quantity > 0").groupBy(*SERIES).agg(*ratio)
 
 
-def with_unit_gains(stock: DataFrame, costs: HandlingCosts = HandlingCosts()) -> DataFrame:
-    """Add ``gains``: the expected profit of a first, second, ... unit at the back, while positive.
+def allocate_for_gain(
+    stock: DataFrame, limits: CapacityLimits = STATED_LIMITS, costs: HandlingCosts = HandlingCosts()
+) -> DataFrame:
+    """The plan with the highest expected profit within the limits, for each store-day.
 
-    ``stock`` carries ``forecast``, ``dispersion`` and ``price`` for each channel. The gains never
-    rise from one unit to the next, and the last unit has none, as it must stay at the front.
-    """
-    gain = (
-        f"greatest(price_{IN_STORE}, price_{ONLINE}, 0) * "
-        f"({costs.pick_saving}D * {_chance_of_demand(ONLINE, 'unit')}"
-        f" - {costs.refill_cost}D * {_chance_of_demand(IN_STORE, 'x_k + x_m - unit + 1')})"
-    )
-    each_unit = f"transform(sequence(1, x_k + x_m - 1), unit -> {gain})"
-    gains = f"if(x_k + x_m > 1, filter({each_unit}, gain -> gain > 0), array())"
-    return stock.select("*", *named(gains=gains))
-
-
-def allocate_for_gain(stock: DataFrame, limits: CapacityLimits = STATED_LIMITS) -> DataFrame:
-    """The plan that collects the highest sum of ``gains`` within the limits, for each store-day.
-
-    ``expected_gain`` is what a row earns over keeping all of its stock at the front.
+    ``stock`` carries ``forecast``, ``dispersion`` and ``price`` for each channel. A channel's
+    demand is taken to be logistic, with the forecast as its mean. ``expected_gain`` is what a row
+    earns over keeping all of its stock at the front, where at least one unit always stays.
     """
+    price = f"greatest(price_{IN_STORE}, price_{ONLINE}, 0)"
+    curve = {"total": "x_k + x_m"}
+    shares = {"back": (ONLINE, costs.pick_saving), "front": (IN_STORE, costs.refill_cost)}
+    for area, (channel, share) in shares.items():
+        mean = f"greatest(forecast_{channel}, 0)"
+        variance = f"{mean} * coalesce(dispersion_{channel}, 1)"
+        curve[f"{area}_rate"] = f"if({mean} > 0, {share}D * {price}, 0)"
+        curve[f"{area}_mean"] = mean
+        curve[f"{area}_scale"] = f"greatest(sqrt(3 * {variance}) / pi(), 1e-9D)"
     whole_day = over(STORE_DAY)
-    problems = spread(stock.selectExpr(*PAIR_DAY, "x_k + x_m AS total", "gains"), STORE_DAY).select(
+    problems = spread(stock.select(*PAIR_DAY, *named(**curve)), STORE_DAY).select(
         "*",
         *named(
             slots=limits.back_skus(f"count_if(total > 0) {whole_day}"),
@@ -79,88 +75,25 @@ def allocate_for_gain(stock: DataFrame, limits: CapacityLimits = STATED_LIMITS)
     return problems.groupBy(*STORE_DAY).applyInPandas(_solve_store_day, _RESULT)
 
 
-def best_back_stock(gains: list[np.ndarray], slots: int, units: int) -> np.ndarray:
-    """How many leading gains to take of each SKU, using at most ``slots`` SKUs and ``units`` units.
+def _curves(rows: pd.DataFrame) -> Curves:
+    values = {name: column.to_numpy() for name, column in rows.drop(columns=PAIR_DAY).items()}
 
-    With a rent charged per unit, the best choice is simply the SKUs with the highest surplus over
-    it. If the units suffice without any rent, that is the answer. Otherwise the lowest rent at
-    which they suffice gives a good choice and a bound on the best one. Choices within a widening
-    gap below that bound are then searched, until the best of them lies inside the gap itself.
-    """
-    owner = np.repeat(np.arange(len(gains)), [len(each) for each in gains])
-    flat = np.concatenate([np.empty(0), *gains])
-
-    def at_rent(rent: float) -> tuple[np.ndarray, float]:
-        surplus = np.bincount(owner, np.maximum(flat - rent, 0), len(gains))
-        taken = np.bincount(owner[flat > rent], minlength=len(gains))
-        left_out = np.argsort(-surplus, kind="stable")[slots:]
-        taken[left_out] = 0
-        return taken, surplus[left_out].max(initial=0)
-
-    taken, _ = at_rent(0)
-    if taken.sum() <= units:
-        return taken
-    too_low, rent = 0.0, flat.max()
-    for _ in range(_BISECTIONS):
-        middle = (too_low + rent) / 2
-        too_low, rent = (middle, rent) if at_rent(middle)[0].sum() > units else (too_low, middle)
-    taken, slot_rent = at_rent(rent)
-    widest, rounding = rent * (units - taken.sum()), 1e-12 * flat.sum()
-    bound = _total_gains(gains, taken).sum() + widest
-    gap = widest * _FIRST_GAP_SHARE
-    while True:
-        taken = _search_within_gap(gains, slots, units, rent, slot_rent, gap + rounding)
-        if bound - _total_gains(gains, taken).sum() <= gap + rounding or gap >= widest:
-            return taken
-        gap *= 4
-
-
-def _total_gains(gains: list[np.ndarray], taken: np.ndarray) -> np.ndarray:
-    return np.array([each[:count].sum() for each, count in zip(gains, taken)])
-
-
-def _search_within_gap(
-    gains: list[np.ndarray], slots: int, units: int, rent: float, slot_rent: float, gap: float
-) -> np.ndarray:
-    """Dynamic programming over slots and units used, without choices that lose more than ``gap``.
-
-    A choice's loss is how far it falls short of the SKU's best one when both rents are charged.
-    """
-    # One row per partial plan: slots used, units used, gain and loss.
-    states, trail = np.zeros((1, 4)), []
-    for each in gains:
-        size = np.arange(len(each) + 1)
-        gain = np.r_[0, np.cumsum(each)]
-        net = gain - rent * size - slot_rent * (size > 0)
-        choices = np.c_[size > 0, size, gain, net.max() - net]
-        choices = choices[choices[:, 3] <= gap]
-        grown = (states[:, None] + choices).reshape(-1, 4)
-        kept = np.flatnonzero((grown <= [slots, units, np.inf, gap]).all(axis=1))
-        kept = kept[np.argsort(-grown[kept, 2], kind="stable")]
-        kept = kept[np.unique(grown[kept, 0] * (units + 1) + grown[kept, 1], return_index=True)[1]]
-        trail.append((kept // len(choices), choices[kept % len(choices), 1]))
-        states = grown[kept]
-
-    state, taken = states[:, 2].argmax(), []
-    for parents, sizes in reversed(trail):
-        taken.append(sizes[state])
-        state = parents[state]
-    return np.array(taken[::-1], np.int64)
+    def served(area: str, units: np.ndarray) -> np.ndarray:
+        """The expected demand that ``units`` can meet, times what a unit met there is worth."""
+        rate, mean, scale = (values[f"{area}_{name}"] for name in ("rate", "mean", "scale"))
+        shortfall = scale * np.log1p(np.exp(-np.abs(units - mean) / scale))
+        return rate * (np.minimum(units, mean) - shortfall)
+
+    def value(back: np.ndarray) -> np.ndarray:
+        return served("back", back) + served("front", values["total"] - back)
+
+    all_at_front = value(np.zeros(len(rows)))
+    kinds = np.unique(np.column_stack(list(values.values())), axis=0, return_inverse=True)[1]
+    return Curves(lambda back: value(back) - all_at_front, np.maximum(values["total"] - 1, 0), kinds)
 
 
 def _solve_store_day(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("sku_id").assign(x_m=0, expected_gain=0.0)
-    wanted = rows["gains"].map(len) > 0
-    if gains := list(rows["gains"][wanted]):
-        taken = best_back_stock(gains, rows["slots"].iat[0], rows["units"].iat[0])
-        rows.loc[wanted, "x_m"] = taken
-        rows.loc[wanted, "expected_gain"] = _total_gains(gains, taken)
-    rows["x_k"] = rows["total"] - rows["x_m"]
-    return rows[[*PAIR_DAY, "x_k", "x_m", "expected_gain"]]
-
-
-def _chance_of_demand(channel: int, units: str) -> str:
-    """The chance that a channel wants at least ``units``, from a logistic curve of its variance."""
-    mean = f"forecast_{channel}"
-    scale = f"sqrt(3 * {mean} * coalesce(dispersion_{channel}, 1)) / pi()"
-    return f"if({mean} > 0, 1 / (1 + exp(({units} - 0.5D - {mean}) / ({scale}))), 0)"
+    rows = rows.sort_values("sku_id")
+    curves = _curves(rows)
+    back = best_back_stock(curves, rows["slots"].iat[0], rows["units"].iat[0])
+    return rows[PAIR_DAY].assign(x_k=rows["total"] - back, x_m=back, expected_gain=curves.worth(back))

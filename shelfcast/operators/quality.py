@@ -19,15 +19,15 @@ def _any_null(names: Sequence[str]) -> str:
     return " OR ".join(f"{name} IS NULL" for name in names)
 
 
-_UNKNOWN_SKU = {"unknown_sku": "sku_id IS NOT NULL AND listed IS NULL"}
+# The tables whose SKUs should be in the catalogue.
+_WITH_SKUS = (PRICES, PROMOTIONS, SALES)
 
 # When a single row fails a check, by table. A condition that is null passes.
 ROW_CHECKS = {
     PRODUCTS: {"missing_code": _any_null(PRODUCT_CODES)},
-    PRICES: {**_UNKNOWN_SKU, "bad_price": "original_price IS NULL OR original_price <= 0"},
-    PROMOTIONS: {**_UNKNOWN_SKU, "overrun": "curr_day > total_days"},
+    PRICES: {"bad_price": "original_price IS NULL OR original_price <= 0"},
+    PROMOTIONS: {"overrun": "curr_day > total_days"},
     SALES: {
-        **_UNKNOWN_SKU,
         "missing_key": f"NOT ({HAS_KEY})",
         "bad_channel": f"channel NOT IN {CHANNELS}",
         "bad_quantity": "quantity IS NULL OR quantity <= 0",
@@ -49,10 +49,15 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _check_table(name: str, table: DataFrame, catalogue: DataFrame) -> DataFrame:
     rows = table.groupBy(*table.columns).agg(*named(copies="count(*)"))
     failing = {check: f"if({rule}, copies, 0)" for check, rule in ROW_CHECKS[name].items()}
-    if "unknown_sku" in failing:
-        rows = rows.join(catalogue, "sku_id", "left")
     if name != PRODUCTS:
         failing["repeated"] = "copies - 1"
+    if name in _WITH_SKUS:
+        # Summed per SKU first, a best seller is one row in the join like any other.
+        sums = {check: f"sum({count})" for check, count in failing.items()}
+        per_sku = rows.groupBy("sku_id").agg(*named(**sums, copies="sum(copies)"))
+        rows = per_sku.join(catalogue, "sku_id", "left")
+        unknown = "if(sku_id IS NOT NULL AND listed IS NULL, copies, 0)"
+        failing = {"unknown_sku": unknown} | {check: check for check in sums}
     counts = ", ".join(f"'{check}', coalesce(sum({count}), 0)" for check, count in failing.items())
     totals = rows.agg(*named(rows_checked="coalesce(sum(copies), 0)", failed=f"map({counts})"))
     return totals.selectExpr("*", "explode(failed) AS (check_name, rows_failed)").selectExpr(

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.formulas import named
 from shelfcast.operators.prices import QUANTILES
+from shelfcast.operators.skew import salted_join
+
+# The catalogue is tiny next to the order lines, so it can be repeated often.
+_SALTS = 256
 
 
 def price_quantiles(
@@ -52,8 +56,9 @@ def distinct_orders(lines: DataFrame, products: DataFrame, size_bits: int = 13)
     """
     category = "item_first_cate_cd"
     estimate = f"theta_sketch_estimate(theta_sketch_agg(order_id, {size_bits}))"
+    lines = lines.select("sku_id", "order_id", "channel", "date")
     return (
-        lines.join(products.select("sku_id", category), "sku_id", "left")
+        salted_join(lines, products.select("sku_id", category), ["sku_id"], "left", _SALTS)
         .fillna(0, [category])
         .groupBy(category, "channel", *named(month_start="trunc(date, 'month')"))
         .agg(*named(line_count="count(*)", order_estimate=estimate))

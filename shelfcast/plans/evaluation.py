@@ -16,11 +16,11 @@ from shelfcast.functions.stock_rules import (
     StockPolicy,
     list_price_profit,
 )
-from shelfcast.operators import accuracy, ensemble, outcomes, policy_search
+from shelfcast.operators import accuracy, ensemble, fulfilment, outcomes, policy_search
 from shelfcast.operators.allocation import CapacityLimits, allocate
 from shelfcast.operators.demand import daily_sales, dated_lines
 from shelfcast.operators.timeline import fill_period, period_of
-from shelfcast.plans.stocking import archived_grid
+from shelfcast.plans.stocking import archived_cells
 from shelfcast.session import checkpoint, summary_table
 from shelfcast.sources.inputs import Inputs
 
@@ -35,6 +35,7 @@ __all__ = [
     "refine_exponential_policy",
     "plan_backtest",
     "online_orders_from_back",
+    "replay_order_fulfilment",
 ]
 
 # The default grids of the two stock rules, in hundredths.
@@ -177,9 +178,10 @@ def plan_backtest(
     Only each SKU's total stock matters here, and allocation conserves it, so that step is skipped.
     """
     inputs = Inputs(spark, data_dir)
+    grid, stock = archived_cells(inputs, period, policy)
     return outcomes.plan_results(
-        archived_grid(inputs, period, policy),
-        dated_lines(inputs.sales(), period),
+        stock,
+        grid.covered(dated_lines(inputs.sales(), period)),
         fill_period(inputs.prices(), "original_price", period),
         profit_rule,
     )
@@ -195,5 +197,20 @@ def online_orders_from_back(
 ) -> DataFrame:
     """Count the online orders that found all, none or some of their SKUs in the back area."""
     inputs = Inputs(spark, data_dir)
-    plan = allocate(archived_grid(inputs, period, policy), limits)
+    _, stock = archived_cells(inputs, period, policy)
+    plan = allocate(stock, limits)
     return outcomes.orders_by_picking_area(plan, dated_lines(inputs.sales(), period))
+
+
+def replay_order_fulfilment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = ARCHIVE_PERIOD,
+    policy: StockPolicy = ExponentialPolicy(),
+    limits: CapacityLimits = CapacityLimits(),
+) -> DataFrame:
+    """Let the real orders use up the past plan's stock in turn; show where each one was picked."""
+    inputs = Inputs(spark, data_dir)
+    _, stock = archived_cells(inputs, period, policy)
+    return fulfilment.replay_orders(allocate(stock, limits), dated_lines(inputs.sales(), period))

@@ -142,3 +142,31 @@ FROM (
 )
 GROUP BY ALL
 """
+
+REPLAY_ORDER_FULFILMENT = f"""
+WITH items AS (
+  SELECT store_id, order_time::DATE AS date, order_id, channel, sku_id, sum(quantity) AS wanted,
+         min(min(order_time)) OVER (PARTITION BY store_id, order_time::DATE, order_id, channel) AS at_time
+  FROM sku_sales
+  WHERE channel IN (1, 2) AND sku_id IS NOT NULL AND quantity > 0 AND order_time::DATE {_ARCHIVED}
+  GROUP BY store_id, order_time::DATE, order_id, channel, sku_id
+), used AS (
+  SELECT *, coalesce(x_k, 0) AS k, coalesce(x_m, 0) AS m, row_number() OVER turns AS turn,
+         sum(if(channel = 1, wanted, 0)) OVER turns AS shop,
+         sum(if(channel = 2, wanted, 0)) OVER turns AS web,
+         least(k, shop + greatest(web - m, 0)) AS k_used,
+         least(m, web + greatest(shop - k, 0)) AS m_used
+  FROM items LEFT JOIN ({PLAN_FROM_FORECASTS}) USING (store_id, sku_id, date)
+  WINDOW turns AS (PARTITION BY store_id, sku_id, date ORDER BY at_time, order_id, channel)
+), taken AS (
+  SELECT *, k_used - lag(k_used, 1, 0) OVER turns AS front,
+         m_used - lag(m_used, 1, 0) OVER turns AS back, wanted - front - back AS lost
+  FROM used WINDOW turns AS (PARTITION BY store_id, sku_id, date ORDER BY turn)
+)
+SELECT store_id, date, order_id, channel, min(at_time) AS order_time, sum(wanted) AS demand_units,
+       sum(if(front < 1e-9, 0, front)) AS front_units, sum(if(back < 1e-9, 0, back)) AS back_units,
+       sum(if(lost < 1e-9, 0, lost)) AS lost_units,
+       if(front_units > 0, if(back_units > 0, 'both', 'front'), if(back_units > 0, 'back', 'none'))
+         AS picked_from
+FROM taken GROUP BY store_id, date, order_id, channel
+"""

@@ -45,7 +45,7 @@ FROM (
 """
 
 
-def _accepted(feed: str) -> str:
+def accepted_lines(feed: str) -> str:
     values = ", ".join(f"TRY_CAST({cell} AS {kind}) AS {n}" for n, cell, kind, _ in _fields(feed))
     return f"""
     SELECT line_id, {values} FROM ({_JUDGED_LINES}) WHERE feed = '{feed}' AND outcome = 'accepted'
@@ -66,7 +66,7 @@ SELECT line_id, feed, file_name, line_no, raw_line, outcome AS reason
 FROM ({_JUDGED_LINES}) WHERE outcome IN ('malformed', 'missing_key')
 """
 
-CSV_SALES_READ = _accepted("sku_sales")
+CSV_SALES_READ = accepted_lines("sku_sales")
 
 CSV_PRICES_READ = f"""
 SELECT store_id, sku_id, date,
@@ -75,7 +75,7 @@ SELECT store_id, sku_id, date,
        last(original_price ORDER BY line_id) AS original_price,
        count(*) AS copies,
        count(DISTINCT [salable_status, stock_status, original_price]) > 1 AS conflicting
-FROM ({_accepted("sku_price_and_status")}) GROUP BY store_id, sku_id, date
+FROM ({accepted_lines("sku_price_and_status")}) GROUP BY store_id, sku_id, date
 """
 
 _UNKNOWN_SKU = "sku_id IS NOT NULL AND sku_id NOT IN (SELECT sku_id FROM sku_info)"

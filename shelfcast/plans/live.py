@@ -2,8 +2,8 @@
 
 Each works through what its input holds, in several batches, and returns the table. Run again with
 the same ``work_dir``, it continues from its checkpoint. No row is dropped for being late, and
-neither arrival order, batch boundaries nor restarts change the result. ``part_unit`` is the span
-of dates that a batch rewrites as one piece; a large chain sets it to ``day``.
+neither arrival order, batch boundaries nor restarts change the result. ``layout`` cuts the tables
+into the parts that a batch rewrites, and ``pace`` bounds a batch's size and the versions kept.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from shelfcast.operators.demand import daily_sales, dated_lines
 from shelfcast.operators.ensemble import mean_forecasts
 from shelfcast.operators.revisions import winning_revisions
 from shelfcast.operators.timeline import period_of
-from shelfcast.plans.stocking import archived_grid
+from shelfcast.plans.stocking import archived_cells
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import REVISIONS, SALES
-from shelfcast.sources.tables import calendar_parts
+from shelfcast.sources.tables import Layout
 from shelfcast.sources.workspace import Workspace
 from shelfcast.streaming import totals
 from shelfcast.streaming.sinks import MergeSink, ViewSink, drain
-from shelfcast.streaming.sources import stream_table
+from shelfcast.streaming.sources import Pace, stream_table
 
 __all__ = [
     "stream_daily_sales",
@@ -35,13 +35,11 @@ __all__ = [
     "stream_forecast_error",
 ]
 
-BATCHES = 3
-
 
 def _run(
-    inputs: Inputs, name: str, sink: MergeSink | ViewSink, workspace: Workspace, batches: int
+    inputs: Inputs, name: str, sink: MergeSink | ViewSink, workspace: Workspace, pace: Pace
 ) -> DataFrame:
-    stream = stream_table(inputs, name, workspace, batches)
+    stream = stream_table(inputs, name, workspace, pace)
     return drain(stream, sink, workspace.location("checkpoint"))
 
 
@@ -50,14 +48,14 @@ def stream_daily_sales(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batches: int = BATCHES,
-    part_unit: str = "month",
+    pace: Pace = Pace(),
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Keep the daily sales of every store, SKU and channel current."""
     workspace = Workspace.open(spark, work_dir).inside("live_daily_sales")
-    table = workspace.table("totals", calendar_parts(unit=part_unit))
+    table = workspace.table("totals", layout, keep_versions=pace.keep_versions)
     sink = MergeSink(table, PANEL_KEY, totals.daily_totals, totals.merge_daily_totals)
-    return _run(Inputs(spark, data_dir), SALES, sink, workspace, batches)
+    return _run(Inputs(spark, data_dir), SALES, sink, workspace, pace)
 
 
 def stream_trailing_demand(
@@ -65,19 +63,19 @@ def stream_trailing_demand(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batches: int = BATCHES,
-    part_unit: str = "month",
+    pace: Pace = Pace(),
+    layout: Layout = Layout(),
     days: int = 7,
 ) -> DataFrame:
     """Keep each series' demand over the trailing seven days current, for every ending day."""
     workspace = Workspace.open(spark, work_dir).inside(f"live_trailing_{days}_days")
     sink = MergeSink(
-        workspace.table("windows", calendar_parts("window_end", part_unit)),
+        workspace.table("windows", layout, dated_by="window_end", keep_versions=pace.keep_versions),
         [*SERIES, "window_end"],
         lambda batch: totals.trailing_totals(batch, days),
         totals.merge_trailing_totals,
     )
-    return _run(Inputs(spark, data_dir), SALES, sink, workspace, batches).selectExpr(
+    return _run(Inputs(spark, data_dir), SALES, sink, workspace, pace).selectExpr(
         *SERIES, "window_end", "quantity", f"quantity / {days} AS daily_mean", "line_count"
     )
 
@@ -87,14 +85,14 @@ def stream_price_revisions(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batches: int = BATCHES,
-    part_unit: str = "month",
+    pace: Pace = Pace(),
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Keep the winning correction of every pair and day, from revisions that come out of order."""
     workspace = Workspace.open(spark, work_dir).inside("live_price_revisions")
-    table = workspace.table("winners", calendar_parts(unit=part_unit))
+    table = workspace.table("winners", layout, keep_versions=pace.keep_versions)
     sink = MergeSink(table, PAIR_DAY, winning_revisions, winning_revisions)
-    return _run(Inputs(spark, data_dir), REVISIONS, sink, workspace, batches)
+    return _run(Inputs(spark, data_dir), REVISIONS, sink, workspace, pace)
 
 
 def stream_sellout_alerts(
@@ -102,8 +100,8 @@ def stream_sellout_alerts(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batches: int = BATCHES,
-    part_unit: str = "month",
+    pace: Pace = Pace(),
+    layout: Layout = Layout(),
     period: Period = ARCHIVE_PERIOD,
     policy: StockPolicy = ExponentialPolicy(),
 ) -> DataFrame:
@@ -111,19 +109,19 @@ def stream_sellout_alerts(
 
     The plan is fixed when the stream first starts. A late line can move an alert earlier.
     """
-    inputs, parts = Inputs(spark, data_dir), calendar_parts(unit=part_unit)
+    inputs = Inputs(spark, data_dir)
+    storage = {"layout": layout, "keep_versions": pace.keep_versions}
     workspace = Workspace.open(spark, work_dir).inside(f"live_sellouts_{period.start}_{period.end}")
-    plan = workspace.stage(
-        "plan", lambda: archived_grid(inputs, period, policy).where("x_k + x_m > 0")
-    )
+    _, stock = archived_cells(inputs, period, policy)
+    plan = workspace.stage("plan", lambda: stock.where("x_k + x_m > 0"))
     draws = MergeSink(
-        workspace.table("draws", parts),
+        workspace.table("draws", **storage),
         [*PAIR_DAY, "order_time"],
         lambda batch: outcomes.stock_draws(plan, dated_lines(batch, period)),
         outcomes.sum_draws,
     )
-    alerts = ViewSink(workspace.table("alerts", parts), draws, outcomes.sellouts)
-    return _run(inputs, SALES, alerts, workspace, batches)
+    alerts = ViewSink(workspace.table("alerts", **storage), draws, outcomes.sellouts)
+    return _run(inputs, SALES, alerts, workspace, pace)
 
 
 def stream_forecast_error(
@@ -131,14 +129,15 @@ def stream_forecast_error(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batches: int = BATCHES,
-    part_unit: str = "month",
+    pace: Pace = Pace(),
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Track the ensemble's error per store, day and channel while the orders come in.
 
     The forecasts are fixed when the stream first starts, each with no sales yet.
     """
-    inputs, parts = Inputs(spark, data_dir), calendar_parts(unit=part_unit)
+    inputs = Inputs(spark, data_dir)
+    storage = {"layout": layout, "keep_versions": pace.keep_versions}
     period = period_of(inputs.forecasts(), ARCHIVE_PERIOD)
     workspace = Workspace.open(spark, work_dir).inside(f"live_errors_{period.start}_{period.end}")
 
@@ -150,7 +149,7 @@ def stream_forecast_error(
         sold = daily_sales(batch, period)
         return sold.selectExpr(*PANEL_KEY, "double(NULL) AS quantity", "quantity AS actual")
 
-    scored = workspace.ensure_table("scored", unsold_forecasts, parts)
+    scored = workspace.ensure_table("scored", unsold_forecasts, **storage)
     actuals = MergeSink(scored, PANEL_KEY, new_sales, totals.merge_actuals)
-    errors = ViewSink(workspace.table("errors", parts), actuals, errors_by_store_day)
-    return _run(inputs, SALES, errors, workspace, batches)
+    errors = ViewSink(workspace.table("errors", **storage), actuals, errors_by_store_day)
+    return _run(inputs, SALES, errors, workspace, pace)

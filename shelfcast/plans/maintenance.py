@@ -6,21 +6,21 @@ is new. Running one twice changes nothing, and a stop leaves the old table or th
 
 from __future__ import annotations
 
-import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.domain import CUTOFF, HORIZON_DAYS, PAIR_DAY, PANEL_KEY, Period
+from shelfcast.domain import CUTOFF, HORIZON_DAYS, PANEL_KEY, Period
 from shelfcast.functions.formulas import named
 from shelfcast.operators import delivery, revisions
 from shelfcast.operators.demand import daily_sales, dated_lines
 from shelfcast.operators.lags import lagged_sales
 from shelfcast.operators.prices import price_stats
+from shelfcast.sources.deliveries import load_feed, revised_shelf
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import PRICES, SALES
-from shelfcast.sources.tables import StoredTable, calendar_parts
+from shelfcast.sources.tables import Layout, StoredTable
 from shelfcast.sources.workspace import Workspace
 
 __all__ = [
@@ -32,21 +32,15 @@ __all__ = [
 
 
 def upsert_price_revisions(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, part_unit: str = "month"
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, layout: Layout = Layout()
 ) -> DataFrame:
     """Merge corrections into the stored shelf record, replacing, adding and deleting rows.
 
     The table remembers which revision set or deleted each row, so corrections may come in several
-    deliveries and in any order. Only the parts with a correction are rewritten.
+    deliveries and in any order. Only the parts with a correction are rewritten. If the base table
+    has changed, it is taken in again under the corrections so far.
     """
-    inputs = Inputs(spark, data_dir)
-    shelf = Workspace.open(spark, work_dir).ensure_table(
-        "revised_shelf",
-        lambda: revisions.as_unrevised(inputs.prices().distinct()),
-        calendar_parts(unit=part_unit),
-    )
-    winners = revisions.winning_revisions(inputs.revisions())
-    shelf.merge(winners, PAIR_DAY, revisions.winning_revisions)
+    shelf = revised_shelf(Inputs(spark, data_dir), Workspace.open(spark, work_dir), layout)
     return revisions.current_rows(shelf.read())
 
 
@@ -68,43 +62,42 @@ def refresh_price_stats(
 
 
 def merge_late_sales(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, part_unit: str = "month"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    delivery_id: str = "",
+    layout: Layout = Layout(),
 ) -> DataFrame:
-    """Add a delivery of late order lines to the stored daily sales, each file exactly once."""
-    inputs = Inputs(spark, data_dir)
-    workspace = Workspace.open(spark, work_dir)
-    totals = workspace.ensure_table(
-        "settled_sales",
-        lambda: daily_sales(inputs.sales()).selectExpr("*", "0L AS late_lines"),
-        calendar_parts(unit=part_unit),
-    )
-    add_late_sales(totals, workspace.table("settled_sales_files"), inputs.delivery())
-    return totals.read()
-
-
-def add_late_sales(totals: StoredTable, ledger: StoredTable, lines: DataFrame) -> None:
-    """Add the order lines of those delivered files that ``totals`` does not hold yet.
+    """Add a delivery of late order lines to the stored daily sales, each line exactly once.
 
-    The files of a load are listed in ``ledger`` first, but that entry counts only once ``totals``
-    names it, which it does in the step that publishes the new totals.
+    The lines are loaded as by ``csv_delivery_load``, so a resent or corrected file replaces its
+    earlier share. A day's late total is kept beside its base total and is set, never added to, so
+    any step may be repeated. If the base sales have changed, they are summed again.
     """
-    lines = lines.where(F.col("feed") == SALES)
-    loads = totals.notes().get("loads", [])
-    files = delivery.file_fingerprints(lines)
-    if loads:
-        files = files.join(ledger.read(loads), files.columns, "left_anti")
-        if files.isEmpty():
-            return
-    load = uuid.uuid4().hex
-    ledger.append(files, load)
-    new_lines = lines.join(ledger.read([load]), "file_name", "left_semi")
-    late = dated_lines(delivery.read_feed(new_lines, SALES)).selectExpr("*", "1L AS late_lines")
-    totals.merge(_sum_with_late_lines(late), PANEL_KEY, _sum_with_late_lines, loads=[*loads, load])
-
-
-def _sum_with_late_lines(rows: DataFrame) -> DataFrame:
-    sums = named(quantity="coalesce(sum(quantity), 0)", late_lines="sum(late_lines)")
-    return rows.groupBy(*PANEL_KEY).agg(*sums)
+    inputs, workspace = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
+    parsed = delivery.parse_lines(inputs.delivery(), [SALES])
+    loaded = load_feed(inputs, workspace, SALES, delivery_id, parsed)
+    totals, base = workspace.table("settled_sales", layout), inputs.signature(SALES)
+    if totals.notes().get("base") != base:
+        nothing_late = named(late_quantity="0D", late_lines="0L", load="0")
+        totals.write(daily_sales(inputs.sales()).select("*", *nothing_late), base=base, merged={})
+    if changed := dict(loaded.parts().items() - totals.notes()["merged"].items()):
+        late = _late_totals(loaded.read(changed), loaded.notes()["load"])
+        totals.merge(late, PANEL_KEY, _with_latest_late_totals, merged=loaded.parts())
+    quantity = "coalesce(quantity, 0) + late_quantity AS quantity"
+    return totals.read().selectExpr(*PANEL_KEY, quantity, "late_lines")
+
+
+def _late_totals(lines: DataFrame, load: int) -> DataFrame:
+    sums = named(late_quantity="coalesce(sum(quantity), 0)", late_lines="count(*)", load=str(load))
+    late = dated_lines(lines).groupBy(*PANEL_KEY).agg(*sums)
+    return late.withColumn("quantity", F.lit(None).cast("double"))
+
+
+def _with_latest_late_totals(rows: DataFrame) -> DataFrame:
+    latest = {name: f"max_by({name}, load)" for name in ("late_quantity", "late_lines", "load")}
+    return rows.groupBy(*PANEL_KEY).agg(*named(quantity="max(quantity)", **latest))
 
 
 def append_lag_features(

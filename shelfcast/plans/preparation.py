@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.domain import PANEL_KEY, Period
 from shelfcast.operators.demand import daily_sales
 from shelfcast.operators.encodings import price_encodings
-from shelfcast.operators.panel import Stages, feature_panel, merge_stages
+from shelfcast.operators.lags import history_needed
+from shelfcast.operators.panel import PANEL_SETTINGS, Stages, feature_panel, merge_stages
 from shelfcast.operators.prices import price_features, price_runs
 from shelfcast.operators.promotions import SLOTS, unslotted_promotions, widen_promotions
-from shelfcast.session import panel_settings, run_together
+from shelfcast.plans.ingest import load_delivery
+from shelfcast.session import run_together, with_settings
 from shelfcast.sources import schemas
+from shelfcast.sources.deliveries import CurrentInputs, revised_shelf
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.tables import MONTHLY, Layout, StoredTable
 from shelfcast.sources.workspace import Workspace
 
 __all__ = [
@@ -27,6 +31,7 @@ __all__ = [
     "prepare_daily_sales",
     "merge_panel",
     "build_feature_panel",
+    "refresh_feature_panel",
 ]
 
 log = logging.getLogger(__name__)
@@ -36,20 +41,26 @@ class Preparation:
     """Builds and stores the stages of one data folder, reusing those that are up to date.
 
     ``known`` hides the input rows outside a period, to replay what could be seen at the time.
+    ``slots`` is the number of concurrent promotions that get columns. The large stages and the
+    panel have a part per month, so a job that wants a few weeks opens only their files.
     """
 
-    def __init__(self, inputs: Inputs, workspace: Workspace, known: Period = Period()) -> None:
+    def __init__(
+        self, inputs: Inputs, workspace: Workspace, known: Period = Period(), slots: int = SLOTS
+    ) -> None:
         self.inputs = inputs
         self.workspace = workspace.given(known)
         self.known = known
+        self.slots = slots
         self._storing_runs = Lock()
 
     def based_on(self, *tables: str) -> Workspace:
         """The workspace for results that are out of date once one of ``tables`` changes."""
-        return self.workspace.given(self.inputs.signature(*tables))
+        slots = self.slots if schemas.PROMOTIONS in tables else None
+        return self.workspace.given(self.inputs.signature(*tables), slots)
 
-    def products(self) -> DataFrame:
-        return self.based_on(schemas.PRODUCTS).stage("products", self.inputs.products)
+    def products(self) -> StoredTable:
+        return self.based_on(schemas.PRODUCTS).ensure_table("products", self.inputs.products)
 
     def price_runs(self) -> DataFrame:
         """The shelf record reduced to its changes of price, from which two stages are built."""
@@ -57,62 +68,98 @@ class Preparation:
             workspace = self.based_on(schemas.PRICES)
             return workspace.stage("price_runs", lambda: price_runs(self._dated(schemas.PRICES)))
 
-    def prices(self) -> DataFrame:
-        workspace = self.based_on(schemas.PRICES)
-        return workspace.stage("prices", lambda: price_features(self.price_runs()))
+    def prices(self) -> StoredTable:
+        return self._by_month("prices", [schemas.PRICES], lambda: price_features(self.price_runs()))
 
-    def encodings(self) -> DataFrame:
-        return self.based_on(schemas.PRICES, schemas.PRODUCTS).stage(
+    def encodings(self) -> StoredTable:
+        return self.based_on(schemas.PRICES, schemas.PRODUCTS).ensure_table(
             "encodings", lambda: price_encodings(self.price_runs(), self.inputs.products())
         )
 
-    def promotions(self, slots: int = SLOTS) -> DataFrame:
+    def promotions(self) -> StoredTable:
+        """Rows that find no slot are counted in the log and kept in ``unslotted_promotions``."""
         rows = self._dated(schemas.PROMOTIONS)
-        workspace = self.based_on(schemas.PROMOTIONS).given(slots)
-        return workspace.stage("promotions", lambda: widen_promotions(rows, slots))
+        widen = partial(widen_promotions, rows, self.slots)
+        table = self._by_month("promotions", [schemas.PROMOTIONS], widen)
+        unslotted = self.based_on(schemas.PROMOTIONS).stage(
+            "unslotted_promotions", lambda: unslotted_promotions(rows, table.read(), self.slots)
+        )
+        if count := unslotted.selectExpr("sum(copies)").first()[0]:
+            where = self.workspace.location("unslotted_promotions")
+            log.warning("%d promotion rows found no slot; they are listed in %s", count, where)
+        return table
 
-    def daily_sales(self) -> DataFrame:
-        workspace = self.based_on(schemas.SALES)
-        return workspace.stage("daily_sales", lambda: daily_sales(self.inputs.sales(), self.known))
+    def daily_sales(self) -> StoredTable:
+        add_up = partial(daily_sales, self.inputs.sales(), self.known)
+        return self._by_month("daily_sales", [schemas.SALES], add_up)
 
-    def weather(self) -> DataFrame:
+    def weather(self) -> StoredTable:
         rows = self._dated(schemas.WEATHER)
-        return self.based_on(schemas.WEATHER).stage("weather", rows.distinct)
+        return self.based_on(schemas.WEATHER).ensure_table("weather", rows.distinct)
+
+    def stored(self, spark: SparkSession, period: Period, *more: str) -> dict[str, DataFrame]:
+        """The five stages, and ``more``, as ``spark`` reads them. Dated ones are cut to ``period``."""
+
+        def read(name: str) -> DataFrame:
+            table = getattr(self, name)().through(spark)
+            return table.read() if name in ("products", "encodings") else table.during(period)
 
-    def stages(self) -> Stages:
-        builders = {stage.name: getattr(self, stage.name) for stage in fields(Stages)}
-        return Stages(**run_together(self.inputs.spark, builders))
+        names = [*(stage.name for stage in fields(Stages)), *more]
+        return run_together(self.inputs.spark, {name: partial(read, name) for name in names})
 
-    def panel(self, period: Period = Period(), features: Sequence[str] | None = None) -> DataFrame:
-        """The stored feature panel, or a cheaper extract with only some days or ``features``.
+    def panel(self, period: Period = Period()) -> DataFrame:
+        """The rows of ``period`` in the stored feature panel."""
+        return self._by_month("panel", schemas.FEEDS, self.build_panel).during(period)
 
-        Each file is ordered by month, so a job that wants a few weeks skips most of its pages.
-        """
+    def panel_extract(self, period: Period = Period(), features: Sequence[str] = ()) -> StoredTable:
+        """Store only some days or ``features`` of the panel, for a job that needs no more."""
 
         def build() -> DataFrame:
-            parts = {"stages": self.stages, "encodings": self.encodings}
-            panel = feature_panel(**run_together(self.inputs.spark, parts), period=period)
-            if features is not None:
-                panel = panel.select(*PANEL_KEY, "quantity", *features)
-            return panel.sortWithinPartitions(F.trunc("date", "month"))
-
-        name, workspace = "panel", self.based_on(*schemas.FEEDS)
-        if period != Period() or features is not None:
-            name = f"panel_extract_{self.workspace.given(period, features).basis[:12]}"
-        with panel_settings(self.inputs.spark):
-            return workspace.stage(name, build)
+            panel = self.build_panel(period)
+            return panel.select(*PANEL_KEY, "quantity", *features) if features else panel
+
+        name = f"panel_extract_{self.workspace.given(period, features).basis[:12]}"
+        return self._by_month(name, schemas.FEEDS, build)
+
+    def build_panel(self, period: Period = Period()) -> DataFrame:
+        """The panel's plan, in a session of its own that is tuned for it."""
+        tuned = with_settings(self.inputs.spark, PANEL_SETTINGS)
+        tables = self.stored(tuned, history_needed(period), "encodings")
+        encodings = tables.pop("encodings")
+        return feature_panel(Stages(**tables), encodings, period)
+
+    def _by_month(
+        self, name: str, tables: Sequence[str], build: Callable[[], DataFrame]
+    ) -> StoredTable:
+        return self.based_on(*tables).ensure_table(name, build, MONTHLY, gather=False)
 
     def _dated(self, table: str) -> DataFrame:
         return self.inputs.table(table).where(self.known.holds())
 
 
-def open_preparation(spark: SparkSession, data_dir: str, work_dir: str | None) -> Preparation:
-    return Preparation(Inputs(spark, data_dir), Workspace.open(spark, work_dir))
+def open_preparation(
+    spark: SparkSession, data_dir: str, work_dir: str | None, slots: int = SLOTS
+) -> Preparation:
+    return Preparation(Inputs(spark, data_dir), Workspace.open(spark, work_dir), slots=slots)
+
+
+def after_deliveries(first: Preparation, delivery_id: str, layout: Layout) -> Preparation:
+    """Load the delivery and the revisions, and prepare from all that the work folder has loaded.
+
+    These stages go to ``current/``, so that those of the first run stay as they are.
+    """
+    inputs, workspace = first.inputs, Workspace(first.workspace.root)
+    updates = {
+        "lines": partial(load_delivery, inputs, workspace, delivery_id),
+        "shelf": partial(revised_shelf, inputs, workspace, layout),
+    }
+    current = CurrentInputs(inputs, workspace, run_together(inputs.spark, updates)["shelf"])
+    return Preparation(current, workspace.inside("current"), slots=first.slots)
 
 
 def prepare_prices(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Turn the gappy shelf record into the stored daily table of price features."""
-    return open_preparation(spark, data_dir, work_dir).prices()
+    return open_preparation(spark, data_dir, work_dir).prices().read()
 
 
 def prepare_promotions(
@@ -122,33 +169,45 @@ def prepare_promotions(
 
     Rows that find no slot are counted in the log and kept in the table ``unslotted_promotions``.
     """
-    preparation = open_preparation(spark, data_dir, work_dir)
-    wide = preparation.promotions(slots)
-    report = preparation.based_on(schemas.PROMOTIONS).given(slots)
-    unslotted = report.stage(
-        "unslotted_promotions",
-        lambda: unslotted_promotions(preparation.inputs.promotions(), wide, slots),
-    )
-    if count := unslotted.selectExpr("sum(copies)").first()[0]:
-        where = report.location("unslotted_promotions")
-        log.warning("%d promotion rows found no slot; they are listed in %s", count, where)
-    return wide
+    return open_preparation(spark, data_dir, work_dir, slots).promotions().read()
 
 
 def prepare_daily_sales(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Sum order lines into the stored daily demand per store, SKU and channel."""
-    return open_preparation(spark, data_dir, work_dir).daily_sales()
+    return open_preparation(spark, data_dir, work_dir).daily_sales().read()
 
 
-def merge_panel(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def merge_panel(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, slots: int = SLOTS
+) -> DataFrame:
     """Store the five stages and join them into one daily panel per store, SKU and channel."""
-    return merge_stages(open_preparation(spark, data_dir, work_dir).stages())
+    preparation = open_preparation(spark, data_dir, work_dir, slots)
+    return merge_stages(Stages(**preparation.stored(spark, Period())))
 
 
 def build_feature_panel(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, slots: int = SLOTS
 ) -> DataFrame:
     """Store the panel that models learn from: date, quantity and 113 features."""
-    return open_preparation(spark, data_dir, work_dir).panel()
+    return open_preparation(spark, data_dir, work_dir, slots).panel()
+
+
+def refresh_feature_panel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    slots: int = SLOTS,
+    delivery_id: str = "",
+    layout: Layout = Layout(),
+) -> DataFrame:
+    """Store the panel as it stands after all deliveries and price revisions so far.
+
+    Delivered order lines and promotions are added to the base tables. Delivered products, prices
+    and weather replace the rows of their keys, and revisions overrule all prices. One new price
+    moves the chain-wide encodings, so the panel is built again as a whole.
+    """
+    first = open_preparation(spark, data_dir, work_dir, slots)
+    return after_deliveries(first, delivery_id, layout).panel()

@@ -9,6 +9,8 @@ from shelfcast.plans.features_sql import (
     PRICE_SERIES_STATS,
     SKUS_PER_PRICE_POINT,
 )
+from shelfcast.plans.ingest_sql import accepted_lines
+from shelfcast.plans.maintenance_sql import UPSERT_PRICE_REVISIONS
 
 PREPARE_DAILY_SALES = DAILY_SALES
 
@@ -58,3 +60,25 @@ JOIN ({LAGGED_SALES_FEATURES}) USING (store_id, sku_id, date, channel)
 JOIN ({PRICE_ENCODINGS}) USING (store_id, sku_id, channel)
 JOIN (SELECT * EXCLUDE (year, month) FROM ({CALENDAR_FEATURES})) USING (date)
 """
+
+
+def _with_delivered(feed: str, key: str = "") -> str:
+    delivered = f"SELECT * EXCLUDE (line_id) FROM ({accepted_lines(feed)})"
+    if not key:
+        return f"FROM main.{feed} UNION ALL {delivered}"
+    last = f"{delivered} QUALIFY line_id = max(line_id) OVER (PARTITION BY {key})"
+    return f"FROM main.{feed} ANTI JOIN ({delivered}) USING ({key}) UNION ALL ({last})"
+
+
+REFRESH_FEATURE_PANEL = f"""
+WITH shelf AS ({_with_delivered("sku_price_and_status", "store_id, sku_id, date")}),
+sku_price_and_status AS (
+  SELECT * EXCLUDE (revision_id)
+  FROM ({UPSERT_PRICE_REVISIONS.replace("sku_price_and_status", "shelf")})
+),
+sku_info AS ({_with_delivered("sku_info", "sku_id")}),
+store_weather AS ({_with_delivered("store_weather", "store_id, date")}),
+sku_prom AS ({_with_delivered("sku_prom")}),
+sku_sales AS ({_with_delivered("sku_sales")})
+{BUILD_FEATURE_PANEL}
+"""

@@ -13,6 +13,7 @@ from shelfcast.functions.stock_rules import ExponentialPolicy, LinearPolicy, Sto
 from shelfcast.operators import allocation, baskets, ensemble, lags, profit_allocation
 from shelfcast.operators.allocation import STATED_LIMITS, CapacityLimits
 from shelfcast.operators.demand import dated_lines
+from shelfcast.operators.grid import PlanGrid
 from shelfcast.operators.profit_allocation import HandlingCosts
 from shelfcast.operators.timeline import fill_period
 from shelfcast.session import checkpoint
@@ -41,12 +42,12 @@ def archived_stock(inputs: Inputs, policy: StockPolicy) -> DataFrame:
     return ensemble.mean_forecasts(inputs.forecasts()).withColumn("stock", policy.stock("forecast"))
 
 
-def archived_grid(
+def archived_cells(
     inputs: Inputs, period: Period, policy: StockPolicy, carry: Sequence[str] = ()
-) -> DataFrame:
-    """The archived stock on the grid of the archive's stores, before any allocation."""
-    grid = allocation.plan_grid(inputs.forecasts(), inputs.products(), period)
-    return allocation.lay_on_grid(archived_stock(inputs, policy).where(period.holds()), grid, carry)
+) -> tuple[PlanGrid, DataFrame]:
+    """The grid of the archive's stores, and the archived stock in it before any allocation."""
+    grid = PlanGrid(inputs.forecasts(), inputs.products(), period)
+    return grid, grid.cells(archived_stock(inputs, policy), carry)
 
 
 def _exported(plan: DataFrame, name: str, work_dir: str | None) -> DataFrame:
@@ -86,7 +87,8 @@ def stock_grid(
     policy: StockPolicy = ExponentialPolicy(),
 ) -> DataFrame:
     """Lay the stock of both channels onto the complete grid of stores, SKUs and days."""
-    return archived_grid(Inputs(spark, data_dir), period, policy)
+    grid, stock = archived_cells(Inputs(spark, data_dir), period, policy)
+    return grid.complete(stock)
 
 
 def back_stock_ranking(
@@ -98,8 +100,8 @@ def back_stock_ranking(
     limits: CapacityLimits = CapacityLimits(),
 ) -> DataFrame:
     """Explain the allocation: each SKU's rank for the back area, and the limits that it meets."""
-    stock = archived_grid(Inputs(spark, data_dir), period, policy)
-    return allocation.rank_back_stock(stock, limits)
+    grid, stock = archived_cells(Inputs(spark, data_dir), period, policy)
+    return allocation.rank_back_stock(grid.complete(stock), limits)
 
 
 def plan_from_forecasts(
@@ -112,7 +114,8 @@ def plan_from_forecasts(
     limits: CapacityLimits = CapacityLimits(),
 ) -> DataFrame:
     """Turn the stored member forecasts into front and back stock, and export the plan as CSV."""
-    plan = allocation.allocate(archived_grid(Inputs(spark, data_dir), period, policy), limits)
+    grid, stock = archived_cells(Inputs(spark, data_dir), period, policy)
+    plan = grid.complete(allocation.allocate(stock, limits))
     return _exported(plan, "archived_plan_csv", work_dir)
 
 
@@ -125,7 +128,8 @@ def plan_with_sku_share_limit(
     limits: CapacityLimits = STATED_LIMITS,
 ) -> DataFrame:
     """Allocate stock so that at most a fifth of a store's stocked SKUs are at the back."""
-    return allocation.allocate(archived_grid(Inputs(spark, data_dir), period, policy), limits)
+    grid, stock = archived_cells(Inputs(spark, data_dir), period, policy)
+    return grid.complete(allocation.allocate(stock, limits))
 
 
 def plan_audit(
@@ -136,8 +140,8 @@ def plan_audit(
     policy: StockPolicy = ExponentialPolicy(),
 ) -> DataFrame:
     """Check the five allocation rules per store and day, before and after both allocations."""
-    grid = archived_grid(Inputs(spark, data_dir), period, policy)
-    stock = grid.selectExpr("*", "x_k + x_m AS due_units")
+    _, cells = archived_cells(Inputs(spark, data_dir), period, policy)
+    stock = cells.selectExpr("*", "x_k + x_m AS due_units")
     plans = {
         "unallocated": stock,
         "allocated": allocation.allocate(stock),
@@ -160,7 +164,7 @@ def capacity_limit_sweep(
     unit_pcts: Sequence[int] = (20, 30, 40, 50),
 ) -> DataFrame:
     """Show how much stock each store would keep at the back under other SKU and unit limits."""
-    stock = archived_grid(Inputs(spark, data_dir), period, policy)
+    _, stock = archived_cells(Inputs(spark, data_dir), period, policy)
     return allocation.sweep_limits(stock, sku_limits, unit_pcts)
 
 
@@ -178,8 +182,8 @@ def moving_average_plan(
     inputs, horizon = Inputs(spark, data_dir), Period.starting(cutoff)
     averages = lags.lagged_sales(inputs.prices(), inputs.sales(), horizon, [window])
     stock = averages.withColumn("stock", policy.stock(lags.mean_column(window)))
-    grid = allocation.plan_grid(inputs.prices(), inputs.products(), horizon)
-    plan = allocation.allocate(allocation.lay_on_grid(stock, grid), limits)
+    grid = PlanGrid(inputs.prices(), inputs.products(), horizon)
+    plan = grid.complete(allocation.allocate(grid.cells(stock), limits))
     return _exported(plan, "moving_average_plan_csv", work_dir)
 
 
@@ -197,8 +201,10 @@ def allocate_by_cooccurrence(
     Only orders from before the plan's first day are used.
     """
     inputs = Inputs(spark, data_dir)
-    stock = checkpoint(archived_grid(inputs, period, policy, carry=["forecast"]))
-    return baskets.allocate_by_baskets(stock, inputs.sales(), period.start, limits, half_life_days)
+    grid, cells = archived_cells(inputs, period, policy, carry=["forecast"])
+    stock, sales = checkpoint(cells), inputs.sales()
+    plan = baskets.allocate_by_baskets(stock, sales, period.start, limits, half_life_days)
+    return grid.complete(plan)
 
 
 def allocate_for_max_profit(
@@ -223,7 +229,7 @@ def allocate_for_max_profit(
         .join(prices.withColumnRenamed("original_price", "price"), PAIR_DAY, "left")
         .join(profit_allocation.demand_dispersion(earlier_lines), SERIES, "left")
     )
-    grid = allocation.plan_grid(inputs.forecasts(), inputs.products(), period)
-    cells = allocation.lay_on_grid(stock, grid, carry=["forecast", "dispersion", "price"])
-    valued = profit_allocation.with_unit_gains(cells, costs)
-    return profit_allocation.allocate_for_gain(valued, limits)
+    grid = PlanGrid(inputs.forecasts(), inputs.products(), period)
+    cells = grid.cells(stock, carry=["forecast", "dispersion", "price"])
+    plan = profit_allocation.allocate_for_gain(cells, limits, costs)
+    return grid.complete(plan).fillna(0, ["expected_gain"])

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import sys
 import tempfile
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import Lock
 from typing import TypeVar
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -17,22 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.sources.files import SharedPath
+
 K = TypeVar("K")
 V = TypeVar("V")
 
-_JOINS_NEED_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 _PARTITION_COUNTS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
 )
 
-PANEL_SETTINGS = {
-    # Joins on pair, day and channel may then reuse inputs that are partitioned by pair.
-    _JOINS_NEED_ALL_KEYS: "false",
-    # Wider operators get code in small methods; fused, it would be too large for the JIT compiler.
-    "spark.sql.codegen.maxFields": "20",
-}
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -44,10 +35,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_settings_lock = Lock()
-# Per session, a stack of the settings that each open ``panel_settings`` block found.
-_open_blocks: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
-
 
 def session_builder(app_name: str = "shelfcast") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Results are the same in any session."""
@@ -81,6 +68,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class RollingCheckpoint:
+    """A series of checkpoints, each of which takes the place of the one before."""
+
+    def __init__(self) -> None:
+        self._files: SharedPath | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint ``rows``. What an earlier call returned can no longer be read."""
+        stored = checkpoint(rows)
+        self.close()
+        folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._files = SharedPath(rows.sparkSession, folder)
+        return stored
+
+    def close(self) -> None:
+        """Remove the files of the latest checkpoint of this series."""
+        if self._files:
+            self._files.remove()
+        self._files = None
+
+
 def send_with_tasks(module_name: str) -> None:
     """Send a module's functions along with their tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
@@ -112,26 +120,14 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(partition_count(rows.sparkSession), *keys)
 
 
-@contextmanager
-def panel_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply ``PANEL_SETTINGS`` to a session until the last thread inside such a block leaves it."""
-    with _settings_lock:
-        blocks = _open_blocks.setdefault(spark, [])
-        blocks.append({key: spark.conf.get(key) for key in PANEL_SETTINGS})
-        for key, value in PANEL_SETTINGS.items():
-            spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        with _settings_lock:
-            for key, value in blocks.pop().items():
-                spark.conf.set(key, value)
-
-
-def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition a join input by some of the join keys, if the session can make use of that."""
-    usable = rows.sparkSession.conf.get(_JOINS_NEED_ALL_KEYS).lower() == "false"
-    return spread(rows, keys) if usable else rows
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``. The caller's own session is left as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
 
 
 def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:

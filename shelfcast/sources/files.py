@@ -27,8 +27,9 @@ class SharedPath:
         """The number of names that lead from the root of the file system to here."""
         return self._system.makeQualified(self._path).depth()
 
-    def file_count(self) -> int:
-        return self._system.getContentSummary(self._path).getFileCount()
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if it is not a folder."""
@@ -38,10 +39,18 @@ class SharedPath:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def signature(self) -> str:
-        """Location, size and time of change: text that differs once the content is replaced."""
-        size = self._system.getContentSummary(self._path).getLength()
-        changed = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self.location}:{size}:{changed}"
+        """Text that differs once a file, at any depth, is added, removed, resized or rewritten."""
+        if not self.is_folder():
+            status = self._system.getFileStatus(self._path)
+            return f"{self.location}:{status.getLen()}:{status.getModificationTime()}"
+        # Spark lists the files in parallel, and opens none of them for these columns.
+        files = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        (digest,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{self.location}:{digest}"
+
+    def remove(self) -> None:
+        """Delete a folder with all its content. This is only for what the same run has made."""
+        self._system.delete(self._path, True)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

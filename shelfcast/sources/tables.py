@@ -3,26 +3,60 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.domain import Period
 from shelfcast.sources.files import SharedPath
-from shelfcast.sources.versions import VersionedFolder
+from shelfcast.sources.versions import Version, VersionedFolder
 
 _WHOLE = "whole"
+# The first day of the unit of time that holds a day.
+_UNIT_STARTS: dict[str, Callable[[date], date]] = {
+    "day": lambda day: day,
+    "week": lambda day: day - timedelta(day.weekday()),
+    "month": lambda day: day.replace(day=1),
+    "quarter": lambda day: date(day.year, day.month - (day.month - 1) % 3, 1),
+    "year": lambda day: date(day.year, 1, 1),
+}
 
 # The folder of each part, relative to the table.
 Parts = dict[str, str]
 
 
-def calendar_parts(column: str = "date", unit: str = "month") -> str:
-    """Split a table by ``day``, ``week``, ``month``, ``quarter`` or ``year`` of a date column."""
-    if unit not in ("day", "week", "month", "quarter", "year"):
-        raise ValueError(f"cannot split a table by {unit!r}")
-    return column if unit == "day" else f"trunc({column}, '{unit}')"
+@dataclass(frozen=True)
+class Layout:
+    """A table has a part for each ``unit`` of time and each of ``store_buckets`` groups of stores.
+
+    A part is the least that a change rewrites, so a large chain wants days and many buckets.
+    """
+
+    unit: str = "month"
+    store_buckets: int = 4
+
+    def __post_init__(self) -> None:
+        if self.unit not in _UNIT_STARTS or self.store_buckets < 1:
+            raise ValueError(f"cannot split a table by {self}")
+
+    def formula(self, column: str) -> str:
+        """The name of a row's part, which begins with the part's first day."""
+        start = f"date({column})" if self.unit == "day" else f"trunc({column}, '{self.unit}')"
+        if self.store_buckets == 1:
+            return start
+        return f"concat_ws('_', {start}, pmod(store_id, {self.store_buckets}))"
+
+    def overlaps(self, part: str, period: Period) -> bool:
+        """Whether a part can hold a day of ``period``."""
+        first = _UNIT_STARTS[self.unit](period.start or date.min)
+        return first <= date.fromisoformat(part[:10]) < (period.end or date.max)
+
+
+MONTHLY = Layout(store_buckets=1)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,13 +71,32 @@ class StoredTable:
     such as the last stream batch applied, are published in the same step as the rows, which is
     what lets a job apply a change exactly once.
 
-    ``split_by`` is the formula of a row's part. It must have few values, as months do, and no null.
+    ``layout`` splits the table by the column ``dated_by``, which must have no null. With
+    ``gather``, rows are shuffled into few files per part; without, each task writes its own. With
+    ``keep_versions``, this object removes what it wrote itself once that many later versions do
+    without it. It never removes anything else.
     """
 
-    def __init__(self, root: SharedPath, split_by: str | None = None) -> None:
+    def __init__(
+        self,
+        root: SharedPath,
+        layout: Layout | None = None,
+        dated_by: str = "date",
+        gather: bool = True,
+        keep_versions: int | None = None,
+    ) -> None:
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
         self.root = root
         self._versions = VersionedFolder(root)
-        self._split_by = split_by
+        self._layout, self._split_by = layout, layout and layout.formula(dated_by)
+        self._gather, self._keep_versions = gather, keep_versions
+        self._own_versions: list[Version] = []
+        self._own_folders: set[str] = set()
+
+    def through(self, spark: SparkSession) -> StoredTable:
+        """The same table, for another session to read."""
+        return StoredTable(SharedPath(spark, self.root.location), self._layout)
 
     def exists(self) -> bool:
         return self._versions.latest() is not None
@@ -63,6 +116,11 @@ class StoredTable:
         folders = [at for part, at in manifest["parts"].items() if parts is None or part in parts]
         return self._read(folders, StructType.fromJson(manifest["schema"]))
 
+    def during(self, period: Period) -> DataFrame:
+        """The rows whose ``date`` lies in ``period``. Only the parts that hold them are opened."""
+        parts = self._layout and [at for at in self.parts() if self._layout.overlaps(at, period)]
+        return self.read(parts).where(period.holds())
+
     def write(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the whole table, notes included."""
         self._publish(rows.schema, notes, lambda folder: self._write(rows, f"{folder}/rows"))
@@ -94,14 +152,14 @@ class StoredTable:
         self,
         changes: DataFrame,
         key: list[str],
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
         **notes: Any,
     ) -> None:
-        """Upsert ``changes``, which have one row per ``key``.
+        """Upsert ``changes``: they replace the stored rows of their keys.
 
-        ``combine`` gets changes together with the stored rows of the same keys, and reduces them
-        to one row per key. The other rows of a touched part are only copied, and changes that
-        open a new part are stored as they are.
+        With ``combine``, changes have one row per ``key``, and it reduces them together with the
+        stored rows of the same keys to one row each. The other rows of a touched part are only
+        copied, and changes that open a new part are stored as they are.
         """
         stored = self._parts_to_change()
 
@@ -112,7 +170,7 @@ class StoredTable:
                 return stored | incoming
             old = self._read([stored[part] for part in shared], changes.schema)
             new = self._read([incoming[part] for part in shared], changes.schema)
-            merged = combine(old.join(new, key, "left_semi").unionByName(new))
+            merged = combine(old.join(new, key, "left_semi").unionByName(new)) if combine else new
             rows = merged.unionByName(old.join(new, key, "left_anti"))
             others = {part: at for part, at in (stored | incoming).items() if part not in shared}
             return others | self._write(rows, f"{folder}/rows")
@@ -138,12 +196,23 @@ class StoredTable:
     def _publish(
         self, schema: StructType, notes: Mapping[str, Any], write: Callable[[str], Parts]
     ) -> None:
-        self._versions.publish(
+        version = self._versions.publish(
             lambda location: {"parts": write(location.rsplit("/", 1)[1])},
             schema=schema.jsonValue(),
             split_by=self._split_by,
             notes=notes,
         )
+        if self._keep_versions:
+            self._expire(version)
+
+    def _expire(self, latest: Version) -> None:
+        self._own_folders.add(latest.name)
+        self._own_versions = kept = [*self._own_versions, latest][-self._keep_versions :]
+        in_use = {at for version in kept for at in (version.name, *version.manifest["parts"].values())}
+        in_use |= {folder.split("/")[0] for folder in in_use}
+        for folder in sorted(self._own_folders - in_use):
+            (self.root / folder).remove()
+        self._own_folders &= in_use
 
     def _read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         spark, paths = self.root.spark, [f"{self.root.location}/{folder}" for folder in folders]
@@ -154,7 +223,11 @@ class StoredTable:
         if self._split_by is None:
             rows.write.parquet(target.location)
             return {_WHOLE: folder}
-        # Rebalancing gathers each part into few files, but splits a large part over many tasks.
-        labelled = rows.withColumn("part", F.expr(self._split_by)).hint("rebalance", "part")
+        labelled = rows.withColumn("part", F.expr(self._split_by))
+        if self._gather:
+            # Rebalancing gathers each part into few files, but splits a large part over many tasks.
+            labelled = labelled.hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(target.location)
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in target.names()}
+        parts = {name.removeprefix("part="): f"{folder}/{name}" for name in target.names()}
+        self._own_folders.update(parts.values())
+        return parts

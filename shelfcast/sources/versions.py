@@ -1,7 +1,7 @@
 """Results that appear all at once.
 
 Each write goes to a new numbered folder, and the folder counts only once its manifest is there.
-A stop therefore leaves the previous version in force, and nothing is overwritten or deleted.
+A stop therefore leaves the previous version in force, and nothing is overwritten.
 A result has one writer at a time.
 """
 
@@ -27,15 +27,22 @@ class Version:
     def name(self) -> str:
         return self.location.rsplit("/", 1)[1]
 
+    @property
+    def number(self) -> int:
+        return int(self.name[1:])
+
 
 class VersionedFolder:
     """A folder of the numbered versions of one result."""
 
     def __init__(self, root: SharedPath) -> None:
         self.root = root
+        self._published: Version | None = None
 
     def latest(self) -> Version | None:
         """The newest complete version, passing over folders that a stopped run left behind."""
+        if self._wrote_last():
+            return self._published
         for number in reversed(self._numbers()):
             folder = self._folder(number)
             manifest = folder / _MANIFEST
@@ -48,10 +55,16 @@ class VersionedFolder:
 
         The manifest holds ``entries`` and whatever entries ``write`` returns.
         """
-        folder = self._folder(max(self._numbers(), default=0) + 1)
+        last = self._published.number if self._wrote_last() else max(self._numbers(), default=0)
+        folder = self._folder(last + 1)
         manifest = {**entries, **(write(folder.location) or {})}
         (folder / _MANIFEST).publish_text(json.dumps(manifest))
-        return Version(folder.location, manifest)
+        self._published = Version(folder.location, manifest)
+        return self._published
+
+    def _wrote_last(self) -> bool:
+        """Whether no folder follows this object's own latest, which spares a writer the listing."""
+        return bool(self._published) and not self._folder(self._published.number + 1).exists()
 
     def _numbers(self) -> list[int]:
         return sorted(int(name[1:]) for name in self.root.names() if re.fullmatch(r"v\d+", name))

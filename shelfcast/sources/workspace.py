@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import shared_folder
 from shelfcast.sources.files import SharedPath
-from shelfcast.sources.tables import StoredTable
+from shelfcast.sources.tables import Layout, StoredTable
 from shelfcast.sources.versions import Version, VersionedFolder
 
 
@@ -48,17 +48,17 @@ class Workspace:
     def location(self, name: str) -> str:
         return f"{self.root.location}/{name}"
 
-    def table(self, name: str, split_by: str | None = None) -> StoredTable:
-        return StoredTable(self.root / name, split_by)
+    def table(self, name: str, layout: Layout | None = None, **options: Any) -> StoredTable:
+        return StoredTable(self.root / name, layout, **options)
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table ``name``, building and storing it first unless it is up to date."""
         return self.ensure_table(name, build).read()
 
     def ensure_table(
-        self, name: str, build: Callable[[], DataFrame], split_by: str | None = None
+        self, name: str, build: Callable[[], DataFrame], layout: Layout | None = None, **options: Any
     ) -> StoredTable:
-        table = self.table(name, split_by)
+        table = self.table(name, layout, **options)
         if table.notes().get("basis") != self.basis:
             table.write(build(), basis=self.basis)
         return table

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -13,19 +14,35 @@ from shelfcast.sources.workspace import Workspace
 _PIECES_PER_BATCH = 4
 
 
-def stream_table(inputs: Inputs, name: str, workspace: Workspace, batches: int) -> DataFrame:
-    """Stream an input with its declared schema, taking what is there in about ``batches`` steps.
+@dataclass(frozen=True)
+class Pace:
+    """Take what has landed in about ``batches`` steps, or in more if one would exceed ``max_bytes``.
+
+    A stream's tables keep the last ``keep_versions`` versions of a run; None keeps them all.
+    """
+
+    batches: int = 3
+    max_bytes: int = 16 << 30
+    keep_versions: int | None = 10
+
+    def __post_init__(self) -> None:
+        if min(self.batches, self.max_bytes) < 1:
+            raise ValueError("a stream needs at least one batch, of at least one byte")
+
+
+def stream_table(inputs: Inputs, name: str, workspace: Workspace, pace: Pace) -> DataFrame:
+    """Stream an input with its declared schema. A file is never divided between batches.
 
     A folder is streamed in place, so a later run takes up the files that have landed since. A
     table in a single file is first cut into pieces in the workspace, once, and then replayed.
     """
-    if batches < 1:
-        raise ValueError("a stream needs at least one batch")
     folder = inputs.locate(name)
     if not folder.is_folder():
+        batches = max(pace.batches, math.ceil(folder.size() / pace.max_bytes))
         folder = _cut_into_pieces(inputs, name, workspace, batches * _PIECES_PER_BATCH)
-    files_per_batch = max(math.ceil(folder.file_count() / batches), 1)
-    reader = inputs.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # Half a piece to spare lets files of slightly unequal size fill a batch.
+    share = math.ceil(folder.size() / pace.batches * (1 + 0.5 / _PIECES_PER_BATCH))
+    reader = inputs.spark.readStream.option("maxBytesPerTrigger", min(share or 1, pace.max_bytes))
     return with_declared_format(reader, name, folder.location).load(folder.location)
 
 

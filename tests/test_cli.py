@@ -24,7 +24,9 @@ def parse(line: str):
 def test_options_become_the_jobs_keyword_arguments():
     run = parse("raw_inputs_to_plan data --cutoff 2024-01-05 --settings full,rounds=500")
     assert (run.cutoff, run.settings) == (date(2024, 1, 5), replace(FULL, rounds=500))
-    assert not parse("forecast_horizon data --settings bounded_steps=false").settings.bounded_steps
+    assert parse("forecast_horizon data --settings bounded_steps=true").settings.bounded_steps
+    run = parse("raw_inputs_to_plan data --stores 3,4 --files 1 --slots 5")
+    assert (run.stores, run.files, run.slots, run.settings) == ((3, 4), 1, 5, FULL)
     plan = parse(
         "plan_from_forecasts data --policy linear,beta=2 --period start=2024-01-01,end=2024-01-08"
         " --limits max_back_skus=none,max_back_sku_pct=25"

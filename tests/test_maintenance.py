@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.plans import maintenance
+from shelfcast.plans import ingest, maintenance, preparation
 from shelfcast.plans.features_sql import LAGGED_SALES_FEATURES
+from shelfcast.sources.schemas import DELIVERY, SCHEMAS
 from shelfcast.sources.tables import StoredTable
 from shelfcast.sources.workspace import Workspace
-from tests.building import day, delivered, values, write_tables
+from tests.building import arrow_table, day, delivered, values, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 SALE = (1, 1, 1, datetime(2023, 1, 1, 9), 2.0, 1)
+REVISION = (1, 1, 1, day(2), 1, 1, 7.0, False, datetime(2023, 2, 1))
 LATE_LINE = "7,1,1,2023-01-01 10:00:00,3,1"
 
 
@@ -40,28 +43,65 @@ def test_an_older_correction_that_comes_later_loses(spark, tmp_path, work_dir):
     assert upsert("older", *older) == [(day(2), 7), (day(3), 6)]
 
 
-def test_a_file_counts_once_but_its_name_may_come_again(spark, tmp_path, work_dir):
-    def merge(delivery, lines):
-        data = write_tables(tmp_path / delivery, sku_sales=[SALE], csv_lines=lines)
-        table = maintenance.merge_late_sales(spark, data, work_dir=work_dir)
+def test_new_base_rows_are_taken_in_under_the_earlier_corrections(spark, tmp_path, work_dir):
+    def upsert(days, revisions):
+        shelf = [(1, 1, day(number), 1, 1, 5.0) for number in days]
+        data = write_tables(tmp_path / "data", sku_price_and_status=shelf, price_revisions=revisions)
+        table = maintenance.upsert_price_revisions(spark, data, work_dir=work_dir)
+        return values(table, "original_price")
+
+    assert upsert([1, 2], [REVISION]) == [5, 7]
+    assert upsert([1, 2, 3, 4], []) == [5, 7, 5, 5]
+
+
+def test_a_resent_line_replaces_itself_and_a_new_one_is_added(spark, tmp_path, work_dir):
+    def merge(*texts, base=(SALE,), **options):
+        data = write_tables(tmp_path / "data", sku_sales=base, csv_lines=delivered("sku_sales", texts))
+        table = maintenance.merge_late_sales(spark, data, work_dir=work_dir, **options)
         return values(table, "quantity", "late_lines")
 
-    assert merge("first", delivered("sku_sales", [LATE_LINE] * 2)) == [(8, 2)]
-    assert merge("resent", delivered("sku_sales", [LATE_LINE] * 2, first_id=50)) == [(8, 2)]
-    assert merge("next", delivered("sku_sales", [LATE_LINE], first_id=90)) == [(11, 3)]
-    assert merge("first again", delivered("sku_sales", [LATE_LINE] * 2)) == [(11, 3)]
+    other = "8,1,1,2023-01-01 11:00:00,{},1".format
+    assert merge(LATE_LINE, LATE_LINE, other("ten")) == [(8, 2)]
+    assert merge(f"{LATE_LINE}\r", LATE_LINE.replace(",3,", ',"3.0",'), other(10)) == [(18, 3)]
+    assert merge(other(20)) == [(28, 3)]
+    assert merge(LATE_LINE, delivery_id="next week") == [(31, 4)]
+    assert merge(base=[SALE, SALE]) == [(33, 4)]
 
 
-def test_a_stop_after_listing_a_file_does_not_lose_it(spark, tmp_path, work_dir, monkeypatch):
+def test_a_stop_after_loading_a_file_does_not_lose_it(spark, tmp_path, work_dir, monkeypatch):
     data = write_tables(tmp_path, sku_sales=[SALE], csv_lines=delivered("sku_sales", [LATE_LINE]))
+    merge = StoredTable.merge
 
-    def stop(*_, **__):
+    def merge_then_stop(*arguments, **notes):
+        merge(*arguments, **notes)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "merge", stop)
+        patch.setattr(StoredTable, "merge", merge_then_stop)
         maintenance.merge_late_sales(spark, data, work_dir=work_dir)
     assert values(maintenance.merge_late_sales(spark, data, work_dir=work_dir), "quantity") == [5]
+    corrected = delivered("sku_sales", [LATE_LINE.replace(",3,", ",1,")])
+    pq.write_table(arrow_table(SCHEMAS[DELIVERY], corrected), tmp_path / f"{DELIVERY}.parquet")
+    assert values(maintenance.merge_late_sales(spark, data, work_dir=work_dir), "quantity") == [3]
+
+
+def test_two_deliveries_and_a_revision_all_reach_the_panel(spark, tmp_path, work_dir, caplog):
+    base = {
+        "sku_sales": [SALE],
+        "sku_price_and_status": [(1, 1, day(1), 1, 1, 5.0)],
+        "sku_prom": [(1, 1, day(1), number, 1, 1, 1, None, 0.1, 1) for number in range(1, 7)],
+    }
+    lines = delivered("sku_sales", [LATE_LINE])
+    first = write_tables(tmp_path / "first", csv_lines=lines, price_revisions=[REVISION], **base)
+    ingest.csv_delivery_load(spark, first, work_dir=work_dir)
+    maintenance.upsert_price_revisions(spark, first, work_dir=work_dir)
+
+    lines = delivered("sku_price_and_status", [f"1,1,{day(number)},1,1,6" for number in (2, 3)])
+    second = write_tables(tmp_path / "second", csv_lines=lines, **base)
+    panel = preparation.refresh_feature_panel(spark, second, work_dir=work_dir, slots=4)
+    found = values(panel.where("channel = 1"), "quantity", "original_price", "promotion_id_3")
+    assert found == [(5, 5, 4), (0, 7, 0), (0, 6, 0)]
+    assert "2 promotion rows found no slot" in caplog.text
 
 
 def test_appended_features_add_up_to_the_whole_table(spark, tiny_tables, work_dir):

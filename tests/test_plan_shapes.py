@@ -7,11 +7,11 @@ import re
 import pytest
 
 from shelfcast.cli import jobs
-from shelfcast.operators.panel import feature_panel
+from shelfcast.domain import CUTOFF, Period
+from shelfcast.operators.panel import PANEL_SETTINGS
 from shelfcast.operators.promotions import widen_promotions
-from shelfcast.plans import evaluation, features, insights, stocking
-from shelfcast.plans.preparation import open_preparation
-from shelfcast.session import PANEL_SETTINGS, panel_settings
+from shelfcast.plans import estimates, evaluation, features, ingest, insights, stocking
+from shelfcast.plans.preparation import merge_panel, open_preparation
 from shelfcast.sources.inputs import Inputs
 
 READ_ONLY_JOBS = [job for job in jobs().values() if "work_dir" not in (job.__kwdefaults__ or {})]
@@ -30,6 +30,11 @@ def plan_of(spark, capsys):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture(scope="module")
+def shared_work(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("work"))
+
+
 def shuffle_keys(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
 
@@ -41,16 +46,33 @@ def test_no_job_needs_a_broadcast_or_a_nested_loop(spark, tiny_tables, plan_of,
     assert ("InPandas" in plan) == (job in WITH_PYTHON_TASKS)
 
 
-def test_the_widening_panel_rows_are_never_shuffled(spark, tiny_tables, plan_of):
-    preparation = open_preparation(spark, tiny_tables, None)
+def test_the_widening_panel_rows_are_never_shuffled(spark, tiny_tables, shared_work, plan_of):
+    preparation = open_preparation(spark, tiny_tables, shared_work)
     before = {key: spark.conf.get(key) for key in PANEL_SETTINGS}
-    with panel_settings(spark):
-        plan = plan_of(feature_panel(preparation.stages(), preparation.encodings()))
+    plan = plan_of(preparation.build_panel())
     assert not [keys for keys in shuffle_keys(plan) if "channel" in keys]
     assert shuffle_keys(plan).count("store_id, sku_id") == 4
     assert {key: spark.conf.get(key) for key in PANEL_SETTINGS} == before
 
 
+def test_channels_are_expanded_after_the_last_shuffle(spark, tiny_tables, shared_work, plan_of):
+    plan = plan_of(merge_panel(spark, tiny_tables, work_dir=shared_work))
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
+
+
+def test_the_horizon_opens_only_its_own_month_of_the_panel(spark, tiny_tables, shared_work):
+    files = open_preparation(spark, tiny_tables, shared_work).panel(Period(CUTOFF)).inputFiles()
+    assert files and all("/part=2023-09-01/" in file for file in files)
+
+
+def test_no_order_lines_are_shuffled_by_sku_alone(spark, tiny_tables, plan_of):
+    assert "sku_id" not in shuffle_keys(plan_of(estimates.approx_distinct_orders(spark, tiny_tables)))
+    steps = plan_of(ingest.input_quality_report(spark, tiny_tables)).splitlines()
+    for step, below in zip(steps, steps[1:]):
+        if shuffle_keys(step) == ["sku_id"]:
+            assert "partial_sum" in below or "AS listed" in below
+
+
 def test_rolling_features_shuffle_nothing_after_the_days_are_filled(spark, tiny_tables, plan_of):
     plan = plan_of(features.lagged_sales_features(spark, tiny_tables))
     assert "Exchange" not in plan[: plan.index("Generate explode")]
@@ -60,6 +82,7 @@ def test_allocation_runs_on_a_single_partitioning(spark, tiny_tables, plan_of):
     plan = plan_of(stocking.plan_with_sku_share_limit(spark, tiny_tables))
     assert shuffle_keys(plan[: plan.index("Union")]) == ["store_id, date"]
     assert plan.count("Window ") == 1
+    assert plan.index("array_except") < plan.index("Exchange"), "empty cells must be made last"
 
 
 def test_promotions_are_limited_before_the_shuffle(spark, tiny_tables, plan_of):

@@ -11,14 +11,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfcast.domain import ENSEMBLE, MEMBERS
+from shelfcast.domain import ENSEMBLE, MEMBERS, Period
 from shelfcast.operators.narrowing import numeric_ranges
-from shelfcast.plans import ingest, stocking
+from shelfcast.plans import ingest, preparation, stocking
 from shelfcast.session import shared_folder
 from shelfcast.sources import exports
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import FEEDS, SCHEMAS
-from shelfcast.sources.tables import calendar_parts
+from shelfcast.sources.tables import MONTHLY, Layout
 from shelfcast.sources.workspace import Workspace
 from tests.building import day, delivered, frame, values
 from tests.comparing import assert_same_rows, open_tables
@@ -65,7 +65,7 @@ def test_delivered_files_become_numbered_lines_even_when_split(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, work_dir):
-    table = Workspace.open(spark, work_dir).table("amounts", calendar_parts())
+    table = Workspace.open(spark, work_dir).table("amounts", MONTHLY)
     table.write(frame(spark, AMOUNTS, [(day(1), 1), (day(40), 2)]))
     before = table.parts()
     table.merge(frame(spark, AMOUNTS, [(day(40), 5), (day(70), 3)]), ["date"], summed)
@@ -74,15 +74,45 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, work_dir):
     assert sorted(table.last_written_parts()) == ["2023-02-01", "2023-03-01"]
 
 
+def test_one_change_rewrites_one_bucket_and_only_own_history_expires(spark, work_dir):
+    def rows(*stores):
+        return frame(spark, f"store_id long, {AMOUNTS}", [(store, day(1), 1) for store in stores])
+
+    Workspace.open(spark, work_dir).table("amounts", Layout()).write(rows(-1, 0, 1, 2))
+    table = Workspace.open(spark, work_dir).table("amounts", Layout(), keep_versions=1)
+    for stores in [(0, 1), (1,), (1,)]:
+        table.merge(rows(*stores), ["store_id", "date"])
+    assert table.last_written_parts() == ["2023-01-01_1"] and table.read().count() == 4
+    left = sorted(path.parts[-3] for path in Path(work_dir).glob("amounts/*/*/part=*"))
+    assert left == ["v000001"] * 4 + ["v000002", "v000004"]
+
+
+@pytest.mark.parametrize("unit", ["day", "week", "month", "quarter", "year"])
+def test_reading_a_period_loses_no_row_in_any_layout(spark, work_dir, unit):
+    table = Workspace.open(spark, work_dir).table("amounts", Layout(unit, 1))
+    table.write(frame(spark, AMOUNTS, [(day(n), n) for n in (-9, 52, 53, 54, 55, 400)]))
+    rows = table.during(Period(day(53), day(55)))
+    assert values(rows, "amount") == [53, 54] and len(rows.inputFiles()) <= 2
+
+
+def test_an_edit_that_keeps_a_files_size_is_noticed(spark, tmp_path, work_dir):
+    file = tmp_path / "sku_sales.csv" / "a.csv"
+    file.parent.mkdir()
+    for quantity in (3, 9):
+        file.write_text(f"{','.join(SCHEMAS['sku_sales'].names)}\n1,1,1,{day(1)} 09:00:00,{quantity},1")
+        sales = preparation.prepare_daily_sales(spark, tmp_path, work_dir=work_dir)
+        assert values(sales, "quantity") == [quantity]
+
+
 def test_a_table_cannot_be_merged_into_under_another_split(spark, work_dir):
     workspace, rows = Workspace.open(spark, work_dir), frame(spark, AMOUNTS, [(day(2), 1)])
-    workspace.table("amounts", calendar_parts()).write(rows)
+    workspace.table("amounts", MONTHLY).write(rows)
     with pytest.raises(ValueError, match="is split by"):
-        workspace.table("amounts", calendar_parts(unit="day")).merge(rows, ["date"], summed)
+        workspace.table("amounts", Layout("day", 1)).merge(rows, ["date"], summed)
 
 
 def test_a_failed_merge_leaves_the_old_table_and_can_be_repeated(spark, work_dir):
-    table = Workspace.open(spark, work_dir).table("amounts", calendar_parts(unit="day"))
+    table = Workspace.open(spark, work_dir).table("amounts", Layout("day", 1))
     table.write(frame(spark, AMOUNTS, [(day(1), 1), (day(2), 2)]), step=1)
     changes = frame(spark, AMOUNTS, [(day(1), 10), (day(2), 10)])
 
@@ -124,7 +154,7 @@ def test_a_delivery_ends_up_in_typed_tables_and_the_quarantine(spark, awkward_ta
         workspace = Workspace.open(spark, work_dir)
         for feed in FEEDS:
             loaded = workspace.table(f"loaded/{feed}").read()
-            assert loaded.schema == SCHEMAS[feed]
+            assert loaded.select(*SCHEMAS[feed].names).schema == SCHEMAS[feed]
             assert loaded.count() == counts.accepted[counts.feed == feed].sum() > 0
         rejected = counts.malformed.sum() + counts.missing_key.sum()
         assert workspace.table("quarantine").read().count() == rejected

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from shelfcast.plans import live, live_sql
 from shelfcast.sources.schemas import REVISIONS, SALES, SCHEMAS
 from shelfcast.sources.tables import StoredTable
+from shelfcast.streaming.sources import Pace
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -58,6 +59,17 @@ def test_errors_are_reported_before_any_line_has_landed(spark, awkward_tables, t
 
 def test_a_single_file_is_replayed_in_several_batches(spark, tiny_tables, tables, work_dir):
     live.stream_price_revisions(spark, tiny_tables, work_dir=work_dir)
-    assert len(list(Path(work_dir).glob("*/checkpoint/commits/[0-9]*"))) == live.BATCHES
+    assert len(list(Path(work_dir).glob("*/checkpoint/commits/[0-9]*"))) == Pace().batches
     with pytest.raises(ValueError, match="changed under a running stream"):
         live.stream_price_revisions(spark, tables, work_dir=work_dir)
+
+
+def test_batches_are_bounded_in_bytes_and_old_versions_expire(spark, tiny_tables, tmp_path, work_dir):
+    landing = with_landing_folder(tiny_tables, REVISIONS, tmp_path / "data")
+    rows = pq.read_table(Path(tiny_tables, f"{REVISIONS}.parquet"))[:1]
+    for number in range(4):
+        pq.write_table(rows, landing / f"{number}.parquet")
+    pace = Pace(batches=1, max_bytes=(landing / "0.parquet").stat().st_size, keep_versions=2)
+    winners = live.stream_price_revisions(spark, str(landing.parent), work_dir=work_dir, pace=pace)
+    assert winners.count() == 1
+    assert sorted(path.name for path in Path(work_dir).glob("*/winners/*")) == ["v000003", "v000004"]
