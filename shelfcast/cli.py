@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from functools import partial
@@ -34,6 +34,8 @@ from shelfcast.plans import (
 )
 from shelfcast.session import session_builder
 
+Job = Callable[..., DataFrame]
+
 _JOB_MODULES = (
     forecasting,
     ingest,
@@ -56,7 +58,7 @@ _PRESETS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Job]:
     """Every job by name."""
     return {name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__}
 
@@ -94,10 +96,10 @@ def _checked_option(name: str, default: Any, text: str) -> Any:
         raise argparse.ArgumentTypeError(f"{text!r}: {error}") from error
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -106,18 +108,22 @@ def build_parser() -> argparse.ArgumentParser:
             flag = "--" + option.replace("_", "-")
             if option == "work_dir":
                 command.add_argument(flag, help="folder for stored results; reuse it to continue")
+            elif option.endswith("_dir"):
+                command.add_argument(flag, help="a folder")
             elif not callable(default):
                 read = partial(_checked_option, option, default)
                 command.add_argument(flag, type=read, default=default, help=f"default: {default}")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default those of the retail chain."""
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    result = jobs()[name](session_builder(f"shelfcast {name}").getOrCreate(), **options)
+    result = offered[name](session_builder(f"shelfcast {name}").getOrCreate(), **options)
     if output:
         result.write.parquet(output)
     else:

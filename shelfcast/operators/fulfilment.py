@@ -50,6 +50,7 @@ def _with_earlier_demand(items: DataFrame, plan: DataFrame) -> DataFrame:
         return f"coalesce(sum({name}) {over(keys, order, _BEFORE)}, 0)"
 
     demands = ("in_store", "online")
+    opening = {f"opening_{name}": before(PAIR_DAY, "quarter_hour", name) for name in demands}
     openings = (
         items.groupBy(*_SLICE)
         .agg(*named(**{name: f"sum({name})" for name in demands}))
@@ -57,7 +58,7 @@ def _with_earlier_demand(items: DataFrame, plan: DataFrame) -> DataFrame:
         .select(
             *_SLICE,
             *named(x_k="coalesce(x_k, 0)", x_m="coalesce(x_m, 0)"),
-            *named(**{f"opening_{name}": before(PAIR_DAY, "quarter_hour", name) for name in demands}),
+            *named(**opening),
         )
     )
     in_turn = "order_time, order_id, channel"

@@ -53,6 +53,10 @@ class PlanGrid:
             return rows.join(self._skus, "sku_id", "left_semi")
         return rows.where(f"sku_id IN ({', '.join(map(str, self._catalogue)) or 'NULL'})")
 
+    def of_its_stores(self, rows: DataFrame) -> DataFrame:
+        """The rows whose store and day are on the grid."""
+        return rows.join(self._store_days, STORE_DAY, "left_semi")
+
     def cells(self, stock: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The cells that have a row in ``stock``, with each channel's stock in its area.
 

@@ -53,13 +53,14 @@ def merge_stages(
     Both channels' sales and promotions are joined side by side, and the rows are doubled only
     after the last shuffle. ``arrange`` may partition the large inputs of those joins.
     """
-    merged = arrange(
-        stages.prices.join(stages.products, "sku_id", "left").join(stages.weather, STORE_DAY, "left")
-    )
+    described = stages.prices.join(stages.products, "sku_id", "left")
+    merged = arrange(described.join(stages.weather, STORE_DAY, "left"))
     values = {name: name for name in (*PRICE_FEATURES, *PRODUCT_CODES, *WEATHER_FEATURES)}
     for table in (stages.daily_sales, stages.promotions.drop("overflow_rows")):
         names = [name for name in table.columns if name not in PANEL_KEY]
-        cells = {f"{n}_in_{c}": f"max(if(channel = {c}, {n}, NULL))" for n in names for c in CHANNELS}
+        cells = {
+            f"{n}_in_{c}": f"max(if(channel = {c}, {n}, NULL))" for n in names for c in CHANNELS
+        }
         side_by_side = arrange(table).groupBy(*PAIR_DAY).agg(*named(**cells))
         merged = merged.join(side_by_side, sort_order(PAIR_DAY), "left")
         for name in names:

@@ -89,11 +89,15 @@ def _curves(rows: pd.DataFrame) -> Curves:
 
     all_at_front = value(np.zeros(len(rows)))
     kinds = np.unique(np.column_stack(list(values.values())), axis=0, return_inverse=True)[1]
-    return Curves(lambda back: value(back) - all_at_front, np.maximum(values["total"] - 1, 0), kinds)
+    return Curves(
+        lambda back: value(back) - all_at_front, np.maximum(values["total"] - 1, 0), kinds
+    )
 
 
 def _solve_store_day(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("sku_id")
     curves = _curves(rows)
     back = best_back_stock(curves, rows["slots"].iat[0], rows["units"].iat[0])
-    return rows[PAIR_DAY].assign(x_k=rows["total"] - back, x_m=back, expected_gain=curves.worth(back))
+    return rows[PAIR_DAY].assign(
+        x_k=rows["total"] - back, x_m=back, expected_gain=curves.worth(back)
+    )

@@ -146,7 +146,8 @@ GROUP BY ALL
 REPLAY_ORDER_FULFILMENT = f"""
 WITH items AS (
   SELECT store_id, order_time::DATE AS date, order_id, channel, sku_id, sum(quantity) AS wanted,
-         min(min(order_time)) OVER (PARTITION BY store_id, order_time::DATE, order_id, channel) AS at_time
+         min(min(order_time)) OVER (PARTITION BY store_id, order_time::DATE, order_id, channel)
+           AS at_time
   FROM sku_sales
   WHERE channel IN (1, 2) AND sku_id IS NOT NULL AND quantity > 0 AND order_time::DATE {_ARCHIVED}
   GROUP BY store_id, order_time::DATE, order_id, channel, sku_id

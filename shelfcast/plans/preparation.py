@@ -98,7 +98,7 @@ class Preparation:
         return self.based_on(schemas.WEATHER).ensure_table("weather", rows.distinct)
 
     def stored(self, spark: SparkSession, period: Period, *more: str) -> dict[str, DataFrame]:
-        """The five stages, and ``more``, as ``spark`` reads them. Dated ones are cut to ``period``."""
+        """The five stages, and ``more``, as ``spark`` reads them for ``period``."""
 
         def read(name: str) -> DataFrame:
             table = getattr(self, name)().through(spark)

@@ -6,10 +6,12 @@ import sys
 import tempfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -126,7 +128,9 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     inherited = session.conf.getAll
     for key, value in (spark.conf.getAll | dict(settings)).items():
         if inherited.get(key) != value:
-            session.conf.set(key, value)
+            # Settings of the whole application cannot be made here, and need not be.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     return session
 
 

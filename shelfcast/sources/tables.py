@@ -208,7 +208,9 @@ class StoredTable:
     def _expire(self, latest: Version) -> None:
         self._own_folders.add(latest.name)
         self._own_versions = kept = [*self._own_versions, latest][-self._keep_versions :]
-        in_use = {at for version in kept for at in (version.name, *version.manifest["parts"].values())}
+        in_use = {
+            at for version in kept for at in (version.name, *version.manifest["parts"].values())
+        }
         in_use |= {folder.split("/")[0] for folder in in_use}
         for folder in sorted(self._own_folders - in_use):
             (self.root / folder).remove()

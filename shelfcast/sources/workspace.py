@@ -56,7 +56,11 @@ class Workspace:
         return self.ensure_table(name, build).read()
 
     def ensure_table(
-        self, name: str, build: Callable[[], DataFrame], layout: Layout | None = None, **options: Any
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        layout: Layout | None = None,
+        **options: Any,
     ) -> StoredTable:
         table = self.table(name, layout, **options)
         if table.notes().get("basis") != self.basis:

@@ -16,7 +16,7 @@ _PIECES_PER_BATCH = 4
 
 @dataclass(frozen=True)
 class Pace:
-    """Take what has landed in about ``batches`` steps, or in more if one would exceed ``max_bytes``.
+    """Take what has landed in about ``batches`` steps, each of at most ``max_bytes``.
 
     A stream's tables keep the last ``keep_versions`` versions of a run; None keeps them all.
     """

@@ -46,7 +46,9 @@ def test_an_older_correction_that_comes_later_loses(spark, tmp_path, work_dir):
 def test_new_base_rows_are_taken_in_under_the_earlier_corrections(spark, tmp_path, work_dir):
     def upsert(days, revisions):
         shelf = [(1, 1, day(number), 1, 1, 5.0) for number in days]
-        data = write_tables(tmp_path / "data", sku_price_and_status=shelf, price_revisions=revisions)
+        data = write_tables(
+            tmp_path / "data", sku_price_and_status=shelf, price_revisions=revisions
+        )
         table = maintenance.upsert_price_revisions(spark, data, work_dir=work_dir)
         return values(table, "original_price")
 
@@ -56,7 +58,9 @@ def test_new_base_rows_are_taken_in_under_the_earlier_corrections(spark, tmp_pat
 
 def test_a_resent_line_replaces_itself_and_a_new_one_is_added(spark, tmp_path, work_dir):
     def merge(*texts, base=(SALE,), **options):
-        data = write_tables(tmp_path / "data", sku_sales=base, csv_lines=delivered("sku_sales", texts))
+        data = write_tables(
+            tmp_path / "data", sku_sales=base, csv_lines=delivered("sku_sales", texts)
+        )
         table = maintenance.merge_late_sales(spark, data, work_dir=work_dir, **options)
         return values(table, "quantity", "late_lines")
 

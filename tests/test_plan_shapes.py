@@ -66,7 +66,9 @@ def test_the_horizon_opens_only_its_own_month_of_the_panel(spark, tiny_tables, s
 
 
 def test_no_order_lines_are_shuffled_by_sku_alone(spark, tiny_tables, plan_of):
-    assert "sku_id" not in shuffle_keys(plan_of(estimates.approx_distinct_orders(spark, tiny_tables)))
+    assert "sku_id" not in shuffle_keys(
+        plan_of(estimates.approx_distinct_orders(spark, tiny_tables))
+    )
     steps = plan_of(ingest.input_quality_report(spark, tiny_tables)).splitlines()
     for step, below in zip(steps, steps[1:]):
         if shuffle_keys(step) == ["sku_id"]:

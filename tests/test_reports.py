@@ -29,7 +29,9 @@ def chain(tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("chain"),
         sku_info=[(1, 10, 20, 30, 40)],
-        sku_price_and_status=[(1, 1, august(on), 1, stocked, price) for on, stocked, price in shelf],
+        sku_price_and_status=[
+            (1, 1, august(on), 1, stocked, price) for on, stocked, price in shelf
+        ],
         sku_sales=[(on, 1, 1, datetime(2023, 8, on, 12), units, 1) for on, units in sold],
         sku_prom=[(1, 1, august(5), campaign, 1, 1, 2, None, 0.1, 1) for campaign in (7, 8)],
         store_weather=[(1, august(on), 1, 20.0, 28.0) for on in (1, 5)],
@@ -52,7 +54,7 @@ CASES = [
     (
         insights.category_revenue_totals,
         "depth IN (0, 2)",
-        [(august(1), 0, -1, -1, -1, 6, 1, 15, 36), (august(1), 2, 10, 20, -1, 6, 1, 15, 6 * 2 + 8 * 3)],
+        [(august(1), 0, -1, -1, -1, 6, 1, 15, 36), (august(1), 2, 10, 20, -1, 6, 1, 15, 12 + 24)],
     ),
     (
         evaluation.accuracy_by_lead_day,

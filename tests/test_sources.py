@@ -99,7 +99,9 @@ def test_an_edit_that_keeps_a_files_size_is_noticed(spark, tmp_path, work_dir):
     file = tmp_path / "sku_sales.csv" / "a.csv"
     file.parent.mkdir()
     for quantity in (3, 9):
-        file.write_text(f"{','.join(SCHEMAS['sku_sales'].names)}\n1,1,1,{day(1)} 09:00:00,{quantity},1")
+        file.write_text(
+            f"{','.join(SCHEMAS['sku_sales'].names)}\n1,1,1,{day(1)} 09:00:00,{quantity},1"
+        )
         sales = preparation.prepare_daily_sales(spark, tmp_path, work_dir=work_dir)
         assert values(sales, "quantity") == [quantity]
 

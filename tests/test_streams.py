@@ -64,7 +64,9 @@ def test_a_single_file_is_replayed_in_several_batches(spark, tiny_tables, tables
         live.stream_price_revisions(spark, tables, work_dir=work_dir)
 
 
-def test_batches_are_bounded_in_bytes_and_old_versions_expire(spark, tiny_tables, tmp_path, work_dir):
+def test_batches_are_bounded_in_bytes_and_old_versions_expire(
+    spark, tiny_tables, tmp_path, work_dir
+):
     landing = with_landing_folder(tiny_tables, REVISIONS, tmp_path / "data")
     rows = pq.read_table(Path(tiny_tables, f"{REVISIONS}.parquet"))[:1]
     for number in range(4):
@@ -72,4 +74,6 @@ def test_batches_are_bounded_in_bytes_and_old_versions_expire(spark, tiny_tables
     pace = Pace(batches=1, max_bytes=(landing / "0.parquet").stat().st_size, keep_versions=2)
     winners = live.stream_price_revisions(spark, str(landing.parent), work_dir=work_dir, pace=pace)
     assert winners.count() == 1
-    assert sorted(path.name for path in Path(work_dir).glob("*/winners/*")) == ["v000003", "v000004"]
+    assert sorted(path.name for path in Path(work_dir).glob("*/winners/*")) == [
+        "v000003", "v000004"
+    ]
