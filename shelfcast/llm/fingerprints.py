@@ -86,8 +86,10 @@ def _subtract(table: Column, other: Column) -> Column:
 
 
 def _lone_digests(table: Column, count: int) -> Column:
-    alone = F.filter(table, lambda c: (c["count"] == count) & (c["check"] == _checksum(c["digest"])))
-    return F.array_distinct(alone["digest"])
+    def holds_one(cell: Column) -> Column:
+        return (cell["count"] == count) & (cell["check"] == _checksum(cell["digest"]))
+
+    return F.array_distinct(F.filter(table, holds_one)["digest"])
 
 
 def _changes(removed: Column, added: Column) -> Column:

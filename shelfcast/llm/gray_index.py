@@ -41,7 +41,7 @@ class GrayIndex:
         self.levels.insert(0, (ones | zeros, ones))
 
     def close_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Input positions of each pair within ``max_distance``, once, in batches of bounded size."""
+        """Input positions of each pair within ``max_distance``, once, in bounded batches."""
         count, leaf_level = len(self._sorted), len(self.levels) - 1
         # Every fingerprint agrees with the root, so all searches start there at distance 0.
         at_root = np.zeros(count, np.int64)

@@ -19,6 +19,17 @@ from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.tokenizing import read_definition
 
+__all__ = [
+    "language_holdout",
+    "license_scan",
+    "simhash_groups",
+    "suffix_array_dedup",
+    "embedding_neighbours",
+    "bpe_round_trip",
+    "token_file_round_trip",
+    "best_fit_packing",
+]
+
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 FILE_END_ID = 2
@@ -38,14 +49,14 @@ def token_file_round_trip(
     spark: SparkSession,
     data_dir: str,
     *,
-    folder: str | None = None,
+    token_dir: str | None = None,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum as read back.
 
-    Without a ``folder`` the files last until the application ends.
+    Without a ``token_dir`` the files last until the application ends.
     """
-    folder = folder or scratch_folder(spark, "tokens")
+    folder = token_dir or scratch_folder(spark, "tokens")
     definition = read_definition(BYTE_VOCABULARY, tokenizer_dir)
     write_token_files(read_table(spark, data_dir), folder, definition, FILE_END_ID)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
@@ -120,9 +131,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_array_dedup(
     spark: SparkSession, data_dir: str, *, min_bytes: int = REPEAT_BYTES
 ) -> DataFrame:
-    """Remove all repeats of ``min_bytes``; report what each document loses, and a digest of the rest."""
+    """Remove all long repeats; report what each document loses, and a digest of the rest."""
     marked = mark_repeats(read_table(spark, data_dir), min_bytes)
-    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    removed = F.expr("aggregate(repeats, 0L, (total, span) -> total + span.end - span.start)")
     return marked.select(
         "doc_id",
         F.length(text_bytes("text")).cast("long").alias("n_bytes"),

@@ -31,7 +31,8 @@ UNDETERMINED = "und"
 # This bounds a model, which is sent to every executor, at 32 MB.
 MAX_LANGUAGES = 256
 
-_RESULT = "lang string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_SPAN = "struct<start: long, end: long, lang: string>"
+_RESULT = f"lang string, score double, coverage double, spans array<{_SPAN}>"
 _FEATURES = NO_NGRAM + SCRIPT_COUNT
 _UNITS_PER_NAT = 64
 _RULED_OUT = -(1 << 24)
@@ -70,7 +71,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 by_place = np.repeat(uses, lengths + 2)
                 for buckets in ngram_buckets(words):
                     counts[:NO_NGRAM] += np.bincount(buckets, by_place, NO_NGRAM + 1)[:-1]
-                counts[NO_NGRAM:] += np.bincount(words.spelling_scripts, uses * lengths, SCRIPT_COUNT)
+                letters = uses * lengths
+                counts[NO_NGRAM:] += np.bincount(words.spelling_scripts, letters, SCRIPT_COUNT)
             seen = np.flatnonzero(counts)
             yield pa.record_batch(
                 {"cell": int(label) * _FEATURES + seen, "uses": counts[seen].astype(np.int64)}
@@ -102,7 +104,7 @@ def fit_language_model(
     """
     rows = labelled.select(
         F.col(label_column).cast("string").alias("label"), text_bytes(text_column).alias("text")
-    ).dropna()
+    ).dropna(subset="label")
     sizes = dict(rows.groupBy("label").count().orderBy("label").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} different values")
@@ -133,9 +135,11 @@ def _label_texts(words: Words, model: LanguageModel, penalty: int) -> pa.Array:
     spans = pa.StructArray.from_arrays(
         [words.start[first], ends, names.take(labels)], ["start", "end", "lang"]
     )
+    visible = np.maximum(words.visible_per_text, 1)
     fields = {
         "lang": names.take(np.where(span_counts, letters.argmax(axis=1), len(model.languages))),
-        "score": letters.max(axis=1) / np.maximum(words.visible_per_text, 1),
+        "score": letters.max(axis=1) / visible,
+        "coverage": letters.sum(axis=1) / visible,
         "spans": pa.ListArray.from_arrays(offsets_of(span_counts).astype(np.int32), spans),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -144,12 +148,13 @@ def _label_texts(words: Words, model: LanguageModel, penalty: int) -> pa.Array:
 def identify_language(
     text: Column | str, model: LanguageModel, switch_penalty: float = 20.0
 ) -> Column:
-    """A struct of a whole text's ``lang``, its ``score`` and its ``spans``.
+    """A struct of a whole text's ``lang``, ``score``, ``coverage`` and ``spans``.
 
     Each span has a language and its ``start`` and ``end`` in code points, the end excluded. A
     change of language costs ``switch_penalty`` nats. ``lang`` is the language whose spans hold the
     most letters, on a tie the first by name. ``score`` is those letters' share of all characters
-    that are not white space, so mixed texts and heaps of digits or signs score low.
+    that are not white space, so mixed texts and heaps of digits or signs score low. ``coverage``
+    is that share for all languages together.
 
     A text that is null or has no letter is "und" with score 0 and no span. Words in a script that
     no language was seen in join the span around them and add nothing to the score.

@@ -108,7 +108,10 @@ or promote products derived from this software without specific prior written pe
 def default_templates() -> list[tuple[str, str]]:
     """Licence and wording. A text's first paragraph counts too, as it is often quoted alone."""
     names = NAMES | {
-        f"CC-{short}-4.0": [f"CC {short} 4.0", f"a Creative Commons {long} 4.0 International License"]
+        f"CC-{short}-4.0": [
+            f"CC {short} 4.0",
+            f"a Creative Commons {long} 4.0 International License",
+        ]
         for short, long in CREATIVE_COMMONS.items()
     }
     texts = {key: GNU_NOTICE.format(*version) for key, version in GNU_VERSIONS.items()} | {

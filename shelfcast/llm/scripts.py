@@ -14,7 +14,7 @@ from shelfcast.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, r
 
 # First and last code points of the Unicode blocks of each script.
 SCRIPT_RANGES = {
-    "Latin": [(0x41, 0x36F), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFB00, 0xFB06)],
+    "Latin": [(0x41, 0x36F), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xFB00, 0xFB06)],
     "Greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
     "Cyrillic": [(0x400, 0x52F), (0xA640, 0xA69F)],
     "Armenian": [(0x530, 0x58F)],

@@ -78,7 +78,8 @@ class TokenFileReader:
         self._decompressor = zstandard.ZstdDecompressor()
         self._entries = self._read_seek_table()
         self._frame_offsets = offsets_of(self._entries["stored"]).tolist()
-        listing = self._unpack(self._frame(len(self._entries) - 1)[struct.calcsize(_FRAME_HEADER) :])
+        directory = self._frame(len(self._entries) - 1)
+        listing = self._unpack(directory[struct.calcsize(_FRAME_HEADER) :])
         self._id_bytes, documents = listing[0], np.frombuffer(listing, _DOCUMENT, offset=1)
         self.doc_ids = pa.array(documents["id"].copy(), mask=documents["is_null"].copy())
         self.token_offsets = offsets_of(self._entries["plain"][:-1] // self._id_bytes)

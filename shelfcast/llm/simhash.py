@@ -53,7 +53,7 @@ def _wider_masks(mask: int, parts: int) -> Column:
 
 
 def _buckets(members: DataFrame, masks: list[int], max_distance: int, largest: int) -> DataFrame:
-    """``bucket, fingerprint`` rows that keep close ``members`` together, who agree on their mask."""
+    """``bucket, fingerprint`` rows in which close ``members`` that agree on a mask meet."""
     wider = F.array(*(_wider_masks(mask, max_distance + 1) for mask in masks))
     wider = F.map_from_arrays(F.lit(masks).cast("array<long>"), wider)[F.col("mask")]
     placed = members.distinct().select("fingerprint", F.explode(wider).alias("mask"))
@@ -78,7 +78,7 @@ def _buckets(members: DataFrame, masks: list[int], max_distance: int, largest: i
 def fingerprint_components(
     fingerprints: DataFrame, max_distance: int, bucket_size: int = 1 << 18
 ) -> DataFrame:
-    """``fingerprint, root`` for each fingerprint from which a chain of links leads to a smaller one."""
+    """``fingerprint, root`` for each fingerprint whose links lead to a smaller one."""
     if not 0 <= max_distance < 16:
         raise ValueError("max_distance must be from 0 to 15")
 

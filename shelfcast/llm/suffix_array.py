@@ -132,7 +132,7 @@ def permuted_prefixes(symbols: np.ndarray, order: np.ndarray) -> tuple[np.ndarra
 def repeated_ranges(
     data: np.ndarray, offsets: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, start and end of the ranges covered by strings of ``length`` that occur twice."""
+    """Text number, start and end of the ranges that repeated strings of ``length`` cover."""
     separator = 256
     symbols = np.insert(data.astype(np.uint16), offsets[1:], separator)
     starts = offsets + np.arange(len(offsets))

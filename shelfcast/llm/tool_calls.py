@@ -74,12 +74,13 @@ def _with_links(messages: DataFrame) -> DataFrame:
     mentions = messages.withColumn("id", F.explode(ids)).select(
         "message_id", F.struct("conv_id", "id").alias("key")
     )
+    called_here = F.col("caller.message_id") == F.col("message_id")
     link = F.struct(
         F.col("key.id").alias("id"),
-        (F.col("caller.message_id") == F.col("message_id")).alias("called_here"),
+        called_here.alias("called_here"),
         F.col("caller.turn").alias("called_in"),
         F.col("answer.message_id").alias("answered_by"),
-        F.when(F.col("caller.message_id") == F.col("message_id"), F.col("answer.text")).alias("text"),
+        F.when(called_here, F.col("answer.text")).alias("text"),
     )
     linked = lookup(mentions.distinct(), _links(messages), ["key"], ["message_id"])
     links = linked.groupBy("message_id").agg(F.collect_list(link).alias("links"))

@@ -37,7 +37,11 @@ def compared(spark):
     old, new = F.col("old"), F.col("new")
     table = summary_table(spark, pairs, "old string, new string").repartition(3)
     table = table.selectExpr("*", "1 cell", "2 width", "3 digest").withColumns(
-        {"of_old": fingerprint(old), "of_new": fingerprint(new), "found": compare_versions(old, new)}
+        {
+            "of_old": fingerprint(old),
+            "of_new": fingerprint(new),
+            "found": compare_versions(old, new),
+        }
     )
     return table.withColumn("from_stored", fingerprint_changes(F.col("of_old"), F.col("of_new")))
 

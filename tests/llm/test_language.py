@@ -62,6 +62,7 @@ def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
     )
     letters, visible = (len("".join(words.split())) for words in (parts[1], text))
     assert (found.lang, found.score) == ("back", letters / visible)
+    assert found.coverage == (visible - 4) / visible
 
 
 def test_the_penalty_keeps_one_foreign_word_inside_its_span(spark, model):
@@ -77,24 +78,30 @@ def test_odd_texts_get_a_learned_language_unless_they_have_no_letter(spark, mode
         if any(map(str.isalpha, text or "")):
             assert one.lang in ALPHABETS and 0 <= one.score <= 1 and one.spans
         else:
-            assert one == ("und", 0, [])
+            assert one == ("und", 0, 0, [])
     assert found[-2].score == 0
     assert identified(spark, texts[::-1], model) == found[::-1]
-    assert identified(spark, [None], model) == [("und", 0, [])]
+    assert identified(spark, [None], model) == [("und", 0, 0, [])]
     assert identified(spark, [], model) == []
 
 
 def test_the_sample_does_not_depend_on_the_layout(labelled, model):
-    one, other = (fit_language_model(labelled.repartition(n), documents_per_language=9) for n in (1, 5))
+    one, other = (
+        fit_language_model(labelled.repartition(n), documents_per_language=9) for n in (1, 5)
+    )
     assert np.array_equal(one.weights, other.weights)
     assert not np.array_equal(one.weights, model.weights)
 
 
 def test_without_labels_all_is_undetermined_but_still_scored(spark, labelled):
     model = fit_language_model(labelled.where("lang is null"))
-    assert [one[:2] for one in identified(spark, ["abc 1", "123"], model)] == [("und", 0.75), ("und", 0)]
+    assert [one[:2] for one in identified(spark, ["abc 1", "123"], model)] == [
+        ("und", 0.75), ("und", 0)
+    ]
     with pytest.raises(ValueError, match="different values"):
-        fit_language_model(spark.range(999).select(F.col("id").alias("lang"), F.lit("a").alias("text")))
+        fit_language_model(
+            spark.range(999).select(F.col("id").alias("lang"), F.lit("a").alias("text"))
+        )
 
 
 def test_the_job_is_accurate_on_documents_whose_labels_it_cannot_see(spark, tables, tmp_path):

@@ -41,7 +41,8 @@ def test_pruning_loses_no_match_among_damaged_templates(spark, min_dice):
     rng, rows = random.Random(3), []
     for number, (_, text) in enumerate(TEMPLATES * 2):
         words = [rng.choices([word, "", "other"], [30, 1, 2])[0] for word in text.split(" ")]
-        rows.append((number, rng.choice(["\n\n", "\n", ". ", " "]).join([prose(number, 3), " ".join(words)])))
+        gap = rng.choice(["\n\n", "\n", ". ", " "])
+        rows.append((number, prose(number, 3) + gap + " ".join(words)))
     templates = [(name, bigrams(text)) for name, text in TEMPLATES]
     result = scan_licenses(documents(spark, rows), min_dice=min_dice).collect()
     assert 20 < sum(row.license is not None for row in result) < len(rows)
@@ -66,7 +67,9 @@ def test_odd_rows_are_kept_and_match_nothing(spark):
     table = documents(spark, odd_rows(), "license dice license_matches shared")
     scanned = scan_licenses(table)
     assert bag(scanned, "doc_id", "text", "shared") == bag(table, "doc_id", "text", "shared")
-    assert scanned.where("license is not null or dice is not null or size(license_matches) > 0").isEmpty()
+    assert scanned.where(
+        "license is not null or dice is not null or size(license_matches) > 0"
+    ).isEmpty()
     assert scan_licenses(table, [("none", "")]).where("license is not null").isEmpty()
     assert scan_licenses(documents(spark, [])).collect() == []
 

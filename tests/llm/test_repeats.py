@@ -76,7 +76,9 @@ def test_each_window_is_in_one_passage_and_equal_windows_share_an_anchor(texts,
         assert recurs or len(windows) == len(starts)
         assert {anchors.setdefault(content, anchor) for content in windows} == {anchor}
         places += [(text, at - offsets[text]) for at in starts]
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    assert places == [
+        (n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)
+    ]
 
 
 @given(st.lists(st.lists(st.booleans(), max_size=4), max_size=6), st.integers(1, 6))
@@ -141,7 +143,9 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_job_reports_what_counting_finds(spark, tiny_tables):
-    texts = {n: text.encode() for n, text in bag(jobs.read_table(spark, tiny_tables), "doc_id", "text")}
+    texts = {
+        n: text.encode() for n, text in bag(jobs.read_table(spark, tiny_tables), "doc_id", "text")
+    }
     spans, expected = repeats_by_counting(list(texts.values()), 400), {}
     for doc_id, text in texts.items():
         kept = without(text, spans[text])

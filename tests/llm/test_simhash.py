@@ -81,7 +81,9 @@ def test_each_bit_is_stored_once_on_the_path_to_a_fingerprint():
 
 def test_splitting_hot_buckets_bounds_them_and_loses_no_link(spark):
     values = clustered(1, 500, 1)
-    table = summary_table(spark, [(value, 0) for value in values * 2], "fingerprint long, mask long")
+    table = summary_table(
+        spark, [(value, 0) for value in values * 2], "fingerprint long, mask long"
+    )
     assert max(bag(simhash._buckets(table, [0], 2, 40), "bucket").values()) <= 40
     expected = {pair: 1 for pair in plain_roots(values, 2).items() if pair[0] != pair[1]}
     assert bag(simhash.fingerprint_components(table, 2, bucket_size=40), "*") == expected

@@ -67,16 +67,27 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
     cases = {
         1: ([asks(1, 0, call("x"))], ["x: missing_result"]),
         2: ([answers(2, 0, "x"), answers(2, 1, None)], ["x: orphan_result", ": orphan_result"]),
-        3: ([asks(3, 0, call("x")), answers(3, 1, "x"), answers(3, 2, "x")], ["x: repeated_result"]),
+        3: (
+            [asks(3, 0, call("x")), answers(3, 1, "x"), answers(3, 2, "x")], ["x: repeated_result"]
+        ),
         4: ([asks(4, 0, call("x"), call("x")), asks(4, 2, call("x"))], ["x: repeated_id"] * 2),
         5: ([asks(5, 0, call("x", "x"))], ["x: dependency_cycle"]),
-        6: ([asks(6, 0, call("x", "y")), asks(6, 2, call("y"))], ["x: unknown_dependency", "y: missing_result"]),
+        6: (
+            [asks(6, 0, call("x", "y")), asks(6, 2, call("y"))],
+            ["x: unknown_dependency", "y: missing_result"],
+        ),
         7: ([asks(7, 0, call("x", name=None))], ["x: unknown_tool"]),
         8: ([asks(8, 0, call("x", arguments="{oops"))], ["x: unreadable_arguments"]),
-        9: ([asks(9, 0, call("x", name="add", arguments='{"a": true}'))], ["x: invalid_arguments $.a type"]),
+        9: (
+            [asks(9, 0, call("x", name="add", arguments='{"a": true}'))],
+            ["x: invalid_arguments $.a type"],
+        ),
         10: ([asks(10, 0, None, call(None))], [": missing_id"]),
         11: ([(11, 0, "user", "long " * 100_000, [call("x")], None)], ["misplaced_calls"]),
-        None: ([(None,) * 6, asks(None, None, call("x")), answers(None, None, "x", None)], ["unknown_role"]),
+        None: (
+            [(None,) * 6, asks(None, None, call("x")), answers(None, None, "x", None)],
+            ["unknown_role"],
+        ),
     }
     rows = [row for turns, _ in cases.values() for row in turns]
     rows += [answers(conv_id, 1, "x") for conv_id in range(4, 10)]
@@ -109,7 +120,9 @@ def test_a_long_shuffled_conversation_comes_out_in_dependency_order(spark):
 
 
 def test_plain_and_empty_tables_need_no_tool_columns(spark):
-    plain = summary_table(spark, [(1, 0, "user", "hi")], "conv_id long, turn int, role string, text string")
+    plain = summary_table(
+        spark, [(1, 0, "user", "hi")], "conv_id long, turn int, role string, text string"
+    )
     assert format_tool_chats(plain, {}).first().json == '{"content":"hi","role":"user"}'
     assert formatted(spark, []) == []
 
@@ -137,7 +150,9 @@ def test_canonical_text_reads_back_as_the_same_value(value):
     assert parse(canonical(value)) == value
 
 
-@pytest.mark.parametrize("text", ["", "NaN", "1e999", '{"a":1,"a":2}', r'"\ud800"', "[" * 900 + "]" * 900], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", "NaN", "1e999", '{"a":1,"a":2}', r'"\ud800"', "[" * 900 + "]" * 900], ids=len
+)
 def test_json_without_a_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         parse(text)
@@ -147,10 +162,18 @@ def test_json_without_a_canonical_form_is_refused(text):
     ("value", "schema", "expected"),
     [
         (2.0, {"type": "integer", "minimum": 2, "minLength": 5}, []),
-        (2.5, {"type": ["integer", "null"], "exclusiveMaximum": 2.5}, ["$ type", "$ exclusiveMaximum"]),
+        (
+            2.5,
+            {"type": ["integer", "null"], "exclusiveMaximum": 2.5},
+            ["$ type", "$ exclusiveMaximum"],
+        ),
         (True, {"enum": [1, "true"], "const": True}, ["$ enum"]),
         (["ab", 1], {"items": {"pattern": "^b"}, "maxItems": 1}, ["$ maxItems", "$[0] pattern"]),
-        ({"b": 1}, {"required": ["a"], "additionalProperties": False}, ["$ required", "$.b unexpected"]),
+        (
+            {"b": 1},
+            {"required": ["a"], "additionalProperties": False},
+            ["$ required", "$.b unexpected"],
+        ),
         (None, {"anyOf": [{"type": "string"}, {"type": "number"}]}, ["$ anyOf"]),
     ],
 )
