@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import portions
-from shelfcast.session import shared_folder
+from shelfcast.session import shared_folder, with_settings
 
 # The text that a task works on at a time; a longer document makes a portion of its own size.
 PORTION_BYTES = 3 << 20
 # The number of tasks over which the rows of one hot key can be spread.
 SALTS = 4096
+ROW_KEY = "struct<id: long, hash: long>"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _hadoop_path(spark: SparkSession, folder: str) -> tuple:
@@ -47,9 +49,21 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of stored steps now, not at its next periodic cleanup."""
-    spark._jvm.System.gc()
+def store_and_release(rows: DataFrame, name: str) -> DataFrame:
+    """As ``store``, but free the step's shuffle files at once, for a step that moves much data.
+
+    Spark has a setting for that, which is made in a session of its own to spare the caller's.
+    """
+    spark, view = rows.sparkSession, f"{name}_{uuid4().hex}"
+    path = f"{scratch_folder(spark, name)}/rows"
+    session = with_settings(spark, _FREE_SHUFFLES)
+    rows.createGlobalTempView(view)
+    try:
+        views = spark.conf.get("spark.sql.globalTempDatabase")
+        session.table(f"{views}.{view}").write.parquet(path, compression="zstd")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -95,10 +109,12 @@ def with_totals(
 
 
 def row_key(id_column: str, text_column: str) -> Column:
-    """A join key for documents that also works where ids are null or repeated."""
-    return F.struct(
-        F.col(id_column).cast("long").alias("id"), F.xxhash64(text_bytes(text_column)).alias("hash")
-    )
+    """A join key for documents that also works where ids are null or repeated.
+
+    It has the very type that it is read back with. A join would otherwise cast it, and could then
+    not reuse a partitioning by it.
+    """
+    return F.struct(id_column, F.xxhash64(text_bytes(text_column))).cast(ROW_KEY)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

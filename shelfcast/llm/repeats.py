@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from shelfcast.llm.anchors import cut_passages
 from shelfcast.llm.arrays import flat_bytes, portions, run_offsets, whole_groups
 from shelfcast.llm.frames import (
+    ROW_KEY,
     let,
-    release_shuffles,
     row_key,
     store,
+    store_and_release,
     text_bytes,
     text_portions,
     unused_name,
@@ -34,9 +35,11 @@ from shelfcast.llm.frames import (
 from shelfcast.llm.suffix_array import repeated_ranges
 from shelfcast.session import spread
 
-_KEY = "key struct<id: long, hash: long>"
+_KEY = f"key {ROW_KEY}"
 _PLACE = ("key", "start")
 _SPANS = "array<struct<start: long, end: long>>"
+# Shorter anchors make fewer passages, but this length is beyond that of most common phrases.
+_FIRST_ANCHOR = 100
 # Each further cut divides the difference in length between window and anchor by this.
 _NARROWING = 20
 
@@ -83,11 +86,14 @@ def _with_bytes(passages: DataFrame, texts: DataFrame) -> DataFrame:
             columns = {name: wanted[name] for name in ("start", "anchor", "hot")}
             yield pa.record_batch({"key": rows["key"].take(owners), **columns, "text": parts})
 
+    source = F.struct("key", "origin").cast(f"struct<{_KEY}, origin long>").alias("source")
     wanted = F.collect_list(F.struct("start", "length", "anchor", "hot")).alias("wanted")
     return (
         texts.withColumnRenamed("start", "origin")
-        .dropDuplicates(["key", "origin"])
-        .join(passages.groupBy("key", "origin").agg(wanted), ["key", "origin"])
+        .select(source, "text")
+        .dropDuplicates(["source"])
+        .join(passages.groupBy(source).agg(wanted), "source")
+        .select("source.*", "text", "wanted")
         .mapInArrow(extract, f"{_KEY}, start long, anchor long, hot boolean, text binary")
     )
 
@@ -115,8 +121,8 @@ def _repeats(texts: DataFrame, window: int, anchor_length: int, shard_bytes: int
     """``key, start, end`` of ranges, possibly overlapping, that cover all repeated windows."""
     may_repeat = (F.count("*") > 1) | F.bool_or("recurs")
     passages = store(_cut(texts, window, anchor_length), "passages")
-    shared = store(with_totals(passages, ["anchor"], _PLACE, having=may_repeat), "shared")
-    release_shuffles(texts.sparkSession)
+    shared = with_totals(passages, ["anchor"], _PLACE, having=may_repeat)
+    shared = store_and_release(shared, "shared")
 
     variants = shared.groupBy("digest", "anchor", "length", "recurs").agg(
         F.count("*").alias("copies"), F.min(F.struct(*_PLACE, "origin")).alias("first")
@@ -128,8 +134,7 @@ def _repeats(texts: DataFrame, window: int, anchor_length: int, shard_bytes: int
         ((F.sum("length") > shard_bytes) & F.lit(anchor_length < window)).alias("hot"),
         having=may_repeat & (F.min("copies") == 1),
     )
-    undecided = store(_with_bytes(undecided, texts), "undecided")
-    release_shuffles(texts.sparkSession)
+    undecided = store_and_release(_with_bytes(undecided, texts), "undecided")
 
     copied = with_totals(shared, ["digest"], _PLACE, having=F.count("*") > 1)
     found = _search_shards(undecided.where("not hot"), window, shard_bytes).unionByName(
@@ -161,29 +166,32 @@ def mark_repeats(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    output: str = "repeats",
     shard_bytes: int = 1 << 21,
 ) -> DataFrame:
-    """Add ``repeats``: the byte spans covered by a string of ``min_bytes`` that also starts elsewhere.
+    """Add ``output``: the spans covered by strings of ``min_bytes`` that also start elsewhere.
 
     Every occurrence is marked, overlapping ones and those within one document too. No match
-    crosses documents. Spans are maximal, ascending, and exclude their ``end``. Null, empty and
+    crosses documents. Spans are in bytes, maximal, ascending, and exclude their ``end``. Null and
     short texts have none. Each row is a document whatever its id, so a repeated row repeats its
-    own text. All rows and other columns are kept; a column named ``repeats`` is replaced.
+    own text. All rows and other columns are kept; one named like the output is replaced.
     ``shard_bytes`` bounds a task's memory, at about 100 times its value, and changes no result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     key = row_key(id_column, text_column)
     texts = documents.select(
-        key.alias("key"), F.lit(0).cast("long").alias("start"), text_bytes(text_column).alias("text")
+        key.alias("key"),
+        F.lit(0).cast("long").alias("start"),
+        text_bytes(text_column).alias("text"),
     )
-    found = _repeats(texts, min_bytes, max(min_bytes // 4, 1), shard_bytes)
+    found = _repeats(texts, min_bytes, min((min_bytes + 1) // 2, _FIRST_ANCHOR), shard_bytes)
     name = unused_name(documents, "key")
     spans = found.groupBy(F.col("key").alias(name)).agg(
-        _merged(F.collect_set(F.struct("start", "end"))).alias("repeats")
+        _merged(F.collect_set(F.struct("start", "end"))).alias(output)
     )
-    marked = documents.drop("repeats").withColumn(name, key).join(spans, name, "left").drop(name)
-    return marked.withColumn("repeats", F.coalesce("repeats", F.array().cast(_SPANS)))
+    marked = documents.drop(output).withColumn(name, key).join(spans, name, "left").drop(name)
+    return marked.withColumn(output, F.coalesce(output, F.array().cast(_SPANS)))
 
 
 def _between_spans(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
