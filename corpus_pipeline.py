@@ -5,24 +5,30 @@ Each stage takes all that the one before kept. All but the last return the colum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
-from shelfcast.llm.frames import release_shuffles, store
+from shelfcast.llm.frames import store_and_release, text_bytes, unused_name
 from shelfcast.llm.language import fit_language_model, identify_language
 from shelfcast.llm.packing import pack_pieces
 from shelfcast.llm.repeats import kept_text, mark_repeats
 from shelfcast.llm.simhash import drop_near_duplicates
 
-# A text in two or three languages passes; one that is mostly digits, signs or an unknown script fails.
+# A text is rejected unless this much of it is words of known scripts, rather than digits or signs,
+# and this much is in its main language. Prose in two or three languages passes.
+MIN_COVERAGE = 0.7
 MIN_LANGUAGE_SCORE = 0.3
+# Repeats are looked for from the length of fifty short words. One that is shorter than
+# ``jobs.REPEAT_BYTES`` is cut only if it has more words than a quotation may have.
+SEARCHED_BYTES = 250
+MAX_QUOTED_WORDS = 50
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' labels, and drop the texts that are in none."""
     found = identify_language("text", fit_language_model(docs))
-    return docs.where(found["score"] >= MIN_LANGUAGE_SCORE)
+    return docs.where((found["coverage"] >= MIN_COVERAGE) & (found["score"] >= MIN_LANGUAGE_SCORE))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,16 +36,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
+def _is_long(span: Column) -> Column:
+    length = span["end"] - span["start"]
+    passage = F.substring(text_bytes("text"), span["start"] + 1, length).cast("string")
+    many_words = F.regexp_count(passage, F.lit(r"\S+")) > MAX_QUOTED_WORDS
+    return (length >= jobs.REPEAT_BYTES) | many_words
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every long repeated passage out of the texts, and drop the texts that were nothing else."""
-    marked = mark_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), jobs.REPEAT_BYTES)
-    whole_text = F.exists("repeats", lambda span: span.end - span.start == F.octet_length("text"))
-    cut = marked.where(~whole_text).withColumn("kept", kept_text("text"))
-    changed = F.col("row").withField("text", F.col("kept"))
-    if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("kept").cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.size("repeats") > 0, changed).otherwise(F.col("row"))
-    return cut.select(row.alias("row")).select("row.*")
+    """Cut every long repeated passage out of the texts, and drop those that were nothing else."""
+    spans = unused_name(docs, "repeats")
+    marked = mark_repeats(docs, SEARCHED_BYTES, output=spans)
+    whole_text = F.exists(spans, lambda span: span["end"] - span["start"] == F.octet_length("text"))
+    cut = marked.withColumn(spans, F.filter(spans, _is_long)).where(~whole_text)
+    for name, value in (("text", kept_text("text", spans)), ("n_chars", F.length("text"))):
+        if name in docs.columns:
+            cut = cut.withColumn(name, F.when(F.size(spans) > 0, value).otherwise(F.col(name)))
+    return cut.drop(spans)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +69,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, storing each result as Parquet for the next."""
+    """Apply the stages to a data folder's documents, storing each result as Parquet."""
     docs = jobs.read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-        release_shuffles(spark)
+        docs = store_and_release(stage(spark, docs, sf_dir), name)
     return docs
