@@ -43,14 +43,20 @@ def test_each_stage_works_on_what_the_last_one_kept(spark):
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "unused").orderBy("piece").collect()
     assert {piece.doc_id for piece in pieces} == set(clean | cut)
     for doc_id, text in (clean | cut).items():
-        ids = np.frombuffer(b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id), "<u4")
+        ids = np.frombuffer(
+            b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id), "<u4"
+        )
         assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
 
 
-def test_cutting_passages_leaves_odd_rows_as_they_are(spark):
-    table = with_all_columns(spark, odd_rows(3000))
+def test_passages_of_over_fifty_words_are_cut_and_odd_rows_stay(spark):
+    quotation, passage = prose(1, 50), prose(2, 51)
+    assert 250 < len(quotation) < 400 and len(passage) < 400
+    quoting = [*odd_rows(3000), (201, f"<{quotation}>"), (202, f"[{quotation}]")]
+    table = with_all_columns(spark, [*quoting, (203, f"<{passage}é>"), (204, f"[{passage}è]")])
     kept = corpus_pipeline.cut_repeated_passages(spark, table, "unused")
-    assert bag(kept, "*") == bag(table.where("not doc_id <=> 106"), "*")
+    expected = [row for row in quoting if row[0] != 106] + [(203, "<>"), (204, "[]")]
+    assert bag(kept, "*") == bag(with_all_columns(spark, expected), "*")
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
