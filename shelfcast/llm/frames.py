@@ -132,8 +132,12 @@ def text_bytes(text: Column | str) -> Column:
 
 
 def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slice]:
-    """Slices of non-null ``texts`` with about ``budget`` bytes each."""
-    return portions(pc.binary_length(texts).to_numpy(), budget)
+    """Slices of non-null ``texts`` with about ``budget`` bytes each.
+
+    Afterwards the memory that they took is handed back, as the worker lives on for other tasks.
+    """
+    yield from portions(pc.binary_length(texts).to_numpy(), budget)
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -105,7 +105,7 @@ def _search_shards(passages: DataFrame, window: int, shard_bytes: int) -> DataFr
         for rows in whole_groups(batches, "anchor"):
             edges = run_offsets(rows["anchor"].to_numpy())
             byte_edges = flat_bytes(rows["text"])[1][edges]
-            for anchors in portions(byte_edges[1:] - byte_edges[:-1], max(shard_bytes // 4, 1)):
+            for anchors in portions(byte_edges[1:] - byte_edges[:-1], max(shard_bytes // 2, 1)):
                 shard = rows[edges[anchors.start] : edges[anchors.stop]]
                 owners, starts, ends = repeated_ranges(*flat_bytes(shard["text"]), window)
                 base = shard["start"].to_numpy()[owners]
@@ -167,7 +167,7 @@ def mark_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     output: str = "repeats",
-    shard_bytes: int = 1 << 21,
+    shard_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Add ``output``: the spans covered by strings of ``min_bytes`` that also start elsewhere.
 
@@ -175,7 +175,7 @@ def mark_repeats(
     crosses documents. Spans are in bytes, maximal, ascending, and exclude their ``end``. Null and
     short texts have none. Each row is a document whatever its id, so a repeated row repeats its
     own text. All rows and other columns are kept; one named like the output is replaced.
-    ``shard_bytes`` bounds a task's memory, at about 100 times its value, and changes no result.
+    ``shard_bytes`` bounds a task's memory, at about 150 times its value, and changes no result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

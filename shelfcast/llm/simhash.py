@@ -93,7 +93,8 @@ def fingerprint_components(
     members = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     buckets = spread(_buckets(members, [0], max_distance, bucket_size), ["bucket"])
     links = buckets.sortWithinPartitions("bucket").mapInArrow(find_links, EDGES)
-    return connected_components(links).toDF("fingerprint", "root")
+    # Stored first, the links need no second Python worker beside each task's own.
+    return connected_components(store(links, "links")).toDF("fingerprint", "root")
 
 
 def _grouped(
