@@ -59,6 +59,13 @@ def test_passages_of_over_fifty_words_are_cut_and_odd_rows_stay(spark):
     assert bag(kept, "*") == bag(with_all_columns(spark, expected), "*")
 
 
+def test_without_labels_only_texts_with_too_few_letters_are_rejected(spark):
+    table = with_all_columns(spark, odd_rows()).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, table, "unused")
+    too_few = "text is null or doc_id in (1, 2, 3, 5, 8, 11)"
+    assert bag(kept, "*") == bag(table.where(f"({too_few}) is not true"), "*")
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     with_all_columns(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
