@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all that the one before kept. All but the last return the columns of the documents.
+Each stage takes all that the one before kept. All but the last return the columns of the documents,
+whatever other columns there are. Texts of any length are handled whole, and an empty table passes
+through every stage empty.
 """
 
 from __future__ import annotations
@@ -26,13 +28,21 @@ MAX_QUOTED_WORDS = 50
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop the texts that are in none."""
+    """Learn the languages from the documents' labels, and drop the texts that are in none.
+
+    Null, empty and letterless texts go. A row is judged by its text alone, so a null label or id
+    does not matter, and repeated rows share one fate. Without any label, all scripts are known.
+    """
     found = identify_language("text", fit_language_model(docs))
     return docs.where((found["coverage"] >= MIN_COVERAGE) & (found["score"] >= MIN_LANGUAGE_SCORE))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays. A null id stays only if its group has no other, and a hash of the
+    text decides between equal ids. Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
@@ -44,7 +54,11 @@ def _is_long(span: Column) -> Column:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every long repeated passage out of the texts, and drop those that were nothing else."""
+    """Cut every long repeated passage out of the texts, and drop those that were nothing else.
+
+    All occurrences go, so a repeated row loses its whole text if that is long enough. ``n_chars``
+    follows the cut. Other rows stay exactly as they are, also with a null id or a null text.
+    """
     spans = unused_name(docs, "repeats")
     marked = mark_repeats(docs, SEARCHED_BYTES, output=spans)
     whole_text = F.exists(spans, lambda span: span["end"] - span["start"] == F.octet_length("text"))
@@ -56,7 +70,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, and its place in a training sequence."""
+    """One row per piece of a document: its token ids, and its place in a training sequence.
+
+    Every row is packed, also a repeated one or one with a null id. A null or empty text is one
+    piece of just the end id. Other columns are left behind.
+    """
     return pack_pieces(jobs.training_pieces(docs), jobs.SEQUENCE_LENGTH)
 
 
