@@ -1,97 +1,95 @@
-"""A forest of random-projection trees over one shard of vectors, for inner-product search."""
+"""A forest of random-projection trees for inner-product search, grown on a sample."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import ceil, log2
-
 import numpy as np
 
 _QUEUE_CELLS = 1 << 21
+_FAR = 1e6
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=-1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
-
-
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Add a coordinate that gives all vectors length 1; a larger product is then a smaller angle."""
-    scaled = vectors / np.abs(vectors).max()
-    scaled /= np.linalg.norm(scaled, axis=1).max()
-    rest = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))
-    return np.column_stack([scaled, rest]).astype(np.float32)
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
 class Forest:
-    """Balanced trees that halve their points at the median of a random direction.
+    """Trees that halve the sample at the median of a random direction, down to ``leaf_members``.
 
-    A tree's root is node 1, and the children of node n are 2n and 2n + 1.
+    A tree's root is node 1, and the children of node n are 2n and 2n + 1. Leaves are numbered
+    through the whole forest, tree by tree and from left to right.
     """
 
     def __init__(
-        self, vectors: np.ndarray, trees: int, leaf_size: int, rng: np.random.Generator
+        self, sample: np.ndarray, trees: int, leaf_members: int, rng: np.random.Generator
     ) -> None:
-        points = _on_sphere(vectors)
-        self._trees, self._depth = trees, max(ceil(log2(len(points) / leaf_size)), 0)
-        self._first_leaf = 1 << self._depth
-        self.leaf_count = trees * self._first_leaf
-        self._normals = np.zeros((trees, self._first_leaf, points.shape[1]), np.float32)
-        self._medians = np.zeros((trees, self._first_leaf), np.float32)
-        self._members = np.stack([self._grow(tree, points, rng) for tree in range(trees)])
-
-    def _grow(self, tree: int, points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        # A few points are listed twice, so that all nodes of a level have the same size.
-        members = np.resize(np.arange(len(points)), len(points) + -len(points) % self._first_leaf)
-        for level in range(self._depth):
-            count = 1 << level
-            members = members.reshape(count, -1)
-            half = members.shape[1] // 2
-            # The line through two members follows the data; the noise parts coinciding points.
-            ends = points[np.take_along_axis(members, rng.integers(2 * half, size=(count, 2)), 1)]
-            normals = _directions(ends[:, 0] - ends[:, 1] + rng.normal(0, 1e-6, ends[:, 0].shape))
-            self._normals[tree, count : 2 * count] = normals = normals.astype(np.float32)
-            heights = (points[members] @ normals[:, :, None])[:, :, 0]
-            order = np.argpartition(heights, [half - 1, half], axis=1)
-            middle = np.take_along_axis(heights, order[:, half - 1 : half + 1], 1)
-            self._medians[tree, count : 2 * count] = middle.mean(axis=1)
-            members = np.take_along_axis(members, order, 1)
-        return members.reshape(self._first_leaf, -1).astype(np.int32)
-
-    def _visit(self, queries: np.ndarray, leaves: int) -> tuple[np.ndarray, np.ndarray]:
-        """Tree and leaf numbers of each query's first ``leaves`` leaves.
-
-        Each query has one priority queue for all trees, which starts with their roots. A node's
-        priority is the sum of squared distances to the planes crossed to reach it. Each pop walks
-        from the best node down to a leaf and pushes the far side of every plane on its way. The
-        queues are the rows of one matrix, so that all queries pop at once.
+        self.trees, self.depth = trees, max(len(sample) // leaf_members, 1).bit_length() - 1
+        self.leaf_count = trees << self.depth
+        self._normals = np.zeros((trees, 1 << self.depth, sample.shape[1] + 1), np.float32)
+        self._medians = np.zeros((trees, 1 << self.depth), np.float32)
+        self._longest = np.hypot.reduce(np.abs(sample), axis=1).max(initial=0) or 1.0
+        for tree in range(trees):
+            self._grow(tree, self._on_sphere(sample[len(sample) % (1 << self.depth) :]), rng)
+
+    def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
+        """Add a coordinate that makes the length 1; a larger product is then a smaller angle."""
+        scaled = np.clip(vectors / self._longest, -_FAR, _FAR)
+        rest = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))
+        return np.column_stack([scaled, rest]).astype(np.float32)
+
+    def _grow(self, tree: int, points: np.ndarray, rng: np.random.Generator) -> None:
+        for level in range(self.depth):
+            nodes = np.arange(1 << level)
+            points = points.reshape(len(nodes), -1, points.shape[-1])
+            half = points.shape[1] // 2
+            # The line through two members follows the data; the noise parts coinciding ones.
+            one, other = points[nodes, rng.integers(2 * half, size=(2, len(nodes)))]
+            normals = _directions(one - other + rng.normal(0, 1e-6, one.shape))
+            heights = np.einsum("ijk,ik->ij", points, normals)
+            self._normals[tree, len(nodes) + nodes] = normals
+            self._medians[tree, len(nodes) + nodes] = np.median(heights, axis=1)
+            points = points[nodes[:, None], np.argpartition(heights, half, axis=1)]
+
+    def _margins(self, points: np.ndarray, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        heights = np.einsum("ij,ij->i", points, self._normals[trees, nodes])
+        return heights - self._medians[trees, nodes]
+
+    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf that each vector falls into in each tree."""
+        points, nodes = self._on_sphere(vectors), np.ones((self.trees, len(vectors)), np.int32)
+        for tree, _ in np.ndindex(self.trees, self.depth):
+            nodes[tree] = 2 * nodes[tree] + (self._margins(points, tree, nodes[tree]) > 0)
+        return nodes.T + (np.arange(-1, self.trees - 1, dtype=np.int32) << self.depth)
+
+    def promising_leaves(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """For each query, the ``count`` leaves most likely to hold its neighbours, best first."""
+        points = np.pad(_directions(queries), ((0, 0), (0, 1)))
+        at_once = max(_QUEUE_CELLS // (self.trees + count * self.depth), 1)
+        starts = range(0, len(points), at_once)
+        return np.concatenate([self._visit(points[at : at + at_once], count) for at in starts])
+
+    def _visit(self, points: np.ndarray, count: int) -> np.ndarray:
+        """Search all trees through one priority queue per query, which starts with their roots.
+
+        A node's priority is the sum of squared distances to the planes crossed to reach it. Each
+        pop walks from the best node down to a leaf and pushes the far side of every plane on its
+        way. The queues are the rows of one matrix, so that all queries pop at once.
         """
-        rows, shape = np.arange(len(queries)), (len(queries), self._trees + leaves * self._depth)
+        rows, shape = np.arange(len(points)), (len(points), self.trees + count * self.depth)
         priorities = np.full(shape, np.inf, np.float32)
         queued_trees, queued_nodes = np.zeros(shape, np.int32), np.ones(shape, np.int32)
-        used = self._trees
-        priorities[:, :used], queued_trees[:, :used] = 0, np.arange(used)
-        visited = np.empty((2, len(queries), leaves), np.int32)
-        for visit in range(leaves):
-            best = rows, priorities[:, :used].argmin(axis=1)
+        priorities[:, : self.trees], queued_trees[:, : self.trees] = 0, np.arange(self.trees)
+        lengths, leaves = np.full(len(points), self.trees), np.empty((len(points), count), np.int32)
+        for visit in range(count):
+            best = rows, priorities[:, : lengths.max()].argmin(axis=1)
             costs, trees, nodes = priorities[best], queued_trees[best], queued_nodes[best]
             priorities[best] = np.inf
-            while len(walking := np.flatnonzero(nodes < self._first_leaf)):
-                at = trees[walking], nodes[walking]
-                margins = np.einsum("ij,ij->i", queries[walking], self._normals[at])
-                margins -= self._medians[at]
+            while len(walking := np.flatnonzero(nodes < 1 << self.depth)):
+                margins = self._margins(points[walking], trees[walking], nodes[walking])
                 nodes[walking] = near = 2 * nodes[walking] + (margins > 0)
-                priorities[walking, used] = costs[walking] + np.square(margins)
-                queued_trees[walking, used], queued_nodes[walking, used] = trees[walking], near ^ 1
-                used += 1
-            visited[:, :, visit] = trees, nodes - self._first_leaf
-        return visited[0], visited[1]
-
-    def candidates(self, queries: np.ndarray, leaves: int) -> Iterator[np.ndarray]:
-        """For each query, the positions of the vectors in its most promising ``leaves`` leaves."""
-        leaves = min(leaves, self.leaf_count)
-        at_once = max(_QUEUE_CELLS // (self._trees + leaves * self._depth), 1)
-        for start in range(0, len(queries), at_once):
-            directions = np.pad(_directions(queries[start : start + at_once]), ((0, 0), (0, 1)))
-            for visited in zip(*self._visit(directions.astype(np.float32), leaves), strict=True):
-                yield np.flatnonzero(np.bincount(self._members[visited].ravel()) > 0)
+                end = walking, lengths[walking]
+                priorities[end] = costs[walking] + np.square(margins)
+                queued_trees[end], queued_nodes[end] = trees[walking], near ^ 1
+                lengths[walking] += 1
+            leaves[:, visit] = nodes + ((trees - 1) << self.depth)
+        return leaves

@@ -1,99 +1,58 @@
 """Approximate nearest neighbours by inner product.
 
-All vectors are dealt to shards of bounded size by a hash, so no cluster of vectors makes a hot
-task. Each block of queries meets each shard in a task that grows a forest of random-projection
-trees, takes candidates from it and reranks them exactly. Only each shard's best leave the task.
+A forest of random-projection trees is grown on a bounded sample, and every vector is filed in one
+leaf of each tree. A query is sent only to the leaves that its priority queue picks, where its
+candidates are reranked exactly. Neighbouring leaves share a task, so a query travels once for all
+of them. Equal vectors are handled once, and a region that is still too large is cut into blocks.
 
-How many leaves a search needs depends on the data. So each task measures its recall against brute
-force on a bounded sample of its queries, and visits as many leaves as the wanted recall takes.
+How many leaves a search needs depends on the data. So a sample of the queries is first answered by
+brute force, and all queries then visit as many leaves as that sample takes to reach the recall.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import offsets_of, ranges
+from shelfcast.llm.arrays import ranges, run_offsets
 from shelfcast.llm.forest import Forest
+from shelfcast.llm.frames import lookup, store
+from shelfcast.llm.reranking import best_pairs, leaf_meetings
 from shelfcast.session import spread
 
-_TASK = ("dimensions", "shard", "block")
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+log = logging.getLogger(__name__)
+
+_TASK = ("region", "part", "block")
+_FOUND = pa.schema({"query": pa.int64(), "ids": pa.list_(pa.int64()), "score": pa.float64()})
+# Even in a small index, a task takes no more than a node of this level.
+_HIGHEST_REGION_LEVEL = 2
+_VISITS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The forest's shape, the wanted recall, and how many vector components a task holds."""
+    """The forest's shape, the wanted recall, and bounds in numbers of vector components.
+
+    ``sample_values`` bounds the sample, and with it the forest, which is sent to every task: the
+    defaults give at most 13 MB for 20 neighbours. Beyond that, leaves outgrow ``leaf_size``.
+    """
 
-    trees: int = 32
+    trees: int = 8
     leaf_size: int = 64
     recall: float = 0.96
-    recall_sample: int = 100
-    shard_values: int = 1 << 20
-    block_values: int = 1 << 22
+    recall_sample: int = 200
+    sample_values: int = 1 << 23
+    task_values: int = 1 << 21
     seed: int = 0
 
 
-class _Shard:
-    """A shard's distinct vectors, each with the ascending ids of the rows that have it."""
-
-    def __init__(self, rows: pa.Table, k: int, settings: SearchSettings) -> None:
-        ids, vectors = _arrays(rows.sort_by("id"))
-        self._vectors, owners = np.unique(vectors, axis=0, return_inverse=True)
-        self._ascending_ids, self._ids = ids, ids[owners.argsort(kind="stable")]
-        self._copies = np.bincount(owners)
-        self._first_copy = offsets_of(self._copies)
-        self._k, self._settings = k, settings
-        # Even the emptiest leaf then holds more than k different vectors.
-        leaf_size = max(settings.leaf_size, 4 * (k + 1))
-        rng = np.random.default_rng(settings.seed)
-        self._forest = Forest(self._vectors, settings.trees, leaf_size, rng)
-
-    def _leaves_needed(self, sample: np.ndarray) -> int:
-        """The number of leaves at which the sample finds enough of its true nearest vectors."""
-        scores = sample @ self._vectors.T
-        wanted = min(self._k + 1, len(self._vectors))
-        is_nearest = ~(scores < np.partition(scores, -wanted, axis=1)[:, [-wanted]])
-        leaves = self._settings.trees // 4 + 1
-        while leaves < self._forest.leaf_count:
-            candidates = self._forest.candidates(sample, leaves)
-            hits = [nearest[found].sum() for nearest, found in zip(is_nearest, candidates)]
-            if np.minimum(hits, wanted).mean() >= self._settings.recall * wanted:
-                break
-            leaves = ceil(leaves * 1.4)
-        return leaves
-
-    def _rerank(self, query_id: int, query: np.ndarray, found: np.ndarray) -> list[np.ndarray]:
-        scores = np.einsum("ij,j->i", self._vectors.take(found, axis=0), query)
-        own_ids = self._ascending_ids
-        wanted = self._k + own_ids.searchsorted(query_id, "right") - own_ids.searchsorted(query_id)
-        if len(found) > wanted:
-            best = ~(scores < np.partition(scores, -wanted)[-wanted])
-            found, scores = found[best], scores[best]
-        copies = np.minimum(self._copies[found], wanted)
-        ids, scores = self._ids[ranges(self._first_copy[found], copies)], np.repeat(scores, copies)
-        order = np.lexsort((ids, -scores))
-        order = order[ids[order] != query_id][: self._k]
-        return [np.full(len(order), query_id), ids[order], scores[order]]
-
-    def search(self, queries: pa.Table) -> pa.Table:
-        """The nearest rows of this shard for each query."""
-        ids, vectors = _arrays(queries.sort_by("hash"))
-        leaves = self._leaves_needed(vectors[: self._settings.recall_sample])
-        found = map(self._rerank, ids, vectors, self._forest.candidates(vectors, leaves))
-        return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
-
-
-def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["vector"].combine_chunks().flatten().to_numpy()
-    return rows["id"].to_numpy(), values.reshape(len(rows), -1)
-
-
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     def is_finite(value: Column) -> Column:
         return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
@@ -102,25 +61,153 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
         .dropna()
         .where(F.forall("vector", is_finite) & F.exists("vector", lambda value: value != 0))
-        .withColumns({"dimensions": F.size("vector"), "hash": F.xxhash64("id", "vector")})
+        .distinct()
     )
 
 
-def _parts(rows: DataFrame, values_per_part: int) -> int:
-    (values,) = rows.select(F.sum("dimensions")).first()
-    return ceil((values or 1) / values_per_part)
+def _distinct_points(vectors: DataFrame, k: int) -> DataFrame:
+    """Each different vector with its ``k`` smallest ids; no other copy can be among ``k`` best."""
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    first_copies = vectors.withColumn("place", place).where(F.col("place") <= k)
+    return first_copies.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    matrix, lengths = np.zeros(len(lists) * width), lists.value_lengths().to_numpy()
+    matrix[ranges(np.arange(len(lists)) * width, lengths)] = lists.flatten().to_numpy()
+    return matrix.reshape(-1, width)
+
+
+def _sample(rows: DataFrame, total: int, wanted: int, width: int) -> np.ndarray:
+    drawn = rows.select(F.xxhash64("vector").alias("draw"), "vector")
+    drawn = drawn.where(F.pmod("draw", F.lit(total)) < wanted)
+    return _matrix(drawn.toArrow().sort_by("draw")["vector"], width)
+
+
+def _nearest_first(rows: DataFrame, group: str, tie: str, k: int) -> DataFrame:
+    rank = F.dense_rank().over(Window.partitionBy(group).orderBy(F.desc("score"), tie))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
+
+
+def _true_leaves(points: DataFrame, sample: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the ``k`` true neighbours of the sample's queries: the query, and its leaves."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            rows = rows.take(pc.sort_indices(pc.list_element(rows["ids"], 0)))
+            everyone = [(np.arange(len(sample)), np.arange(len(rows)))]
+            vectors = _matrix(rows["vector"], sample.shape[1])
+            asking, found, scores = best_pairs(sample, vectors, everyone, k)
+            neighbours = {name: rows[name].take(found) for name in ("ids", "leaves")}
+            yield pa.record_batch({"query": asking, "score": scores, **neighbours})
+
+    schema = "query long, score double, ids array<long>, leaves array<int>"
+    true = _nearest_first(points.mapInArrow(compare, schema), "query", "ids", k).toArrow()
+    return true["query"].to_numpy(), np.array(true["leaves"].to_pylist())
+
 
+def _leaves_needed(
+    forest: Forest, points: DataFrame, sample: np.ndarray, k: int, recall: float
+) -> int:
+    """The fewest leaves with which the sample finds that share of its true neighbours."""
+    asking, true_leaves = _true_leaves(points, sample, k)
+    count = forest.trees
+    while True:
+        count = min(4 * count, forest.leaf_count)
+        turns = np.full((len(sample), forest.leaf_count), count + 1, np.int32)
+        np.put_along_axis(turns, forest.promising_leaves(sample, count), np.arange(1, count + 1), 1)
+        found_at = turns[asking[:, None], true_leaves].min(axis=1)
+        needed = max(int(np.quantile(found_at, recall, method="higher")), forest.trees)
+        if needed <= count:
+            measured = np.mean(found_at <= needed)
+            log.info("%d of %d leaves give a recall of %.3f", needed, forest.leaf_count, measured)
+            return needed
 
-def _dealt(rows: DataFrame, parts: dict[str, int], to_one: str, to_all: str) -> DataFrame:
-    copies = rows.distinct().select(
-        "id",
-        "hash",
-        "dimensions",
-        "vector",
-        F.pmod("hash", F.lit(parts[to_one])).cast("int").alias(to_one),
-        F.explode(F.sequence(F.lit(0), F.lit(parts[to_all] - 1))).alias(to_all),
+
+def _home_leaves(forest: Forest, width: int) -> Column:
+    def file_away(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(forest.leaves_of(_matrix(vectors, width))), pa.list_(pa.int32()))
+
+    return F.arrow_udf(file_away, "array<int>")("vector")
+
+
+def _visits(forest: Forest, width: int, count: int, region_bits: int) -> Column:
+    """A query's most promising leaves, as one list per region."""
+
+    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        at_once = _VISITS_AT_ONCE // count + 1
+        parts = (rows[at : at + at_once] for rows in batches for at in range(0, len(rows), at_once))
+        for vectors in parts:
+            leaves = np.sort(forest.promising_leaves(_matrix(vectors, width), count))
+            asking = np.arange(len(leaves) + 1)
+            edges = run_offsets((asking[:-1, None] << 32 | leaves >> region_bits).ravel())
+            regions = pa.ListArray.from_arrays(edges, leaves.ravel())
+            yield pa.ListArray.from_arrays(edges.searchsorted(asking * count), regions)
+
+    return F.arrow_udf(route, "array<array<int>>")("vector")
+
+
+def _rerank(visits: DataFrame, members: DataFrame, width: int, k: int, task_rows: int) -> DataFrame:
+    """``query, ids, score`` of each visit's best vectors in its leaves, in bounded tasks."""
+
+    def rerank(queries: pa.Table, points: pa.Table) -> pa.Table:
+        if not len(queries) or not len(points):
+            return _FOUND.empty_table()
+        points = points.take(pc.sort_indices(pc.list_element(points["ids"], 0)))
+        visited = queries["leaves"].combine_chunks()
+        meetings = leaf_meetings(
+            visited.value_parent_indices().to_numpy(),
+            visited.flatten().to_numpy(),
+            points["leaf"].to_numpy(),
+        )
+        matrices = (_matrix(rows["vector"], width) for rows in (queries, points))
+        asking, found, scores = best_pairs(*matrices, meetings, k)
+        columns = [queries["query"].take(asking), points["ids"].take(found), scores]
+        return pa.table(columns, schema=_FOUND)
+
+    def dealt(rows: DataFrame, to_one: str, to_all: str) -> DataFrame:
+        one = F.pmod(F.hash("vector"), f"{to_one}s").alias(to_one)
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{to_all}s") - 1)).alias(to_all)
+        copies = rows.join(F.broadcast(cuts), "region").select(*rows.columns, one, every)
+        return spread(copies, _TASK)
+
+    # There is a row for each region, and the bounded forest has no more regions than leaves.
+    blocks, parts = (
+        rows.groupBy("region").agg(F.ceil(F.count("*") / task_rows).cast("int").alias(name))
+        for rows, name in ((visits, "blocks"), (members, "parts"))
+    )
+    cuts = store(blocks.join(parts, "region"), "cuts")
+    tasks = dealt(visits, "block", "part").groupBy(*_TASK)
+    tasks = tasks.cogroup(dealt(members, "part", "block").groupBy(*_TASK))
+    return tasks.applyInArrow(rerank, "query long, ids array<long>, score double")
+
+
+def _search(queries: DataFrame, points: DataFrame, k: int, settings: SearchSettings) -> DataFrame:
+    """``query, ids, score`` rows among which are the ``k`` best points found for each query."""
+    (n_queries, query_width), (n_points, point_width) = (
+        rows.select(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, points)
     )
-    return spread(copies, _TASK).withColumn("vector", F.col("vector").cast("array<double>"))
+    if not n_queries or not n_points:
+        return queries.sparkSession.createDataFrame(_FOUND.empty_table())
+    width = max(query_width, point_width)
+    wanted = min(n_points * k // settings.leaf_size, settings.sample_values // width)
+    rng = np.random.default_rng(settings.seed)
+    forest = Forest(_sample(points, n_points, wanted, width), settings.trees, k, rng)
+    points = store(points.withColumn("leaves", _home_leaves(forest, width)), "index")
+
+    sample = _sample(queries, n_queries, settings.recall_sample, width)
+    count = _leaves_needed(forest, points, sample, k, settings.recall)
+    task_rows = max(settings.task_values // width, 1)
+    level = max((2 * n_points // task_rows).bit_length(), _HIGHEST_REGION_LEVEL)
+    region_bits = max(forest.depth - level, 0)
+    routed = queries.withColumn("leaves", _visits(forest, width, count, region_bits))
+
+    visits = store(routed, "visits").withColumn("leaves", F.explode("leaves"))
+    visits = visits.withColumn("region", F.shiftright(F.col("leaves")[0], region_bits))
+    members = points.select("vector", "ids", F.explode("leaves").alias("leaf"))
+    members = members.withColumn("region", F.shiftright("leaf", region_bits))
+    return _rerank(visits, members, width, k, task_rows)
 
 
 def nearest_neighbours(
@@ -135,25 +222,22 @@ def nearest_neighbours(
     """``query_id, rank, vec_id, score``: each query's ``k`` largest inner products found.
 
     Scores are exact, in double precision, and ties go to the smaller id. A query never finds a row
-    with its own id, nor a vector of another length. Rows take no part if their id is null or their
-    vector is null, empty, zero, or holds a null or a number that is not finite. Repeated rows count
-    once, and queries that share an id share one list. Other columns are ignored.
+    with its own id. Rows take no part if their id is null or their vector is null, empty, zero, or
+    holds a null or a number that is not finite. Shorter vectors are padded with zeros. Repeated
+    rows count once, and queries that share an id share one list. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be positive")
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(block) or not len(shard):
-            return _FOUND.empty_table()
-        return _Shard(shard, k, settings).search(block)
-
     queries, vectors = (_usable(rows, id_column, vector_column) for rows in (queries, vectors))
-    parts = {
-        "block": _parts(queries, settings.block_values),
-        "shard": _parts(vectors, settings.shard_values),
-    }
-    blocks = _dealt(queries, parts, "block", "shard").groupBy(*_TASK)
-    shards = _dealt(vectors, parts, "shard", "block").groupBy(*_TASK)
-    found = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    different = queries.select("vector").distinct()
+    different = store(different.withColumn("query", F.monotonically_increasing_id()), "queries")
+    # One more is searched for than wanted, as one of them may be the query's own row.
+    points = store(_distinct_points(vectors, k + 1), "points")
+    found = _search(different, points, k + 1, settings)
+    found = found.select("query", F.explode("ids").alias("vec_id"), "score")
+    lists = _nearest_first(found, "query", "vec_id", k + 1).groupBy("query")
+    lists = lists.agg(F.collect_list(F.struct("vec_id", "score")).alias("nearest"))
+    answered = lookup(queries, different.join(lists, "query"), ["vector"], ["id"])
+    others = answered.select(F.col("id").alias("query_id"), F.inline("nearest"))
+    ranked = _nearest_first(others.where("vec_id != query_id"), "query_id", "vec_id", k)
+    return ranked.select("query_id", "rank", "vec_id", "score")

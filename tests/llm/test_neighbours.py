@@ -10,13 +10,14 @@ import pytest
 from shelfcast.llm import jobs
 from shelfcast.llm.forest import Forest
 from shelfcast.llm.neighbours import SearchSettings, nearest_neighbours
+from shelfcast.llm.reranking import best_pairs, leaf_meetings
 from shelfcast.session import summary_table
 
 VECTORS = "vec_id long, embedding array<double>"
 
 
 def recall_of(rows: list, vectors: np.ndarray, k: int) -> float:
-    """Check ranks and scores for every twentieth vector, and return the share of true neighbours."""
+    """Check ranks and scores for every twentieth vector, and return the recall."""
     lists, hits = defaultdict(list), 0
     for row in sorted(rows):
         lists[row.query_id].append(row)
@@ -31,12 +32,12 @@ def recall_of(rows: list, vectors: np.ndarray, k: int) -> float:
     return hits / (k * len(lists))
 
 
-def test_recall_holds_over_shards_with_unequal_lengths_and_a_hot_vector(spark):
+def test_recall_holds_over_cut_leaves_with_unequal_lengths_and_a_hot_vector(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(9000, 16)) * rng.lognormal(0, 0.5, (9000, 1))
     vectors[rng.random(9000) < 1 / 3] = 2 * vectors[1]
     table = summary_table(spark, list(enumerate(vectors.tolist())), VECTORS)
-    settings = SearchSettings(shard_values=50_000, block_values=4000)
+    settings = SearchSettings(sample_values=6000, task_values=1600)
     rows, again = (
         nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, 10, settings=settings).collect()
         for rows in (table, table.repartition(7))
@@ -45,21 +46,37 @@ def test_recall_holds_over_shards_with_unequal_lengths_and_a_hot_vector(spark):
     assert sorted(rows) == sorted(again)
 
 
-def test_few_leaves_suffice_for_clustered_vectors_and_all_leaves_hold_all():
+def test_few_leaves_suffice_for_clustered_vectors_and_the_queue_reaches_each_leaf_once():
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(400, 32))
     centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     vectors = np.repeat(centres, 25, axis=0) + rng.normal(0, 0.03, (10_000, 32))
-    forest, queries = Forest(vectors, 8, 64, rng), vectors[::100]
-    nearest, found = np.argsort(-queries @ vectors.T)[:, :10], list(forest.candidates(queries, 12))
-    assert max(map(len, found)) < 0.05 * len(vectors)
-    assert np.mean([np.isin(true, some) for true, some in zip(nearest, found, strict=True)]) > 0.95
-    assert len(next(forest.candidates(queries[:1], forest.leaf_count))) == len(vectors)
+    forest, queries = Forest(rng.permutation(vectors)[:3000], 8, 11, rng), vectors[::100]
+    homes, nearest = forest.leaves_of(vectors), np.argsort(-queries @ vectors.T)[:, :10]
+    met = np.array(
+        [np.isin(homes, own).any(axis=1) for own in forest.promising_leaves(queries, 12)]
+    )
+    assert met.mean() < 0.05 and np.take_along_axis(met, nearest, 1).mean() > 0.95
+    (everything,) = forest.promising_leaves(queries[:1], forest.leaf_count)
+    assert sorted(everything) == list(range(forest.leaf_count))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_reranking_is_exact_among_the_vectors_met_however_many_tie(seed):
+    rng = np.random.default_rng(seed)
+    queries, vectors = (rng.integers(-1, 2, (n, 3)).astype(float) for n in (9, 80))
+    homes, visits = rng.integers(6, size=80), rng.random((9, 7)) < 0.5
+    found = best_pairs(queries, vectors, leaf_meetings(*np.nonzero(visits), homes), 5)
+    assert list(zip(*found, strict=True)) == [
+        (query, at, scores[at])
+        for query, scores in enumerate(queries @ vectors.T)
+        for at in sorted(np.flatnonzero(visits[query, homes]), key=lambda at: -scores[at])[:5]
+    ]
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (4, [-1e-300, 0.0])]
-    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [9.0] * 3]
+    usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0, 9.0]), *[(2, [2.0, -1.0])] * 2, (4, [-1e-300])]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*usable, (None, [5.0, 5.0]), *enumerate(odd, start=10)]
     table = summary_table(spark, rows, VECTORS).selectExpr("*", "1 id", "2 shard", "3 score")
     found = nearest_neighbours(table.where("vec_id = 0 or vec_id >= 10"), table, 20)
@@ -69,6 +86,8 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 
 def test_the_job_reaches_its_recall_on_the_sample_embeddings(spark, tables):
-    vectors = dict(jobs.read_table(spark, tables, "embeddings").select("vec_id", "embedding").collect())
+    vectors = dict(
+        jobs.read_table(spark, tables, "embeddings").select("vec_id", "embedding").collect()
+    )
     vectors = np.array([vectors[number] for number in range(len(vectors))])
     assert recall_of(jobs.embedding_neighbours(spark, tables).collect(), vectors, 20) >= 0.93
