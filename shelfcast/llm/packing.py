@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import binary_array, offsets_of, ranges, run_offsets
 from shelfcast.llm.bins import best_fit_decreasing, lower_bound, repack
 from shelfcast.llm.frames import store, text_bytes, text_portions
-from shelfcast.llm.tokenizing import library_encoder, with_end_id
+from shelfcast.llm.tokenizing import with_end_id, worker_encoder
 from shelfcast.session import spread
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -47,11 +47,10 @@ def cut_pieces(
     the end id. Every row is cut, also a repeated one or one with a null id. Other columns are
     ignored.
     """
+    encode = worker_encoder(documents.sparkSession, definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
         for batch in batches:
-            encode = encode or library_encoder(definition)
             for part in text_portions(batch["text"]):
                 ids, offsets = with_end_id(encode(batch["text"][part]), end_id)
                 counts = -(-np.diff(offsets) // capacity)
@@ -152,7 +151,8 @@ def pack_pieces(
     Other columns are kept, unless a result column replaces them. The exchanges end after
     ``exchange_rounds``, or with the first round that saves no sequence.
     """
-    pieces = store(pieces.drop(*_ADDED).withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    numbered = pieces.drop(*_ADDED).withColumn("_row", F.monotonically_increasing_id())
+    pieces = store(numbered, "pieces")
     total, fitting = pieces.select(
         F.count("*"), F.count_if(F.col("length").between(1, capacity))
     ).first()
@@ -180,6 +180,7 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), in_order.alias("pieces"))
@@ -188,6 +189,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "length",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
         )
     )

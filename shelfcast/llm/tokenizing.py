@@ -1,4 +1,4 @@
-"""Tokenizer files, and encoding that handles each distinct word of a task only once."""
+"""Tokenizer files, and encoding that handles each distinct word only once."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfcast.llm.arrays import binary_array, flat_bytes, offsets_of
@@ -116,7 +117,8 @@ class ChunkedEncoder:
         cuts = chunk_offsets(data, text_offsets) if self._cuts_words else np.unique(text_offsets)
         chunks = binary_array(data, cuts).dictionary_encode()
         ids = self._ids_of(chunks.dictionary).take(chunks.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(text_offsets)), ids.values)
+        first_chunks = cuts.searchsorted(text_offsets)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_chunks), ids.values)
 
 
 def library_encoder(definition: str) -> ChunkedEncoder:
@@ -132,6 +134,22 @@ def library_encoder(definition: str) -> ChunkedEncoder:
     return ChunkedEncoder(json.loads(definition), encode_chunks)
 
 
+def worker_encoder(spark: SparkSession, definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A ``library_encoder`` for tasks, which each Python worker makes only once for a whole job.
+
+    A worker keeps its copy of a broadcast value from task to task. The encoder lives in that copy,
+    so the words that one task has learnt serve the next.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = library_encoder(shared.value["definition"])
+        return shared.value["encoder"](texts)
+
+    return encode
+
+
 def with_end_id(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """All ids as little-endian 32-bit integers, ``end_id`` after each text, and the offsets."""
     offsets = ids.offsets.to_numpy()
