@@ -7,7 +7,7 @@ is never read. The folder must be on a file system that PyArrow can open.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from urllib.parse import quote
 from uuid import uuid4
@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from shelfcast.llm.arrays import portions
 from shelfcast.llm.frames import qualified, text_bytes, text_portions
 from shelfcast.llm.seekable import TokenFileReader, TokenFileWriter
-from shelfcast.llm.tokenizing import library_encoder, with_end_id
+from shelfcast.llm.tokenizing import with_end_id, worker_encoder
 from shelfcast.session import partition_count
 
 MANIFEST = "manifest"
@@ -34,11 +34,9 @@ _PORTION_IDS = 1 << 20
 
 
 def _encoded(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], pa.ListArray], end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
-    encode = None
     for batch in batches:
-        encode = encode or library_encoder(definition)
         for part in text_portions(batch["text"]):
             ids, offsets = with_end_id(encode(batch["text"][part]), end_id)
             yield from zip(batch["doc_id"][part].to_pylist(), np.split(ids, offsets[1:-1]))
@@ -65,13 +63,13 @@ def write_token_files(
     a folder that already has a manifest is an error.
     """
     spark = documents.sparkSession
-    folder = qualified(spark, folder)
+    folder, encode = qualified(spark, folder), worker_encoder(spark, definition)
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_bytes = 2 if largest_id < 1 << 16 else 4
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open_folder(folder)
-        task, rows = TaskContext.get().partitionId(), _encoded(batches, definition, end_id)
+        task, rows = TaskContext.get().partitionId(), _encoded(batches, encode, end_id)
         for part, first_row in enumerate(rows):
             name = f"tokens-{task:08d}-{part:06d}-{uuid4().hex}.zst"
             system.create_dir(path)
@@ -91,7 +89,7 @@ def write_token_files(
     ordered = rows.repartitionByRange(partition_count(spark), "doc_id", "digest", "origin")
     files = ordered.sortWithinPartitions("doc_id", "digest").mapInArrow(write_files, _FILES)
     earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    manifest = files.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier_files), F.lit(0)))
+    manifest = files.withColumn("start", F.sum("n_tokens").over(earlier_files)).fillna(0, "start")
     manifest.write.parquet(f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 
