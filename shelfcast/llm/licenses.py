@@ -5,7 +5,7 @@ compared with the templates. The templates are part of the plan: the scan has no
 
 Two exact rules save nearly all comparisons. Sets of sizes a and b reach a coefficient of at most
 2 min(a, b) / (a + b), so a unit meets only templates of about its size. And a match needs most of
-a template's bigrams, so it must hold one of a few cue words, which most documents do not.
+a template's bigrams, so it must hold one of the longest few, which most documents do not.
 """
 
 from __future__ import annotations
@@ -35,35 +35,29 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(normal, r"[^\p{L}\p{N}]+"), "")
 
 
-def _template_bigrams(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+def _template_bigrams(text: str) -> list[str]:
+    """A template's distinct bigrams, longest first."""
+    words = re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+    return sorted(dict.fromkeys(map(" ".join, pairwise(words))), key=len, reverse=True)
 
 
-def _bigrams(words: Column) -> Column:
-    later = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(later, lambda word, at: F.concat_ws(" ", words[at], word)))
+def _bigrams(text: Column) -> Column:
+    def join_neighbours(words: Column) -> Column:
+        later = F.slice(words, 2, F.size(words))
+        return F.transform(later, lambda word, at: F.concat(words[at], F.lit(" "), word))
 
-
-def _cue_words(bigrams: set[tuple[str, str]], fewest: int) -> set[str]:
-    """Long words of a template, without which fewer than ``fewest`` of its bigrams remain."""
-    cues = set()
-    while len(bigrams) >= fewest:
-        cue = max((word for pair in bigrams for word in pair), key=lambda word: (len(word), word))
-        bigrams = {pair for pair in bigrams if cue not in pair}
-        cues.add(cue)
-    return cues
+    return let(_words(text), join_neighbours)
 
 
 def _prepare(templates: Sequence[tuple[str, str]], min_dice: float) -> tuple[Column, Column]:
-    """Constant arrays of the templates with their size bounds, and of all their cue words."""
+    """Constant arrays of the templates with their size bounds, and of all their cue bigrams."""
     prepared, cues = [], set()
     for name, text in templates:
         if bigrams := _template_bigrams(text):
             fewest = max(ceil(len(bigrams) * min_dice / (2 - min_dice) - _ROUNDING), 1)
             most = floor(len(bigrams) * (2 - min_dice) / min_dice + _ROUNDING)
-            joined = sorted(map(" ".join, bigrams))
-            prepared.append({"license": name, "fewest": fewest, "most": most, "bigrams": joined})
-            cues |= _cue_words(bigrams, fewest)
+            prepared.append({"license": name, "fewest": fewest, "most": most, "bigrams": bigrams})
+            cues.update(bigrams[: len(bigrams) - fewest + 1])
     return (
         F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES),
         F.from_json(F.lit(json.dumps(sorted(cues))), "array<string>"),
@@ -102,7 +96,7 @@ def _best_match(bigrams: Column, templates: Column, min_dice: float) -> Column:
 
 def _first_of_each_license(matches: Column) -> Column:
     names = matches["license"]
-    return F.transform(F.array_distinct(names), lambda name: matches[F.array_position(names, name) - 1])
+    return F.filter(matches, lambda match, at: F.array_position(names, match["license"]) == at + 1)
 
 
 def license_matches(
@@ -118,14 +112,14 @@ def license_matches(
         raise ValueError("min_dice must be above 0 and at most 1")
     prepared, cues = _prepare(default_templates() if templates is None else templates, min_dice)
 
-    def match(words: Column) -> Column:
-        best = let(_bigrams(words), lambda bigrams: _best_match(bigrams, prepared, min_dice))
-        return F.when(F.arrays_overlap(words, cues), best)
+    def match(bigrams: Column) -> Column:
+        best = let(F.array_distinct(bigrams), lambda own: _best_match(own, prepared, min_dice))
+        return F.when(F.arrays_overlap(bigrams, cues), best)
 
     units = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in UNIT_ENDS)))
-    matches = F.array_compact(F.transform(units, lambda unit: let(_words(unit), match)))
+    matches = F.array_compact(F.transform(units, lambda unit: let(_bigrams(unit), match)))
     found = let(_best_first(matches, "shared", "dice"), _first_of_each_license)
-    return F.when(F.arrays_overlap(_words(text), cues), found).otherwise(F.array().cast(_MATCHES))
+    return F.when(F.arrays_overlap(_bigrams(text), cues), found).otherwise(F.array().cast(_MATCHES))
 
 
 def scan_licenses(
