@@ -80,3 +80,26 @@ def cut_passages(
         anchor=anchors[changes.searchsorted(starts, "right") - 1],
         recurs=recurring.searchsorted(last_windows) > recurring.searchsorted(starts),
     )
+
+
+def short_word_stretches(
+    data: np.ndarray, offsets: np.ndarray, words: int, limit: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end of the stretches covered by runs of ``words`` words in under ``limit``.
+
+    Words are divided by ASCII white space, and places count bytes from the beginning of ``data``.
+    """
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    joined = np.zeros(len(data) + 1, bool)
+    np.logical_and(in_word[:-1], in_word[1:], out=joined[1:-1])
+    joined[offsets] = False
+    ends = np.flatnonzero(in_word & ~joined[1:])[words - 1 :] + 1
+    starts = np.flatnonzero(in_word & ~joined[:-1])[: len(ends)]
+    short = ends - starts < limit
+    starts, ends = starts[short], ends[short]
+    texts = offsets.searchsorted(starts, "right") - 1
+    inside = ends <= offsets[texts + 1]
+    texts, starts, ends = texts[inside], starts[inside], ends[inside]
+    gaps = np.ones(len(starts) + 1, bool)
+    gaps[1:-1] = starts[1:] >= ends[:-1]
+    return texts[gaps[:-1]], starts[gaps[:-1]], ends[gaps[1:]]

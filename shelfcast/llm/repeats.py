@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.anchors import cut_passages
+from shelfcast.llm.anchors import cut_passages, short_word_stretches
 from shelfcast.llm.arrays import flat_bytes, portions, run_offsets, whole_groups
 from shelfcast.llm.frames import (
     ROW_KEY,
@@ -72,6 +72,25 @@ def _cut(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
     return texts.where(F.length("text") >= window).mapInArrow(cut, f"{_KEY}, {schema}")
 
 
+def _of_short_words(texts: DataFrame, words: int, limit: int) -> DataFrame:
+    """``key, start, text`` of the stretches in which ``words`` words take under ``limit`` bytes."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in text_portions(batch["text"])):
+            data, offsets = flat_bytes(rows["text"])
+            owners, starts, ends = short_word_stretches(data, offsets, words, limit)
+            parts = [data[start:end].tobytes() for start, end in zip(starts, ends, strict=True)]
+            yield pa.record_batch(
+                {
+                    "key": rows["key"].take(owners),
+                    "start": starts - offsets[owners],
+                    "text": pa.array(parts, pa.binary()),
+                }
+            )
+
+    return texts.mapInArrow(find, f"{_KEY}, start long, text binary")
+
+
 def _with_bytes(passages: DataFrame, texts: DataFrame) -> DataFrame:
     """``key, start, anchor, hot, text``: the passages with their bytes. Each text moves once."""
 
@@ -147,6 +166,10 @@ def _repeats(texts: DataFrame, window: int, anchor_length: int, shard_bytes: int
     return found.unionByName(_repeats(hot, window, longer_anchor, shard_bytes))
 
 
+def _search(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    return _repeats(texts, window, min((window + 1) // 2, _FIRST_ANCHOR), shard_bytes)
+
+
 def _merged(spans: Column) -> Column:
     """Join spans that overlap or touch: sorted apart, a gap is an end before the next start."""
 
@@ -164,6 +187,7 @@ def mark_repeats(
     documents: DataFrame,
     min_bytes: int,
     *,
+    min_words: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
     output: str = "repeats",
@@ -176,16 +200,24 @@ def mark_repeats(
     short texts have none. Each row is a document whatever its id, so a repeated row repeats its
     own text. All rows and other columns are kept; one named like the output is replaced.
     ``shard_bytes`` bounds a task's memory, at about 150 times its value, and changes no result.
+
+    With ``min_words``, a repeated run of that many words is marked however few bytes it has. The
+    stretches in which so many words take under ``min_bytes`` are searched once more, among
+    themselves, for strings as long as ``min_words`` words of one byte each.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
+    if min_bytes < 1 or (min_words is not None and min_words < 1):
+        raise ValueError("min_bytes and min_words must be positive")
     key = row_key(id_column, text_column)
     texts = documents.select(
         key.alias("key"),
         F.lit(0).cast("long").alias("start"),
         text_bytes(text_column).alias("text"),
     )
-    found = _repeats(texts, min_bytes, min((min_bytes + 1) // 2, _FIRST_ANCHOR), shard_bytes)
+    found = _search(texts, min_bytes, shard_bytes)
+    if min_words:
+        stretches = store(_of_short_words(texts, min_words, min_bytes), "stretches")
+        if not stretches.isEmpty():
+            found = found.unionByName(_search(stretches, 2 * min_words - 1, shard_bytes))
     name = unused_name(documents, "key")
     spans = found.groupBy(F.col("key").alias(name)).agg(
         _merged(F.collect_set(F.struct("start", "end"))).alias(output)

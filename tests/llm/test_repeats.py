@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.llm import jobs, repeats
-from shelfcast.llm.anchors import cut_passages
+from shelfcast.llm.anchors import cut_passages, short_word_stretches
 from shelfcast.llm.arrays import flat_bytes, whole_groups
 from shelfcast.llm.suffix_array import permuted_prefixes, suffix_array
 from tests.llm.corpus import bag, documents, odd_rows, prose
@@ -81,6 +81,21 @@ def test_each_window_is_in_one_passage_and_equal_windows_share_an_anchor(texts,
     ]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("aé \n\x1c"), min_size=1), st.integers(1, 4), st.integers(1, 12))
+def test_stretches_cover_exactly_the_runs_of_short_words(texts, words, limit):
+    texts, expected = [text.encode() for text in texts], []
+    flat, offsets = flat_bytes(pa.array(texts))
+    for number, text in enumerate(texts):
+        spans, covered = [word.span() for word in re.finditer(rb"\S+", text)], bytearray(len(text))
+        for (start, _), (_, end) in zip(spans, spans[words - 1 :]):
+            if end - start < limit:
+                covered[start:end] = b"x" * (end - start)
+        runs = re.finditer(b"x+", covered)
+        expected += [(number, *(offsets[number] + run.span())) for run in runs]
+    assert list(zip(*short_word_stretches(flat, offsets, words, limit))) == expected
+
+
 @given(st.lists(st.lists(st.booleans(), max_size=4), max_size=6), st.integers(1, 6))
 def test_recut_batches_divide_no_group(steps, min_rows):
     keys = np.cumsum([step for batch in steps for step in batch], dtype=np.int64)
