@@ -21,8 +21,9 @@ from shelfcast.llm.simhash import drop_near_duplicates
 # and this much is in its main language. Prose in two or three languages passes.
 MIN_COVERAGE = 0.7
 MIN_LANGUAGE_SCORE = 0.3
-# Repeats are looked for from the length of fifty short words. One that is shorter than
-# ``jobs.REPEAT_BYTES`` is cut only if it has more words than a quotation may have.
+# A repeat that is shorter than ``jobs.REPEAT_BYTES`` is cut only if it has more words than a
+# quotation may have. All text is searched from this many bytes, and stretches of words so short
+# that such a repeat could have fewer are searched again.
 SEARCHED_BYTES = 250
 MAX_QUOTED_WORDS = 50
 
@@ -60,7 +61,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     follows the cut. Other rows stay exactly as they are, also with a null id or a null text.
     """
     spans = unused_name(docs, "repeats")
-    marked = mark_repeats(docs, SEARCHED_BYTES, output=spans)
+    marked = mark_repeats(docs, SEARCHED_BYTES, min_words=MAX_QUOTED_WORDS + 1, output=spans)
     whole_text = F.exists(spans, lambda span: span["end"] - span["start"] == F.octet_length("text"))
     cut = marked.withColumn(spans, F.filter(spans, _is_long)).where(~whole_text)
     for name, value in (("text", kept_text("text", spans)), ("n_chars", F.length("text"))):
