@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from itertools import product
+
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -59,6 +62,21 @@ def test_passages_of_over_fifty_words_are_cut_and_odd_rows_stay(spark):
     assert bag(kept, "*") == bag(with_all_columns(spark, expected), "*")
 
 
+def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark):
+    def passage(letters: str, words: int, length: int) -> str:
+        rng = random.Random(length)
+        return " ".join("".join(rng.choices(letters, k=length)) for _ in range(words))
+
+    rows, expected = [], []
+    for letters, words in (("abcdefgh", 50), ("stuvwxyz", 51)):
+        for length, (opening, closing) in product((1, 2, 3, 4), ("<>", "[]")):
+            before, after = prose(len(rows), 30) + opening, closing + prose(-len(rows) - 99, 30)
+            rows.append((len(rows), before + passage(letters, words, length) + after))
+            expected.append(rows[-1] if words == 50 else (rows[-1][0], before + after))
+    kept = corpus_pipeline.cut_repeated_passages(spark, with_all_columns(spark, rows), "unused")
+    assert bag(kept, "*") == bag(with_all_columns(spark, expected), "*")
+
+
 def test_without_labels_only_texts_with_too_few_letters_are_rejected(spark):
     table = with_all_columns(spark, odd_rows()).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, table, "unused")
