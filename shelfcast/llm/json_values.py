@@ -31,6 +31,7 @@ _KEYWORDS = {
     *("$schema", "title", "description", "default", "examples", "format"),
 }
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+_ENCODER = json.JSONEncoder(ensure_ascii=False)
 
 
 def _number(value: float) -> str:
@@ -48,7 +49,7 @@ def canonical(value: Any) -> str:
         return "{" + ",".join(f"{canonical(key)}:{canonical(value[key])}" for key in keys) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(canonical, value)) + "]"
-    return _number(value) if isinstance(value, float) else json.dumps(value, ensure_ascii=False)
+    return _number(value) if isinstance(value, float) else _ENCODER.encode(value)
 
 
 def _depth(value: Any) -> int:

@@ -1,9 +1,12 @@
 """Turn logged chats with tool use into ordered, checked messages in canonical JSON.
 
-Calls and results are hash-joined on conversation and call id. Each side is first reduced to one
-row per id, so a reused id multiplies nothing. A call can wait only for calls of its own message or
-of earlier turns, so one message with its results is all that a task needs to order it. No step
-gathers a conversation, and one may be of any length.
+A call can wait only for calls of its own message or of earlier turns, so each message is put in
+topological order by itself, which reserves a step for the result of each call. Calls and results
+are then hash-joined on conversation and call id, and a result moves to the step reserved for it.
+Each side is first reduced to one row per id, so a reused id multiplies nothing.
+
+Only ids and places take part in that join, and every text is shuffled once. No step gathers a
+conversation, and one may be of any length.
 """
 
 from __future__ import annotations
@@ -13,12 +16,12 @@ from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.llm.frames import lookup
+from shelfcast.llm.frames import lookup, store
 from shelfcast.llm.json_values import canonical, check_schema, parse, violations
 
 ROLES = ("system", "user", "assistant", "tool")
@@ -39,17 +42,63 @@ _FORMATTED = (
 )
 _ROWS_AT_ONCE = 1000
 
+# The fields of a row's place that differ from its logged message's, its content, and its faults.
+Step = tuple[dict, dict, list[str]]
+
 
 def _messages(turns: DataFrame) -> DataFrame:
-    """The input's own columns, and as ``place`` the order of a message in its conversation."""
+    """The input's own columns, their digest ``message_id``, and the ``rank`` of the turn."""
     messages = turns.select(
         *(
             (F.col(name) if name in turns.columns else F.lit(None)).cast(kind).alias(name)
             for name, kind in MESSAGE_COLUMNS.items()
         )
-    ).withColumn("message_id", F.md5(F.to_json(F.struct("*"))))
-    turn = F.coalesce("turn", F.lit(2**63 - 1)).alias("turn")
-    return messages.withColumn("place", F.struct(turn, "message_id"))
+    ).withColumn("message_id", F.unhex(F.md5(F.to_json(F.struct("*")))))
+    return messages.withColumns(
+        {"rank": F.coalesce("turn", F.lit(2**63 - 1)), "tool_calls": F.array_compact("tool_calls")}
+    )
+
+
+def _owners(calls: list[dict]) -> dict[str, int]:
+    """The position of the first call with each id."""
+    last_to_first = reversed(list(enumerate(calls)))
+    return {call["id"]: at for at, call in last_to_first if call["id"] is not None}
+
+
+def _waves(calls: list[dict], owners: dict[str, int]) -> Iterator[tuple[int, list[int], bool]]:
+    """Calls that can run together, in topological order: their step, and if a cycle blocks them.
+
+    The steps after a wave's own are left free, one for the result of each of its calls.
+    """
+    sorter, waves = TopologicalSorter(), []
+    for at, call in enumerate(calls):
+        sorter.add(at, *(owners[key] for key in call["depends_on"] or () if key in owners))
+    with suppress(CycleError):
+        sorter.prepare()
+    while ready := sorted(sorter.get_ready()):
+        waves.append(ready)
+        sorter.done(*ready)
+    blocked, step = sorted(set(range(len(calls))).difference(*waves)), 0
+    for wave in filter(None, [*waves, blocked]):
+        yield step, wave, wave is blocked
+        step += 1 + len(wave)
+
+
+def _result_steps(tool_calls: str) -> Column:
+    """A map from each call id of a message to the step that is reserved for its result."""
+
+    def reserved(calls: list[dict]) -> list[tuple[str, int]]:
+        owners, steps = _owners(calls), {}
+        for step, wave, _ in _waves(calls, owners):
+            steps.update((at, own) for own, at in enumerate(wave, step + 1))
+        return [(key, steps[at]) for key, at in owners.items()]
+
+    def reserve(outlines: pa.Array) -> pa.Array:
+        return pa.array(map(reserved, outlines.to_pylist()), pa.map_(pa.string(), pa.int32()))
+
+    calls = F.coalesce(tool_calls, F.array().cast(MESSAGE_COLUMNS["tool_calls"]))
+    outline = F.transform(calls, lambda call: call.dropFields("name", "arguments"))
+    return F.arrow_udf(reserve, "map<string, int>")(outline)
 
 
 def _links(messages: DataFrame) -> DataFrame:
@@ -57,34 +106,32 @@ def _links(messages: DataFrame) -> DataFrame:
 
     def first_by_id(rows: DataFrame, name: str, *fields: str) -> DataFrame:
         keyed = rows.dropna(subset="id").groupBy(F.struct("conv_id", "id").alias("key"))
-        return keyed.agg(F.min(F.struct("place.*", *fields)).alias(name))
+        return keyed.agg(F.min(F.struct("rank", "message_id", *fields)).alias(name))
 
-    calls = messages.withColumn("id", F.explode("tool_calls.id"))
+    calls = messages.where("role = 'assistant'").select(
+        "*", F.explode(_result_steps("tool_calls")).alias("id", "step")
+    )
     results = messages.where("role = 'tool'").withColumnRenamed("tool_call_id", "id")
-    callers = first_by_id(calls.where("role = 'assistant'"), "caller").hint("shuffle_hash")
-    return callers.join(first_by_id(results, "answer", "text"), "key", "left")
+    callers = first_by_id(calls, "caller", "turn", "step").hint("shuffle_hash")
+    joined = callers.join(first_by_id(results, "answer"), "key", "left")
+    return joined.select("key", "caller", F.col("answer.message_id").alias("answered_by"))
 
 
 def _with_links(messages: DataFrame) -> DataFrame:
-    """Each distinct message, with the links of all the call ids that it mentions."""
-    none = F.array().cast("array<string>")
-    awaited = F.flatten(F.array_compact("tool_calls.depends_on"))
-    ids = F.concat(F.coalesce("tool_calls.id", none), F.coalesce(awaited, none))
-    ids = F.array_distinct(F.array_compact(F.array_append(ids, F.col("tool_call_id"))))
+    """Each distinct message, with the links of the ids that it calls first, awaits or answers."""
+    links = store(_links(messages), "links")
+    awaited = F.array_except(F.flatten(F.array_compact("tool_calls.depends_on")), "tool_calls.id")
+    ids = F.when(F.col("role") == "tool", F.array("tool_call_id")).otherwise(awaited)
     mentions = messages.withColumn("id", F.explode(ids)).select(
         "message_id", F.struct("conv_id", "id").alias("key")
     )
-    called_here = F.col("caller.message_id") == F.col("message_id")
-    link = F.struct(
-        F.col("key.id").alias("id"),
-        called_here.alias("called_here"),
-        F.col("caller.turn").alias("called_in"),
-        F.col("answer.message_id").alias("answered_by"),
-        F.when(called_here, F.col("answer.text")).alias("text"),
+    addressed = links.withColumn("message_id", F.col("caller.message_id")).unionByName(
+        lookup(mentions.distinct(), links, ["key"], ["message_id"])
+    )
+    gathered = addressed.groupBy("message_id").agg(
+        F.collect_list(F.struct("key.id", "caller", "answered_by")).alias("links")
     )
-    linked = lookup(mentions.distinct(), _links(messages), ["key"], ["message_id"])
-    links = linked.groupBy("message_id").agg(F.collect_list(link).alias("links"))
-    return messages.dropDuplicates(["message_id"]).join(links, "message_id", "left")
+    return messages.dropDuplicates(["message_id"]).join(gathered, "message_id", "left")
 
 
 def _checked_call(call: dict, schemas: Mapping[str, dict]) -> tuple[dict, list[str]]:
@@ -101,68 +148,50 @@ def _checked_call(call: dict, schemas: Mapping[str, dict]) -> tuple[dict, list[s
     return {"id": call["id"], "name": call["name"], "arguments": arguments}, problems
 
 
-def _waves(waits_for: dict[int, list[int]]) -> tuple[list[list[int]], list[int]]:
-    """Calls in topological order, grouped where they can run together; and those a cycle blocks."""
-    sorter, waves = TopologicalSorter(waits_for), []
-    with suppress(CycleError):
-        sorter.prepare()
-    while ready := sorted(sorter.get_ready()):
-        waves.append(ready)
-        sorter.done(*ready)
-    return waves, sorted(set(waits_for).difference(*waves))
-
-
 def _exchange(
     message: dict, calls: list[dict], links: dict[str, dict], schemas: Mapping[str, dict]
-) -> Iterator[tuple[dict, list[str]]]:
-    """An assistant's message as waves of calls, each followed by its results."""
-    written, problems = zip(*(_checked_call(call, schemas) for call in calls), strict=True)
-    owners: dict[str, int] = {}
-    for at, call in enumerate(calls):
-        if call["id"] is None:
-            problems[at].append("missing_id")
-        elif not links[call["id"]]["called_here"] or owners.setdefault(call["id"], at) != at:
-            problems[at].append("repeated_id")
-        elif links[call["id"]]["answered_by"] is None:
-            problems[at].append("missing_result")
-
-    earlier = {key for key, link in links.items() if link["called_in"] < message["place"]["turn"]}
-    waits_for = {}
-    for at, call in enumerate(calls):
-        awaited = set(call["depends_on"] or ()) - earlier
-        waits_for[at] = [owners[key] for key in awaited if key in owners]
-        if len(waits_for[at]) < len(awaited):
-            problems[at].append("unknown_dependency")
-    waves, blocked = _waves(waits_for)
-    for at in blocked:
-        problems[at].append("dependency_cycle")
-
-    content = message["text"]
-    for wave in filter(None, [*waves, blocked]):
-        faults = [f"{calls[at]['id'] or ''}: {problem}" for at in wave for problem in problems[at]]
-        tool_calls = [written[at] for at in wave]
-        yield {"role": "assistant", "content": content, "tool_calls": tool_calls}, faults
-        content = None
-        for key in (calls[at]["id"] for at in wave if owners.get(calls[at]["id"]) == at):
-            if links[key]["answered_by"]:
-                yield {"role": "tool", "tool_call_id": key, "content": links[key]["text"]}, []
-
-
-def _steps(message: dict, schemas: Mapping[str, dict]) -> Iterator[tuple[dict, list[str]]]:
-    """What one logged message becomes. A linked result is written by its call, not here."""
+) -> Iterator[Step]:
+    """An assistant's message as waves of calls. Its text goes with the first."""
+    owners = _owners(calls)
+    earlier = (key for key, link in links.items() if link["caller"]["rank"] < message["rank"])
+    known = {*owners, *earlier}
+    for step, wave, blocked in _waves(calls, owners):
+        tool_calls, faults = [], []
+        for at in wave:
+            key, (written, problems) = calls[at]["id"], _checked_call(calls[at], schemas)
+            if key is None:
+                problems.append("missing_id")
+            elif key not in links or owners[key] != at:
+                problems.append("repeated_id")
+            elif links[key]["answered_by"] is None:
+                problems.append("missing_result")
+            if not known.issuperset(calls[at]["depends_on"] or ()):
+                problems.append("unknown_dependency")
+            if blocked:
+                problems.append("dependency_cycle")
+            tool_calls.append(written)
+            faults += [f"{key or ''}: {problem}" for problem in problems]
+        said = {"role": "assistant", "content": None if step else message["text"]}
+        yield {"step": step}, said | {"tool_calls": tool_calls}, faults
+
+
+def _steps(message: dict, schemas: Mapping[str, dict]) -> Iterator[Step]:
+    """What one logged message becomes. A linked result takes the place that its call reserved."""
     links = {link["id"]: link for link in message["links"] or ()}
-    role, calls = message["role"], [call for call in message["tool_calls"] or () if call]
+    role, calls = message["role"], message["tool_calls"]
     plain = {"role": role, "content": message["text"]}
     if role == "assistant" and calls:
         yield from _exchange(message, calls, links, schemas)
     elif role == "tool":
-        link = links.get(key := message["tool_call_id"])
-        if not link or link["answered_by"] != message["message_id"]:
-            problem = "repeated_result" if link else "orphan_result"
-            yield plain | {"tool_call_id": key}, [f"{key or ''}: {problem}"]
+        key = message["tool_call_id"]
+        result, link = plain | {"tool_call_id": key}, links.get(key)
+        if link and link["answered_by"] == message["message_id"]:
+            yield link["caller"], result, []
+        else:
+            yield {}, result, [f"{key or ''}: {'repeated_result' if link else 'orphan_result'}"]
     else:
         faults = {"unknown_role": role not in ROLES, "misplaced_calls": bool(calls)}
-        yield plain, [problem for problem, found in faults.items() if found]
+        yield {}, plain, [problem for problem, found in faults.items() if found]
 
 
 def format_tool_chats(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
@@ -173,20 +202,24 @@ def format_tool_chats(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFram
     follows the results that it depends on, and is followed by its own, wherever that was logged.
 
     Faults are reported and drop no message. An id belongs to its first call and its first result;
-    later ones stay where they are, as do results without a call. Calls that a cycle blocks come
-    last in their turn. Only an assistant's calls count, and null arguments are the empty object.
-    Repeated rows count once. A null text is null content, a null turn comes last, equal turns are
-    ordered by ``message_id``, and rows without a conversation form one of their own.
+    later ones stay where they are, as do results without a call. A dependency means the call with
+    that id in the same message, or else in an earlier turn. Calls that a cycle blocks come last in
+    their message, and a call without a result leaves a gap in ``step``.
+
+    Only an assistant's calls count, and null arguments are the empty object. Repeated rows count
+    once. A null text is null content, a null turn comes last, equal turns are ordered by
+    ``message_id``, and rows without a conversation form one of their own.
     """
     for schema in schemas.values():
         check_schema(schema)
     schemas, layout = dict(schemas), to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
     def formatted(message: dict) -> Iterator[dict]:
-        place = {name: message[name] for name in ORDER[:-1]}
-        for step, (value, problems) in enumerate(_steps(message, schemas)):
+        logged = {name: message[name] for name in ORDER[:-1]} | {"step": 0}
+        for moved, value, problems in _steps(message, schemas):
+            place = logged | moved
             written = {"role": value["role"], "json": canonical(value), "problems": problems}
-            yield place | {"step": step} | written
+            yield place | {"message_id": place["message_id"].hex()} | written
 
     def format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfcast.llm import tool_calls
 from shelfcast.llm.json_values import canonical, check_schema, parse, violations
 from shelfcast.llm.tool_calls import MESSAGE_COLUMNS, ORDER, format_tool_chats
 from shelfcast.session import summary_table
@@ -127,9 +129,26 @@ def test_plain_and_empty_tables_need_no_tool_columns(spark):
     assert formatted(spark, []) == []
 
 
-def test_calls_and_results_meet_in_a_hash_join(spark):
-    turns = summary_table(spark, [asks(1, 0, call("x")), answers(1, 1, "x")], TURNS)
-    assert "ShuffledHashJoin" in physical_plan(format_tool_chats(turns, SCHEMAS))
+def test_calls_and_results_meet_in_a_hash_join_without_their_texts(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tool_calls, "store", lambda rows, _: stored.append(rows) or rows)
+    rows = [asks(1, 0, call("x"), text="asked"), answers(1, 1, "x", "replied")]
+    format_tool_chats(summary_table(spark, rows, TURNS), SCHEMAS)
+    (links,) = stored
+    assert "ShuffledHashJoin" in physical_plan(links)
+    (link,) = map(repr, links.collect())
+    assert "asked" not in link and "replied" not in link
+
+
+def test_a_hot_call_id_links_once_and_every_other_use_is_reported(spark):
+    rows = [row for turn in range(200) for row in (asks(1, turn, call("x")), answers(1, turn, "x"))]
+    result = formatted(spark, [*rows, *[rows[-1]] * 500, asks(1, 200, call("y", "x"))])
+    assert [row.role for row in result if not row.problems] == ["assistant", "tool"]
+    assert Counter(problem for row in result for problem in row.problems) == {
+        "x: repeated_id": 199,
+        "x: repeated_result": 199,
+        "y: missing_result": 1,
+    }
 
 
 def test_canonical_text_orders_keys_and_writes_numbers_one_way():
