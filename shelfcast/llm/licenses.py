@@ -1,11 +1,13 @@
 """Find licence statements by the Dice coefficient of word bigrams, with Spark functions only.
 
 A statement may be a whole document, a paragraph, a line or a sentence, so each of these units is
-compared with the templates. The templates are part of the plan: the scan has no join or shuffle.
+compared with the templates. It may also spread over several, so every run of consecutive lines and
+sentences is compared too. The templates are part of the plan: the scan has no join or shuffle.
 
 Two exact rules save nearly all comparisons. Sets of sizes a and b reach a coefficient of at most
 2 min(a, b) / (a + b), so a unit meets only templates of about its size. And a match needs most of
-a template's bigrams, so it must hold one of the longest few, which most documents do not.
+a template's bigrams, so it must hold one of the longest few, which most documents do not. The other
+documents meet only the templates of which they hold enough bigrams.
 """
 
 from __future__ import annotations
@@ -24,8 +26,14 @@ from shelfcast.llm.license_templates import default_templates
 
 # The ends of paragraphs, lines and sentences.
 UNIT_ENDS = (r"\n[ \t\r]*\n", r"\n", r"[.!?]\s")
-_TEMPLATES = "array<struct<license: string, fewest: long, most: long, bigrams: array<string>>>"
-_MATCHES = "array<struct<license: string, dice: double, shared: int>>"
+_TEMPLATES = (
+    "array<struct<license: string, fewest: long, most: long,"
+    " bigrams: array<string>, cues: array<string>>>"
+)
+_MATCH = "struct<license: string, dice: double, shared: int>"
+_MATCHES = f"array<{_MATCH}>"
+_RUNS = f"array<struct<first: int, last: int, match: {_MATCH}>>"
+_RECENT = "array<struct<bigram: string, piece: int>>"
 _ROUNDING = 1e-9
 
 
@@ -41,12 +49,41 @@ def _template_bigrams(text: str) -> list[str]:
     return sorted(dict.fromkeys(map(" ".join, pairwise(words))), key=len, reverse=True)
 
 
+def _join_neighbours(words: Column) -> Column:
+    later = F.slice(words, 2, F.size(words))
+    return F.transform(later, lambda word, at: F.concat(words[at], F.lit(" "), word))
+
+
 def _bigrams(text: Column) -> Column:
-    def join_neighbours(words: Column) -> Column:
-        later = F.slice(words, 2, F.size(words))
-        return F.transform(later, lambda word, at: F.concat(words[at], F.lit(" "), word))
+    return let(_words(text), _join_neighbours)
+
+
+def _pieces(text: Column) -> Column:
+    """A text cut at all ends of units: each piece's ``number`` and the ``bigrams`` ending in it.
+
+    A bigram names the ``piece`` where it begins, so the one across the cut, which comes last, names
+    the piece before.
+    """
+    cut = F.transform(F.split(text, "|".join(UNIT_ENDS)), lambda piece: _words(piece))
+
+    def describe(words: Column, before: Column, number: Column) -> Column:
+        link = F.concat(F.try_element_at(before, F.lit(-1)), F.lit(" "), words[0])
+        bigrams = let(
+            F.array_distinct(_join_neighbours(words)),
+            lambda own: F.transform(
+                F.array_union(own, F.array_compact(F.array(link))),
+                lambda bigram, at: F.struct(
+                    bigram.alias("bigram"),
+                    F.when(at < F.size(own), number).otherwise(number - 1).alias("piece"),
+                ),
+            ),
+        )
+        return F.struct(number.alias("number"), bigrams.alias("bigrams"))
 
-    return let(_words(text), join_neighbours)
+    def describe_all(pieces: Column) -> Column:
+        return F.transform(pieces, lambda words, at: describe(words, F.get(pieces, at - 1), at))
+
+    return let(F.filter(cut, lambda words: F.size(words) > 0), describe_all)
 
 
 def _prepare(templates: Sequence[tuple[str, str]], min_dice: float) -> tuple[Column, Column]:
@@ -56,14 +93,27 @@ def _prepare(templates: Sequence[tuple[str, str]], min_dice: float) -> tuple[Col
         if bigrams := _template_bigrams(text):
             fewest = max(ceil(len(bigrams) * min_dice / (2 - min_dice) - _ROUNDING), 1)
             most = floor(len(bigrams) * (2 - min_dice) / min_dice + _ROUNDING)
-            prepared.append({"license": name, "fewest": fewest, "most": most, "bigrams": bigrams})
-            cues.update(bigrams[: len(bigrams) - fewest + 1])
+            own = bigrams[: len(bigrams) - fewest + 1]
+            prepared.append(
+                {"license": name, "fewest": fewest, "most": most, "bigrams": bigrams, "cues": own}
+            )
+            cues.update(own)
     return (
         F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES),
         F.from_json(F.lit(json.dumps(sorted(cues))), "array<string>"),
     )
 
 
+def _within_reach(bigrams: Column, templates: Column) -> Column:
+    """The templates of which a text holds enough bigrams for some part of it to match."""
+    return let(
+        F.array_intersect(bigrams, F.array_distinct(F.flatten(templates["bigrams"]))),
+        lambda held: F.filter(
+            templates, lambda t: F.size(F.array_intersect(t["bigrams"], held)) >= t["fewest"]
+        ),
+    )
+
+
 def _best_first(matches: Column, first: str, second: str) -> Column:
     """Sort matches by two of their numbers, both descending, and then by licence."""
     keyed = F.transform(
@@ -75,8 +125,8 @@ def _best_first(matches: Column, first: str, second: str) -> Column:
     return F.sort_array(keyed)["match"]
 
 
-def _best_match(bigrams: Column, templates: Column, min_dice: float) -> Column:
-    """The closest template to a unit, or null if none is close enough."""
+def _best_match(bigrams: Column, templates: Column, cues: Column, min_dice: float) -> Column:
+    """The closest template to some distinct bigrams, or null if none is close enough."""
 
     def compare(template: Column) -> Column:
         sizes = F.size(bigrams) + F.size(template["bigrams"])
@@ -91,7 +141,66 @@ def _best_match(bigrams: Column, templates: Column, min_dice: float) -> Column:
 
     of_its_size = F.filter(templates, lambda t: F.size(bigrams).between(t["fewest"], t["most"]))
     close = F.filter(F.transform(of_its_size, compare), lambda match: match["dice"] >= min_dice)
-    return F.get(_best_first(close, "dice", "shared"), 0)
+    return F.when(F.arrays_overlap(bigrams, cues), F.get(_best_first(close, "dice", "shared"), 0))
+
+
+def _matching_runs(text: Column, templates: Column, cues: Column, min_dice: float) -> Column:
+    """The runs of pieces that are close to a template, with their ``first`` and ``last`` piece.
+
+    One pass keeps the distinct bigrams seen, latest first, so the runs that end at a piece are the
+    beginnings of that list. It needs one bigram more than any template allows. A piece that adds no
+    bigram starts no run of its own, so repeated lines do not multiply the comparisons.
+    """
+    too_many = F.array_max(templates["most"]) + 1
+
+    def runs_to(last: Column, recent: Column) -> Column:
+        def run_from(first: Column) -> Column:
+            bigrams = F.filter(recent, lambda seen: seen["piece"] >= first)["bigram"]
+            match = let(bigrams, lambda own: _best_match(own, templates, cues, min_dice))
+            return F.struct(first.alias("first"), last.alias("last"), match.alias("match"))
+
+        runs = F.transform(F.array_distinct(recent["piece"]), run_from)
+        return F.filter(runs, lambda run: run["match"].isNotNull())
+
+    def read(state: Column, piece: Column) -> Column:
+        def advance(recent: Column) -> Column:
+            more = F.concat(state["runs"], runs_to(piece["number"], recent))
+            runs = F.when(F.arrays_overlap(recent["bigram"], cues), more).otherwise(state["runs"])
+            return F.struct(recent.alias("recent"), runs.alias("runs"))
+
+        older = let(
+            piece["bigrams"]["bigram"],
+            lambda new: F.filter(state["recent"], lambda b: ~F.array_contains(new, b["bigram"])),
+        )
+        recent = let(
+            too_many, lambda n: F.filter(F.concat(piece["bigrams"], older), lambda _, at: at < n)
+        )
+        return let(recent, advance)
+
+    start = F.struct(F.array().cast(_RECENT).alias("recent"), F.array().cast(_RUNS).alias("runs"))
+    return F.aggregate(_pieces(text), start, read)["runs"]
+
+
+def _without_overlaps(runs: Column) -> Column:
+    """Of runs that share a piece, the longest match stays; then the closer, shorter and earlier.
+
+    Otherwise two clauses of a three-clause BSD licence would count as a two-clause licence.
+    """
+    keyed = F.transform(
+        runs,
+        lambda run: F.struct(
+            (-run["match"]["shared"]).alias("shared"),
+            (-run["match"]["dice"]).alias("dice"),
+            (run["last"] - run["first"]).alias("length"),
+            run.alias("run"),
+        ),
+    )
+
+    def take(taken: Column, run: Column) -> Column:
+        clash = F.exists(taken, lambda t: (t["first"] <= run["last"]) & (run["first"] <= t["last"]))
+        return F.when(clash, taken).otherwise(F.concat(taken, F.array(run)))
+
+    return F.aggregate(F.sort_array(keyed)["run"], F.array().cast(_RUNS), take)
 
 
 def _first_of_each_license(matches: Column) -> Column:
@@ -104,22 +213,35 @@ def license_matches(
 ) -> Column:
     """A text's licences, each with the ``dice`` and the ``shared`` bigrams of its longest match.
 
-    ``templates`` pairs a licence's name with a wording. Each unit takes its closest template. The
-    longest match comes first; ties go to the closer one, and then to the first name. Null, empty
-    and one-word texts match nothing.
+    ``templates`` pairs a licence's name with a wording. Each unit takes its closest template, and
+    so does each run of units that does not overlap a better one. The longest match comes first;
+    ties go to the closer one, and then to the first name. Null, empty and one-word texts match
+    nothing.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     prepared, cues = _prepare(default_templates() if templates is None else templates, min_dice)
 
-    def match(bigrams: Column) -> Column:
-        best = let(F.array_distinct(bigrams), lambda own: _best_match(own, prepared, min_dice))
-        return F.when(F.arrays_overlap(bigrams, cues), best)
+    def search(near: Column, near_cues: Column) -> Column:
+        def match(unit: Column) -> Column:
+            bigrams = F.array_distinct(_bigrams(unit))
+            return let(bigrams, lambda own: _best_match(own, near, near_cues, min_dice))
+
+        units = F.concat(F.array(text), *(F.split(text, end) for end in UNIT_ENDS))
+        of_units = F.array_compact(F.transform(F.array_distinct(units), match))
+        of_runs = _without_overlaps(_matching_runs(text, near, near_cues, min_dice))["match"]
+        matches = F.concat(of_units, of_runs)
+        return let(_best_first(matches, "shared", "dice"), _first_of_each_license)
+
+    def search_for(near: Column) -> Column:
+        found = let(F.array_distinct(F.flatten(near["cues"])), lambda own: search(near, own))
+        return F.when(F.size(near) > 0, found)
+
+    def scan(bigrams: Column) -> Column:
+        found = let(_within_reach(bigrams, prepared), search_for)
+        return F.when(F.arrays_overlap(bigrams, cues), found)
 
-    units = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in UNIT_ENDS)))
-    matches = F.array_compact(F.transform(units, lambda unit: let(_bigrams(unit), match)))
-    found = let(_best_first(matches, "shared", "dice"), _first_of_each_license)
-    return F.when(F.arrays_overlap(_bigrams(text), cues), found).otherwise(F.array().cast(_MATCHES))
+    return F.coalesce(let(_bigrams(text), scan), F.array().cast(_MATCHES))
 
 
 def scan_licenses(

@@ -1,10 +1,10 @@
-"""The licence scan against comparing every unit with every template."""
+"""The licence scan against comparing every unit and every run of units with every template."""
 
 from __future__ import annotations
 
 import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -19,16 +19,29 @@ def bigrams(text: str) -> set:
     return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
 
 
+def plain_match(text: str, templates: list, min_dice: float) -> tuple | None:
+    own = bigrams(text)
+    dice, shared, name = min(
+        (-2 * len(own & theirs) / (len(own) + len(theirs)), -len(own & theirs), name)
+        for name, theirs in templates
+    )
+    return (shared, dice, name) if -dice >= min_dice else None
+
+
 def plain_matches(text: str, templates: list, min_dice: float) -> list[tuple]:
-    found = []
-    for own in map(bigrams, {text, *(unit for end in UNIT_ENDS for unit in re.split(end, text))}):
-        scored = [
-            (-2 * len(own & theirs) / (len(own) + len(theirs)), -len(own & theirs), name)
-            for name, theirs in templates
-        ]
-        dice, shared, name = min(scored)
-        if -dice >= min_dice:
-            found.append((shared, dice, name))
+    units = {text, *(unit for end in UNIT_ENDS for unit in re.split(end, text))}
+    found = [match for unit in units if (match := plain_match(unit, templates, min_dice))]
+    pieces = [piece for piece in re.split("|".join(UNIT_ENDS), text) if re.search(r"[^\W_]", piece)]
+    runs = [
+        (match[:2], end - start, start, match)
+        for start, end in combinations(range(len(pieces) + 1), 2)
+        if (match := plain_match(" ".join(pieces[start:end]), templates, min_dice))
+    ]
+    taken = set()
+    for _, length, start, match in sorted(runs):
+        if taken.isdisjoint(range(start, start + length)):
+            taken.update(range(start, start + length))
+            found.append(match)
     best = {}
     for shared, dice, name in sorted(found):
         best.setdefault(name, (name, -dice, -shared))
@@ -63,6 +76,33 @@ def test_notices_and_whole_texts_get_their_own_licence(spark):
     assert dict(scanned.select("text", "license").collect()) == cases
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_long_prose(spark):
+    two, three = (
+        re.sub(r"\n(?=\d\.)", "\n\n", license_templates.BSD_TEXT.format(clause))
+        for clause in ("", license_templates.BSD_THIRD_CLAUSE)
+    )
+    body = "\n\n".join(f"{prose(n, 12)}. {prose(n + 100, 20)}." for n in range(60))
+    cases = {
+        f"{body}\n\n{two}\n\n{body}": ["BSD-2-Clause"],
+        f"{body}\n\n{three}\n\n{body}": ["BSD-3-Clause"],
+        f"{body} {three} {body}".replace("\n", "\r\n * "): ["BSD-3-Clause"],
+        f"{three}\n\n{body}\n\n{three}": ["BSD-3-Clause"],
+        f"{two}\n\n{three}\n\n{body}": ["BSD-3-Clause", "BSD-2-Clause"],
+        f"All rights reserved.\n{two}\n{body}": ["BSD-2-Clause", "LicenseRef-All-Rights-Reserved"],
+        f"{body}\nReleased under\nthe\nMIT License\n{body}": ["MIT"],
+    }
+    for row in scan_licenses(documents(spark, list(enumerate(cases)))).collect():
+        assert [match[:2] for match in row.license_matches] == [(n, 1) for n in cases[row.text]]
+
+
+def test_a_run_may_hold_any_number_of_repeated_lines(spark):
+    padded = license_templates.BSD_TEXT.format("\nnext page" * 3000)
+    text = f"{prose(1, 400)}\n\n{padded}\n\n{prose(2, 400)}"
+    (row,) = scan_licenses(documents(spark, [(1, text)])).collect()
+    shared = len(bigrams(license_templates.BSD_TEXT.format(""))) - 1
+    assert [(m.license, m.shared) for m in row.license_matches] == [("BSD-2-Clause", shared)]
+
+
 def test_odd_rows_are_kept_and_match_nothing(spark):
     table = documents(spark, odd_rows(), "license dice license_matches shared")
     scanned = scan_licenses(table)
