@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
 from shelfcast.llm.frames import store_and_release, text_bytes, unused_name
-from shelfcast.llm.language import fit_language_model, identify_language
+from shelfcast.llm.language import assess_language, fit_language_model
 from shelfcast.llm.packing import pack_pieces
 from shelfcast.llm.repeats import kept_text, mark_repeats
 from shelfcast.llm.simhash import drop_near_duplicates
 
-# A text is rejected unless this much of it is words of known scripts, rather than digits or signs,
-# and this much is in its main language. Prose in two or three languages passes.
+# A text is rejected unless this much of it, digits aside, is words of known scripts, and this much
+# of all of it is in its main language. Prose in two or three languages passes.
 MIN_COVERAGE = 0.7
 MIN_LANGUAGE_SCORE = 0.3
+# Its words must also fit the learned languages this well, whose own texts reach about 1.
+MIN_LANGUAGE_FIT = 0.8
 # A repeat that is shorter than ``jobs.REPEAT_BYTES`` is cut only if it has more words than a
 # quotation may have. All text is searched from this many bytes, and stretches of words so short
 # that such a repeat could have fewer are searched again.
@@ -34,8 +36,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and letterless texts go. A row is judged by its text alone, so a null label or id
     does not matter, and repeated rows share one fate. Without any label, all scripts are known.
     """
-    found = identify_language("text", fit_language_model(docs))
-    return docs.where((found["coverage"] >= MIN_COVERAGE) & (found["score"] >= MIN_LANGUAGE_SCORE))
+    found = assess_language("text", fit_language_model(docs))
+    return docs.where(
+        (found["coverage"] >= MIN_COVERAGE)
+        & (found["score"] >= MIN_LANGUAGE_SCORE)
+        & (found["fit"] >= MIN_LANGUAGE_FIT)
+    )
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ MAX_LANGUAGES = 256
 
 _SPAN = "struct<start: long, end: long, lang: string>"
 _RESULT = f"lang string, score double, coverage double, spans array<{_SPAN}>"
+_ASSESSMENT = "score double, coverage double, fit double"
 _FEATURES = NO_NGRAM + SCRIPT_COUNT
 _UNITS_PER_NAT = 64
 _RULED_OUT = -(1 << 24)
@@ -44,18 +46,25 @@ _PORTION_SCORES = 8 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies by n-gram bucket and language, and which languages use which script."""
+    """Log frequencies by n-gram bucket and language, and which languages use which script.
+
+    ``usual_weights`` is the mean weight to expect of an n-gram in new text of each language.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     candidates: np.ndarray
+    usual_weights: np.ndarray
 
-    def spelling_scores(self, words: Words) -> np.ndarray:
-        """Each spelling's score for each language, 0 for the best. An unknown script has only 0."""
+    def likelihoods(self, words: Words) -> np.ndarray:
+        """The summed weights of each spelling's n-grams in each language."""
         by_place = sum(self.weights.take(buckets, axis=0) for buckets in ngram_buckets(words))
         starts = offsets_of(words.spelling_lengths + 2)[:-1]
-        scores = np.add.reduceat(by_place, starts, axis=0, dtype=np.int64)
-        scores[~self.candidates[words.spelling_scripts]] = -(1 << 60)
+        return np.add.reduceat(by_place, starts, axis=0, dtype=np.int64)
+
+    def spelling_scores(self, words: Words, likelihoods: np.ndarray) -> np.ndarray:
+        """Each spelling's score for each language, 0 for the best. An unknown script has only 0."""
+        scores = np.where(self.candidates[words.spelling_scripts], likelihoods, -(1 << 60))
         return np.maximum(scores - scores.max(axis=1, keepdims=True), _RULED_OUT).astype(np.int32)
 
 
@@ -79,14 +88,21 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
+def _weight(frequency: np.ndarray | float) -> np.ndarray:
+    nats = np.log(frequency + _UNSEEN_FREQUENCY)
+    # The n-grams of all lengths describe the same letters, so their evidence is averaged.
+    return np.rint(nats * _UNITS_PER_NAT / LONGEST_NGRAM).astype(np.int16)
+
+
 def _model_from(languages: list[str], counts: np.ndarray) -> LanguageModel:
     ngrams, scripts = counts[:, :NO_NGRAM].T, counts[:, NO_NGRAM:].T
-    nats = np.log(ngrams / np.maximum(ngrams.sum(axis=0), 1) + _UNSEEN_FREQUENCY)
-    # The n-grams of all lengths describe the same letters, so their evidence is averaged.
-    weights = np.rint(nats * _UNITS_PER_NAT / LONGEST_NGRAM).astype(np.int16)
+    totals = np.maximum(ngrams.sum(axis=0), 1)
+    weights = _weight(ngrams / totals)
+    # Each n-gram is left out of its own count, as if it came from new text.
+    usual_weights = (ngrams * _weight(np.maximum(ngrams - 1, 0) / totals)).sum(axis=0) / totals
     candidates = scripts > _MIN_SCRIPT_SHARE * scripts.sum(axis=0)
     weights = np.ascontiguousarray(np.pad(weights, ((0, 1), (0, 0))))
-    return LanguageModel(tuple(languages), weights, candidates)
+    return LanguageModel(tuple(languages), weights, candidates, usual_weights)
 
 
 def fit_language_model(
@@ -121,15 +137,32 @@ def fit_language_model(
     return _model_from(list(sizes), counts.reshape(len(sizes), _FEATURES))
 
 
-def _label_texts(words: Words, model: LanguageModel, penalty: int) -> pa.Array:
-    n_texts, names = len(words.visible_per_text), pa.array([*model.languages, UNDETERMINED])
+def _penalty_units(switch_penalty: float) -> int:
+    penalty = round(switch_penalty * _UNITS_PER_NAT)
+    if not 0 < penalty < -_RULED_OUT // 2:
+        raise ValueError("switch_penalty must be positive and below 100,000")
+    return penalty
+
+
+def _best_path(
+    words: Words, likelihoods: np.ndarray, model: LanguageModel, penalty: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each span's first word and language, and each text's letters of known scripts by language."""
     penalties = np.where(np.diff(words.text, prepend=-1), 0, penalty).astype(np.int32)
-    first, labels = best_spans(model.spelling_scores(words).take(words.spelling, axis=0), penalties)
-    last, owners = np.append(first, len(words.text))[1:] - 1, words.text[first]
+    scores = model.spelling_scores(words, likelihoods)
+    first, labels = best_spans(scores.take(words.spelling, axis=0), penalties)
 
     known_lengths = words.spelling_lengths * model.candidates.any(axis=1)[words.spelling_scripts]
-    letters = np.zeros((n_texts, len(model.languages)), np.int64)
-    np.add.at(letters, (owners, labels), np.add.reduceat(known_lengths[words.spelling], first))
+    letters = np.zeros((len(words.visible_per_text), len(model.languages)), np.int64)
+    by_span = np.add.reduceat(known_lengths[words.spelling], first)
+    np.add.at(letters, (words.text[first], labels), by_span)
+    return first, labels, letters
+
+
+def _label_texts(words: Words, model: LanguageModel, penalty: int) -> pa.Array:
+    n_texts, names = len(words.visible_per_text), pa.array([*model.languages, UNDETERMINED])
+    first, labels, letters = _best_path(words, model.likelihoods(words), model, penalty)
+    last, owners = np.append(first, len(words.text))[1:] - 1, words.text[first]
     span_counts = np.bincount(owners, minlength=n_texts)
     ends = words.start[last] + words.spelling_lengths[words.spelling[last]]
     spans = pa.StructArray.from_arrays(
@@ -159,12 +192,57 @@ def identify_language(
     A text that is null or has no letter is "und" with score 0 and no span. Words in a script that
     no language was seen in join the span around them and add nothing to the score.
     """
-    penalty = round(switch_penalty * _UNITS_PER_NAT)
-    if not 0 < penalty < -_RULED_OUT // 2:
-        raise ValueError("switch_penalty must be positive and below 100,000")
+    penalty = _penalty_units(switch_penalty)
 
     def start_task() -> Callable[[pa.Array], pa.Array]:
         split = WordSplitter()
         return lambda texts: _label_texts(split(texts), model, penalty)
 
     return map_texts(text, start_task, _RESULT, _PORTION_SCORES // max(len(model.languages), 4))
+
+
+def _assess_texts(words: Words, digits: np.ndarray, model: LanguageModel, penalty: int) -> pa.Array:
+    likelihoods, visible = model.likelihoods(words), words.visible_per_text
+    first, labels, letters = _best_path(words, likelihoods, model, penalty)
+    path = np.repeat(labels, np.diff(first, append=len(words.text)))
+
+    places = words.spelling_lengths + 2
+    ngrams = sum(np.maximum(places - extra, 0) for extra in range(LONGEST_NGRAM))[words.spelling]
+    known = model.candidates.any(axis=1)[words.spelling_scripts][words.spelling]
+    reached, usual = (
+        np.bincount(words.text, known * (by_word - ngrams * int(_weight(0))), len(visible))
+        for by_word in (likelihoods[words.spelling, path], ngrams * model.usual_weights[path])
+    )
+    fields = {
+        "score": letters.max(axis=1) / np.maximum(visible, 1),
+        "coverage": letters.sum(axis=1) / np.maximum(visible - digits, 1),
+        "fit": np.divide(reached, usual, out=letters.any(axis=1).astype(float), where=usual > 0),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def assess_language(
+    text: Column | str, model: LanguageModel, switch_penalty: float = 20.0
+) -> Column:
+    """A struct that says how far a whole text is prose in the learned languages.
+
+    ``fit`` is the log likelihood of the words of known scripts, each in the language of its span.
+    It is scaled to 0 if none of their n-grams was ever seen, and to 1 if they are as likely as is
+    usual in those languages, so it does not grow with a text's length. ``score`` and ``coverage``
+    are those of ``identify_language``, except that digits do not count against ``coverage``.
+
+    All three are 0 for a text that is null or has no letter of a known script.
+    """
+    penalty = _penalty_units(switch_penalty)
+    portion = _PORTION_SCORES // max(len(model.languages), 4)
+
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        split = WordSplitter()
+
+        def assess(texts: pa.Array) -> pa.Array:
+            digits = pc.count_substring_regex(texts.cast(pa.large_string(), safe=False), r"\p{Nd}")
+            return _assess_texts(split(texts), digits.to_numpy(), model, penalty)
+
+        return assess
+
+    return map_texts(text, start_task, _ASSESSMENT, portion)

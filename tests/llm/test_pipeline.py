@@ -13,6 +13,7 @@ import corpus_pipeline
 from shelfcast.llm import jobs
 from shelfcast.llm.frames import store
 from shelfcast.llm.tokenizing import read_definition
+from shelfcast.session import summary_table
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 
@@ -77,6 +78,28 @@ def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark):
     assert bag(kept, "*") == bag(with_all_columns(spark, expected), "*")
 
 
+def kept_of_unlabelled(spark, texts: list[str]) -> set[str]:
+    alphabets = {"front": "abcdefgh", "back": "pqrstuvw"}
+    rows = [(prose(n, 80, letters), name) for name, letters in alphabets.items() for n in range(60)]
+    table = summary_table(spark, rows + [(t, None) for t in texts], "text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "unused").collect()
+    assert sorted(tuple(row) for row in kept if row.lang) == sorted(rows)
+    return {row.text for row in kept if not row.lang}
+
+
+def test_an_unlearned_language_in_a_known_script_is_rejected(spark):
+    front, back = prose(901, 60, "abcdefgh"), prose(902, 60, "pqrstuvw")
+    learned = {front, back, f"{front} {back}", f"{front} {prose(903, 3)}"}
+    unlearned = [prose(904, 60, "aeiklmno"), prose(905, 8, "aeiklmno"), prose(906, 900, "abcdpqrs")]
+    assert kept_of_unlabelled(spark, [*learned, *unlearned]) == learned
+
+
+def test_short_prose_with_numbers_stays_but_a_heap_of_numbers_goes(spark):
+    # The phone and card numbers are made up for the test.
+    words, numbers = prose(907, 8, "abcdefgh"), " +1 (000) 555-0100 0000111122223333"
+    assert kept_of_unlabelled(spark, [words + numbers, words + numbers * 20]) == {words + numbers}
+
+
 def test_without_labels_only_texts_with_too_few_letters_are_rejected(spark):
     table = with_all_columns(spark, odd_rows()).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, table, "unused")
