@@ -146,6 +146,29 @@ def test_hot_anchors_are_cut_again_and_no_shard_outgrows_its_bound(spark, monkey
     assert len(largest) == 3 and max(largest) <= 300
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(REPETITIVE.map(b"".join), min_size=1, max_size=5), st.integers(1, 12))
+def test_a_shard_reports_exactly_its_repeated_windows(texts, window):
+    covered = [bytearray(len(text)) for text in texts]
+    for text, start, end in zip(*repeats._shard_repeats(pa.array(texts), window), strict=True):
+        covered[text][start:end] = b"x" * (end - start)
+    expected = repeats_by_counting(texts, window)
+    for text, marks in zip(texts, covered, strict=True):
+        assert [run.span() for run in re.finditer(b"x+", marks)] == expected[text]
+
+
+def test_a_phrase_in_many_contexts_is_sorted_only_a_few_times(monkeypatch):
+    sizes, search = [], repeats.repeated_ranges
+    monkeypatch.setattr(
+        repeats, "repeated_ranges", lambda *a: sizes.append(len(a[0])) or search(*a)
+    )
+    common = prose(1, 100)[:260]
+    texts = [f"{n:04}|{common}|".encode() for n in range(1000)]
+    owners, _, _ = repeats._shard_repeats(pa.array(texts), 250)
+    assert set(owners) == set(range(1000))
+    assert 0 < sum(sizes) < sum(map(len, texts)) / 5
+
+
 def test_the_kept_text_has_no_broken_characters(spark):
     marked = repeats.mark_repeats(documents(spark, [(1, "1¢ shared é1"), (2, "2â shared è2")]), 6)
     assert bag(marked, repeats.kept_text("text")) == {("11",): 1, ("22",): 1}
