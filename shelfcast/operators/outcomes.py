@@ -92,7 +92,8 @@ def stock_draws(plan: DataFrame, lines: DataFrame) -> DataFrame:
         *PAIR_DAY, "order_time", f"CAST(quantity AS {_EXACT}) AS units", "1L AS line_count"
     )
     instants = purchases.groupBy(*PAIR_DAY, "order_time").agg(*named(**_DRAW_TOTALS))
-    return salted_join(instants, stocked, PAIR_DAY, salts=_SALTS)
+    # Spark would judge the plan by its small files, and broadcast all its salted copies.
+    return salted_join(instants, stocked.hint("merge"), PAIR_DAY, salts=_SALTS)
 
 
 def sum_draws(draws: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def sellouts(draws: DataFrame) -> DataFrame:
     )
     in_minute = running([*PAIR_DAY, "minute"], "order_time")
     return (
-        draws.join(last_minute, [*PAIR_DAY, "minute"])
+        draws.join(last_minute.hint("merge"), [*PAIR_DAY, "minute"])
         .select(
             "*",
             *named(
