@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
+import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
+
+from shelfcast.models.boosting import fit_tweedie_trees
+from shelfcast.models.examples import cached_examples
+from shelfcast.models.settings import QUICK
 from shelfcast.operators import outcomes
 from tests.building import day, frame, values
 from tests.llm.corpus import physical_plan
@@ -17,3 +24,29 @@ def test_sellouts_send_neither_the_plan_nor_the_draws_to_every_task(spark):
     alerts = outcomes.sellouts(outcomes.stock_draws(plan, lines))
     assert values(alerts, "stock", "quantity", "sold_out_at") == [(2, 3.0, noon)]
     assert "Broadcast" not in physical_plan(alerts)
+
+
+@pytest.mark.parametrize("bins, most_bytes", [(32, 2.5), (256, 3.5)])
+def test_a_cached_bag_takes_few_bytes_per_value(spark, monkeypatch, bins, most_bytes):
+    def cached() -> dict[int, int]:
+        stored = spark._jsc.sc().getRDDStorageInfo()
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in stored}
+
+    def noting_fit(learner, bag):
+        numbers = [number for row in bag.collect() for number in row.features.toArray()]
+        size = sum(size for rdd, size in cached().items() if rdd not in before)
+        seen.append((size / len(numbers), min(numbers), max(numbers)))
+        return learn(learner, bag)
+
+    seen, learn = [], DecisionTreeRegressor.fit
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", noting_fit)
+    keys = ["1L AS store_id", "id AS sku_id", "DATE '2023-01-01' AS date", "1 AS channel"]
+    noise = [f"hash(id, {number}) AS noise_{number}" for number in range(90)]
+    panel = spark.range(0, 4000, 1, 1).selectExpr(*keys, *noise, "id % 3 AS quantity")
+    settings = replace(QUICK, rounds=1, bins=bins, max_depth=1)
+    with cached_examples(panel, settings) as train:
+        assert train.rows.count() == 4000
+        before = cached()
+        fit_tweedie_trees(train, settings)
+    ((per_value, lowest, highest),) = seen
+    assert 0 < per_value < most_bytes and (lowest, highest) == (0, bins - 1)
