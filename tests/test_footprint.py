@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import threading
+import time
 from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from shelfcast.models import training
 from shelfcast.models.boosting import fit_tweedie_trees
-from shelfcast.models.examples import cached_examples
+from shelfcast.models.examples import Examples, cached_examples
 from shelfcast.models.settings import QUICK
 from shelfcast.operators import outcomes
 from tests.building import day, frame, values
@@ -50,3 +53,10 @@ def test_a_cached_bag_takes_few_bytes_per_value(spark, monkeypatch, bins, most_b
         fit_tweedie_trees(train, settings)
     ((per_value, lowest, highest),) = seen
     assert 0 < per_value < most_bytes and (lowest, highest) == (0, bins - 1)
+
+
+@pytest.mark.parametrize("tasks_per_core, threads", [(1, 2), (4, 1)])
+def test_fits_that_fill_the_cluster_take_turns(spark, tasks_per_core, threads):
+    rows = spark.range(0, 1000, 1, tasks_per_core * spark.sparkContext.defaultParallelism)
+    fits = dict.fromkeys("ab", lambda: time.sleep(1) or threading.get_ident())
+    assert len(set(training.run_fits(Examples(rows, (), ()), fits).values())) == threads
