@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.domain import CHANNELS, PANEL_KEY, SERIES
 from shelfcast.functions.formulas import named
 from shelfcast.operators.demand import dated_lines
+from shelfcast.session import spread
 
 
 def daily_totals(sales: DataFrame) -> DataFrame:
@@ -30,10 +31,11 @@ def merge_daily_totals(totals: DataFrame) -> DataFrame:
 def trailing_totals(sales: DataFrame, days: int) -> DataFrame:
     """Quantity and lines per series and window of ``days`` days that holds a line.
 
-    Lines are summed per day first, and only those sums are repeated for their windows.
+    Lines are summed per day first, and only those sums are repeated for their windows. They
+    are partitioned by series before that, so the repeated rows are added up where they arise.
     """
     return merge_trailing_totals(
-        daily_totals(sales.where(f"channel IN {CHANNELS}"))
+        spread(daily_totals(sales.where(f"channel IN {CHANNELS}")), SERIES)
         .withColumn("ahead", F.explode(F.lit(list(range(days)))))
         .withColumn("window_end", F.date_add("date", "ahead"))
     )

@@ -15,6 +15,7 @@ from shelfcast.models.boosting import fit_tweedie_trees
 from shelfcast.models.examples import Examples, cached_examples
 from shelfcast.models.settings import QUICK
 from shelfcast.operators import outcomes
+from shelfcast.streaming import totals
 from tests.building import day, frame, values
 from tests.llm.corpus import physical_plan
 
@@ -60,3 +61,11 @@ def test_fits_that_fill_the_cluster_take_turns(spark, tasks_per_core, threads):
     rows = spark.range(0, 1000, 1, tasks_per_core * spark.sparkContext.defaultParallelism)
     fits = dict.fromkeys("ab", lambda: time.sleep(1) or threading.get_ident())
     assert len(set(training.run_fits(Examples(rows, (), ()), fits).values())) == threads
+
+
+def test_days_are_repeated_for_their_windows_after_the_last_shuffle(spark):
+    lines = [(number, 1, 1, datetime(2023, 1, number, 9), 2.0, 1) for number in (1, 2)]
+    windows = totals.trailing_totals(frame(spark, "sku_sales", lines), 2)
+    plan = physical_plan(windows)
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
+    assert values(windows, "quantity", by=["window_end"]) == [2.0, 4.0, 2.0]
