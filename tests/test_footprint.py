@@ -15,6 +15,7 @@ from shelfcast.models.boosting import fit_tweedie_trees
 from shelfcast.models.examples import Examples, cached_examples
 from shelfcast.models.settings import QUICK
 from shelfcast.operators import outcomes
+from shelfcast.plans import preparation
 from shelfcast.streaming import totals
 from tests.building import day, frame, values
 from tests.llm.corpus import physical_plan
@@ -69,3 +70,11 @@ def test_days_are_repeated_for_their_windows_after_the_last_shuffle(spark):
     plan = physical_plan(windows)
     assert "Exchange" not in plan[: plan.index("Generate explode")]
     assert values(windows, "quantity", by=["window_end"]) == [2.0, 4.0, 2.0]
+
+
+def test_a_larger_panel_is_built_by_more_tasks(spark, awkward_tables, work_dir, monkeypatch):
+    stages = preparation.open_preparation(spark, awkward_tables, work_dir)
+    monkeypatch.setattr(preparation, "PRICED_DAYS_PER_TASK", 1)
+    tasks = stages.prices().read().count()
+    assert f", {tasks}), REPARTITION_BY_NUM" in physical_plan(stages.build_panel())
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
