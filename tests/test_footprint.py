@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import time
 from dataclasses import replace
@@ -78,3 +79,8 @@ def test_a_larger_panel_is_built_by_more_tasks(spark, awkward_tables, work_dir,
     tasks = stages.prices().read().count()
     assert f", {tasks}), REPARTITION_BY_NUM" in physical_plan(stages.build_panel())
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_the_merged_panel_shuffles_a_pairs_days_together(spark, awkward_tables):
+    plan = re.sub(r"#\d+L?", "", physical_plan(preparation.merge_panel(spark, awkward_tables)))
+    assert set(re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)) == {"store_id, sku_id"}
