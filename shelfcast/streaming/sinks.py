@@ -30,16 +30,19 @@ class MergeSink:
     """Keeps ``table`` current.
 
     ``summarise`` reduces a batch to one row per ``key``, and ``combine`` merges such rows.
+    ``regroup`` is that of ``StoredTable.merge``.
     """
 
     table: StoredTable
     key: list[str]
     summarise: Step
     combine: Step
+    regroup: bool = True
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if not _has_applied(self.table, batch_id):
-            self.table.merge(self.summarise(batch), self.key, self.combine, batch_id=batch_id)
+            changes = self.summarise(batch)
+            self.table.merge(changes, self.key, self.combine, self.regroup, batch_id=batch_id)
 
 
 @dataclass(frozen=True)

@@ -11,13 +11,17 @@ from datetime import datetime
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from shelfcast.domain import PANEL_KEY
 from shelfcast.models import training
 from shelfcast.models.boosting import fit_tweedie_trees
 from shelfcast.models.examples import Examples, cached_examples
 from shelfcast.models.settings import QUICK
 from shelfcast.operators import outcomes
 from shelfcast.plans import preparation
+from shelfcast.sources.tables import MONTHLY
+from shelfcast.sources.workspace import Workspace
 from shelfcast.streaming import totals
+from shelfcast.streaming.sinks import MergeSink
 from tests.building import day, frame, values
 from tests.llm.corpus import physical_plan
 
@@ -84,3 +88,18 @@ def test_a_larger_panel_is_built_by_more_tasks(spark, awkward_tables, work_dir,
 def test_the_merged_panel_shuffles_a_pairs_days_together(spark, awkward_tables):
     plan = re.sub(r"#\d+L?", "", physical_plan(preparation.merge_panel(spark, awkward_tables)))
     assert set(re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)) == {"store_id, sku_id"}
+
+
+def test_a_batch_is_merged_into_its_parts_with_one_shuffle(spark, work_dir):
+    def combine(rows):
+        plans.append(physical_plan(totals.merge_daily_totals(rows)))
+        return totals.merge_daily_totals(rows)
+
+    plans, table = [], Workspace.open(spark, work_dir).table("totals", MONTHLY)
+    sink = MergeSink(table, PANEL_KEY, totals.daily_totals, combine)
+    for batch_id, sold in enumerate([[(1, 1), (2, 1), (1, 2)], [(1, 1)]]):
+        lines = [(1, 1, sku, datetime(2023, month, 1, 9), 2.0, 1) for sku, month in sold]
+        sink(frame(spark, "sku_sales", lines), batch_id)
+    assert values(table.read(), "quantity", by=["date", "sku_id"]) == [4.0, 2.0, 2.0]
+    assert table.last_written_parts() == ["2023-01-01"]
+    assert plans[-1].count("Exchange") == 1 and "Join" not in plans[-1]
