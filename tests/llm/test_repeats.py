@@ -14,11 +14,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import jobs, repeats
+from shelfcast.llm import frames, jobs, repeats
 from shelfcast.llm.anchors import cut_passages, short_word_stretches
 from shelfcast.llm.arrays import flat_bytes, whole_groups
 from shelfcast.llm.suffix_array import permuted_prefixes, suffix_array
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, odd_rows, physical_plan, prose
 
 REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"ab", b"aab", b"\0", b"\xff"]), max_size=80)
 
@@ -169,6 +169,22 @@ def test_a_phrase_in_many_contexts_is_sorted_only_a_few_times(monkeypatch):
     assert 0 < sum(sizes) < sum(map(len, texts)) / 5
 
 
+def test_a_large_group_of_copies_is_marked_without_a_join_on_their_digest(spark):
+    copy, other = prose(1, 20), prose(2, 20)
+    marked = repeats.mark_repeats(documents(spark, list(enumerate([other, *[copy] * 500]))), 40)
+    assert not re.search(r"Join \[digest", physical_plan(marked))
+    sizes = bag(marked.selectExpr("text", "size(repeats)"), "*")
+    assert sizes == {(copy, 1): 500, (other, 0): 1}
+
+
+@pytest.mark.parametrize("salts", [1, 2, 4096])
+def test_all_copies_are_found_however_they_share_salts(spark, monkeypatch, salts):
+    monkeypatch.setattr(frames, "SALTS", salts)
+    texts = [str(n) for n in range(40) for _ in range(n % 4)]
+    found = frames.duplicated(documents(spark, list(enumerate(texts))), ["text"], ["doc_id"])
+    assert bag(found, "*") == Counter(row for row in enumerate(texts) if texts.count(row[1]) > 1)
+
+
 def test_the_kept_text_has_no_broken_characters(spark):
     marked = repeats.mark_repeats(documents(spark, [(1, "1¢ shared é1"), (2, "2â shared è2")]), 6)
     assert bag(marked, repeats.kept_text("text")) == {("11",): 1, ("22",): 1}
