@@ -177,6 +177,19 @@ def test_a_large_group_of_copies_is_marked_without_a_join_on_their_digest(spark)
     assert sizes == {(copy, 1): 500, (other, 0): 1}
 
 
+def test_the_passages_of_a_common_anchor_are_found_without_a_join(spark, monkeypatch):
+    def noting_store(rows, name):
+        plans[name] = physical_plan(rows)
+        return frames.store_and_release(rows, name)
+
+    plans, copy, other, looping = {}, prose(1, 20), prose(2, 20), "abc" * 20
+    monkeypatch.setattr(repeats, "store_and_release", noting_store)
+    rows = documents(spark, list(enumerate([other, looping, *[copy] * 500])))
+    sizes = bag(repeats.mark_repeats(rows, 40).selectExpr("text", "size(repeats)"), "*")
+    assert sizes == {(copy, 1): 500, (looping, 1): 1, (other, 0): 1}
+    assert "Join" not in plans["shared"]
+
+
 @pytest.mark.parametrize("salts", [1, 2, 4096])
 def test_all_copies_are_found_however_they_share_salts(spark, monkeypatch, salts):
     monkeypatch.setattr(frames, "SALTS", salts)
