@@ -7,6 +7,7 @@ import threading
 import time
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -103,3 +104,18 @@ def test_a_batch_is_merged_into_its_parts_with_one_shuffle(spark, work_dir):
     assert values(table.read(), "quantity", by=["date", "sku_id"]) == [4.0, 2.0, 2.0]
     assert table.last_written_parts() == ["2023-01-01"]
     assert plans[-1].count("Exchange") == 1 and "Join" not in plans[-1]
+
+
+def test_a_stored_panel_leaves_no_shuffle_files(spark, awkward_tables, work_dir):
+    def shuffles() -> set[str]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        files = (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data"))
+        return {file.name.split("_")[1] for file in files}
+
+    panel = preparation.open_preparation(spark, awkward_tables, work_dir).build_panel()
+    before = shuffles()
+    Workspace.open(spark, work_dir).table("panel", MONTHLY, gather=False).write(panel)
+    deadline = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffles() - before
