@@ -10,12 +10,13 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression
 
 from shelfcast.domain import PANEL_KEY
 from shelfcast.models import training
 from shelfcast.models.boosting import fit_tweedie_trees
 from shelfcast.models.examples import Examples, cached_examples
+from shelfcast.models.linear import LINEAR_FEATURES, fit_tweedie_linear
 from shelfcast.models.settings import QUICK
 from shelfcast.operators import outcomes
 from shelfcast.plans import preparation
@@ -119,3 +120,20 @@ def test_a_stored_panel_leaves_no_shuffle_files(spark, awkward_tables, work_dir)
     while shuffles() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffles() - before
+
+
+def test_the_linear_fit_caches_no_vectors(spark, monkeypatch):
+    def cached() -> dict[int, int]:
+        stored = spark._jsc.sc().getRDDStorageInfo()
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in stored}
+
+    def noting_fit(learner, examples):
+        fitted = learn(learner, examples)
+        sizes.extend(size for rdd, size in cached().items() if rdd not in before)
+        return fitted
+
+    sizes, before, learn = [], cached(), GeneralizedLinearRegression.fit
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", noting_fit)
+    noise = [f"pmod(hash(id, '{name}'), 7) AS {name}" for name in (*LINEAR_FEATURES, "quantity")]
+    fit_tweedie_linear(spark.range(0, 4000, 1, 1).selectExpr("id % 2 + 1 AS channel", *noise))
+    assert 0 < sum(sizes) < 80 * 4000
