@@ -12,14 +12,14 @@ from pathlib import Path
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression
 
-from shelfcast.domain import PANEL_KEY
+from shelfcast.domain import CUTOFF, PANEL_KEY
 from shelfcast.models import training
 from shelfcast.models.boosting import fit_tweedie_trees
 from shelfcast.models.examples import Examples, cached_examples
 from shelfcast.models.linear import LINEAR_FEATURES, fit_tweedie_linear
 from shelfcast.models.settings import QUICK
 from shelfcast.operators import outcomes
-from shelfcast.plans import preparation
+from shelfcast.plans import forecasting, preparation
 from shelfcast.sources.tables import MONTHLY
 from shelfcast.sources.workspace import Workspace
 from shelfcast.streaming import totals
@@ -137,3 +137,17 @@ def test_the_linear_fit_caches_no_vectors(spark, monkeypatch):
     noise = [f"pmod(hash(id, '{name}'), 7) AS {name}" for name in (*LINEAR_FEATURES, "quantity")]
     fit_tweedie_linear(spark.range(0, 4000, 1, 1).selectExpr("id % 2 + 1 AS channel", *noise))
     assert 0 < sum(sizes) < 80 * 4000
+
+
+def test_a_follow_up_builds_its_panel_while_the_models_are_made(spark, empty_tables, monkeypatch):
+    def meet(*_):
+        both.wait(timeout=10)
+        raise InterruptedError
+
+    both = threading.Barrier(2)
+    monkeypatch.setattr(forecasting.ForecastRun, "saved_models", meet)
+    monkeypatch.setattr(preparation.Preparation, "panel", meet)
+    stages = preparation.open_preparation(spark, empty_tables, None)
+    first = forecasting.ForecastRun(stages, CUTOFF, QUICK)
+    with pytest.raises(InterruptedError):
+        forecasting.ForecastRun(stages, CUTOFF, QUICK, first).forecasts()
