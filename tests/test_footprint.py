@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression
 
-from shelfcast.domain import CUTOFF, PANEL_KEY
+from shelfcast.domain import CUTOFF, PANEL_KEY, Period
 from shelfcast.models import training
 from shelfcast.models.boosting import fit_tweedie_trees
 from shelfcast.models.examples import Examples, cached_examples
@@ -24,7 +24,7 @@ from shelfcast.sources.tables import MONTHLY
 from shelfcast.sources.workspace import Workspace
 from shelfcast.streaming import totals
 from shelfcast.streaming.sinks import MergeSink
-from tests.building import day, frame, values
+from tests.building import day, frame, values, write_tables
 from tests.llm.corpus import physical_plan
 
 
@@ -151,3 +151,18 @@ def test_a_follow_up_builds_its_panel_while_the_models_are_made(spark, empty_tab
     first = forecasting.ForecastRun(stages, CUTOFF, QUICK)
     with pytest.raises(InterruptedError):
         forecasting.ForecastRun(stages, CUTOFF, QUICK, first).forecasts()
+
+
+def test_days_that_are_only_looked_back_on_are_joined_to_no_promotions(spark, tmp_path):
+    prices = [(1, 1, day(number), 1, 1, 2.0) for number in (1, 20)]
+    promotions = [(1, 1, day(number), number, 1, 7, 2, 1.0, 0.25, 1) for number in (6, 20)]
+    sales = [(1, 1, 1, datetime(2023, 1, 6, 9), 3.0, 1)]
+    folder = write_tables(
+        tmp_path, sku_price_and_status=prices, sku_prom=promotions, sku_sales=sales
+    )
+    panel = preparation.open_preparation(spark, folder, None).build_panel(Period(day(20)))
+    panel.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    steps = physical_plan(panel).splitlines()
+    (scan,) = [step for step in steps if "FileScan" in step and "promotion_id_0" in step]
+    assert f">= {day(20)}" in scan
+    assert values(panel.where("channel = 1"), "promotion_id_0", "sales_1_pw_mean") == [(20, 3.0)]
