@@ -20,7 +20,7 @@ from shelfcast.models.linear import LINEAR_FEATURES, fit_tweedie_linear
 from shelfcast.models.settings import QUICK
 from shelfcast.operators import outcomes
 from shelfcast.plans import forecasting, preparation
-from shelfcast.sources.tables import MONTHLY
+from shelfcast.sources.tables import MONTHLY, StoredTable
 from shelfcast.sources.workspace import Workspace
 from shelfcast.streaming import totals
 from shelfcast.streaming.sinks import MergeSink
@@ -166,3 +166,24 @@ def test_days_that_are_only_looked_back_on_are_joined_to_no_promotions(spark, tm
     (scan,) = [step for step in steps if "FileScan" in step and "promotion_id_0" in step]
     assert f">= {day(20)}" in scan
     assert values(panel.where("channel = 1"), "promotion_id_0", "sales_1_pw_mean") == [(20, 3.0)]
+
+
+@pytest.mark.parametrize("stage", ["prices", "promotions", "daily_sales"])
+def test_a_stored_stage_leaves_no_shuffle_files(spark, awkward_tables, monkeypatch, stage):
+    def shuffles() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def noting_write(table, rows, **notes):
+        before = shuffles()
+        write(table, rows, **notes)
+        if table.root.location.endswith(f"/{stage}"):
+            deadline = time.monotonic() + 5
+            while shuffles() - before and time.monotonic() < deadline:
+                time.sleep(0.1)
+            left.append(shuffles() - before)
+
+    left, write = [], StoredTable.write
+    monkeypatch.setattr(StoredTable, "write", noting_write)
+    getattr(preparation.open_preparation(spark, awkward_tables, None), stage)()
+    assert left == [set()]
