@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.domain import CHANNELS, PAIR, PRODUCT_CODES
 from shelfcast.functions.formulas import named
 from shelfcast.operators.demand import HAS_KEY
+from shelfcast.packed import PackedRows
 from shelfcast.sources.schemas import PRICES, PRODUCTS, PROMOTIONS, SALES, SCHEMAS, WEATHER
 
 
@@ -19,6 +25,11 @@ def _any_null(names: Sequence[str]) -> str:
     return " OR ".join(f"{name} IS NULL" for name in names)
 
 
+_PROFILE = (
+    "is_history boolean, position int, row_count long, null_rows long, infinite_rows long, "
+    "finite_min double, finite_max double"
+)
+
 # The tables whose SKUs should be in the catalogue.
 _WITH_SKUS = (PRICES, PROMOTIONS, SALES)
 
@@ -89,11 +100,23 @@ def reconcile_sales(sales: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def feature_health(panel: DataFrame, features: Sequence[str], cutoff: date) -> DataFrame:
+def feature_health(
+    panel: DataFrame | PackedRows, features: Sequence[str], cutoff: date
+) -> DataFrame:
     """Nulls, infinities and the finite range of each feature, before and from ``cutoff``."""
+    measure = _profile_packs if isinstance(panel, PackedRows) else _profile_rows
+    profile = measure(panel, features, cutoff)
+    return profile.select(
+        F.lit(list(features))[F.col("position")].alias("feature"),
+        *named(period="if(is_history, 'history', 'horizon')"),
+        *profile.columns[2:],
+    )
+
+
+def _profile_rows(panel: DataFrame, features: Sequence[str], cutoff: date) -> DataFrame:
     values = ", ".join(f"double(`{name}`)" for name in features)
     finite = "if(abs(value) < double('Infinity'), value, NULL)"
-    profile = (
+    return (
         panel.selectExpr(f"date < DATE '{cutoff}' AS is_history", f"array({values}) AS row")
         .selectExpr("is_history", "posexplode_outer(row) AS (position, value)")
         .groupBy("is_history", "position")
@@ -107,8 +130,30 @@ def feature_health(panel: DataFrame, features: Sequence[str], cutoff: date) -> D
             )
         )
     )
-    return profile.select(
-        F.lit(list(features))[F.col("position")].alias("feature"),
-        *named(period="if(is_history, 'history', 'horizon')"),
-        *profile.columns[2:],
-    )
+
+
+def _profile_packs(panel: PackedRows, features: Sequence[str], cutoff: date) -> DataFrame:
+    """Spark merges one row per batch and feature here, in place of one per value."""
+    unpack, schema = panel.unpack, StructType.fromDDL(_PROFILE)
+    layout = to_arrow_schema(schema)
+
+    def figures(column: pa.ChunkedArray) -> tuple:
+        values = column.cast(pa.float64(), safe=False).to_numpy()
+        usable, infinite = np.isfinite(values), 0
+        if not usable.all():
+            infinite, values = np.isinf(values).sum(), values[usable]
+        bounds = (values.min(), values.max()) if len(values) else (None, None)
+        return len(column), column.null_count, infinite, *bounds
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in (table for batch in batches for table in unpack(batch)):
+            periods = pc.less(table["date"], cutoff).fill_null(False)
+            present = periods.unique().to_pylist()
+            for period in present:
+                rows = table.filter(pc.equal(periods, period)) if len(present) > 1 else table
+                found = [(period, at, *figures(rows[name])) for at, name in enumerate(features)]
+                yield pa.record_batch(list(zip(*found)), schema=layout)
+
+    counts = {name: f"sum({name})" for name in ("row_count", "null_rows", "infinite_rows")}
+    merged = named(**counts, finite_min="min(finite_min)", finite_max="max(finite_max)")
+    return panel.packs.mapInArrow(measure, schema).groupBy("is_history", "position").agg(*merged)
